@@ -10,11 +10,17 @@ pandas UDF once per payload; Arrow batches are capped in bytes by
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Ship this module's code with the UDF itself, so executors need only
+# pandas and the standard library, not this package on their path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 JSON_SHAPE = "n_elements int, shape string"
 
 

@@ -11,11 +11,17 @@ every job's lineage stays short.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .plans import bridge as bridge_plans
 from .plans import checks as check_plans
+from .plans import history as history_plans
 from .plans import marts as mart_plans
+from .plans import orders as order_plans
+from .plans import publish as publish_plans
+from .plans import sketches as sketch_plans
 from .plans import staging as staging_plans
+from .sources import payloads as payload_plans
 from .sources.landing import landing_from_files as _landing_from_files
 from .sources.store import materialize, new_run_dir
 
@@ -98,9 +104,14 @@ def staged_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every snapshot cleaned and typed, written partitioned by ``run_date``."""
     build = _Build(spark, source_dir, "staged_history")
     path = f"{build.run}/staged_history"
-    staging_plans.staged_history(build.records).write.partitionBy("run_date").parquet(path)
-    df = spark.read.parquet(path)
-    return df.select(*staging_plans.STAGED_COLUMNS, "cast_ok")
+    history = staging_plans.staged_history(build.records)
+    history.write.partitionBy("run_date").parquet(path)
+    # Read with the written schema so run_date stays text; an empty partition
+    # value is stored as NULL by the file layout and restored here.
+    df = spark.read.schema(history.schema).parquet(path)
+    return df.select(*staging_plans.STAGED_COLUMNS, "cast_ok").withColumn(
+        "run_date", F.coalesce(F.col("run_date"), F.lit(""))
+    ).select(*staging_plans.STAGED_COLUMNS, "cast_ok")
 
 
 def as_of_staging(spark: SparkSession, source_dir: str, as_of: str = "2026-01-20") -> DataFrame:
@@ -221,3 +232,214 @@ def _mart_checks(build: _Build) -> DataFrame:
 
 def mart_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     return _mart_checks(_Build(spark, source_dir, "mart_checks"))
+
+
+# --- payloads and ingest -------------------------------------------------------
+
+
+def _payloads(spark: SparkSession, source_dir: str) -> DataFrame:
+    return table(spark, source_dir, "breed_payloads")
+
+
+def payload_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The verdict on every fetched payload."""
+    return payload_plans.payload_gate(payload_plans.judge_payloads(_payloads(spark, source_dir)))
+
+
+def payload_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Refused payloads as kept in the reject log."""
+    store = ingest_all(spark, source_dir, "payload_quarantine")
+    return payload_plans.read_rejects(spark, store["rejects"])
+
+
+def ingest_all(spark: SparkSession, source_dir: str, label: str) -> dict[str, str]:
+    """Judge every payload and store accepted snapshots and the reject log."""
+    run = new_run_dir(spark, label)
+    paths = {"store": f"{run}/raw_store", "rejects": f"{run}/reject_log", "run": run}
+    judged = materialize(payload_plans.judge_payloads(_payloads(spark, source_dir)), f"{run}/judged")
+    payload_plans.store_snapshots(judged, paths["store"], paths["rejects"], f"{run}/work")
+    return paths
+
+
+def ingest_daily_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The stored snapshot per feed and day after ingesting every payload."""
+    store = ingest_all(spark, source_dir, "ingest_daily_snapshots")
+    return payload_plans.read_stored(spark, store["store"])
+
+
+def snapshot_change_flags(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = ingest_all(spark, source_dir, "snapshot_change_flags")
+    return payload_plans.snapshot_change_flags(payload_plans.read_stored(spark, store["store"]))
+
+
+def completeness_vs_previous(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = ingest_all(spark, source_dir, "completeness_vs_previous")
+    return payload_plans.completeness_vs_previous(payload_plans.read_stored(spark, store["store"]))
+
+
+def feed_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
+    store = ingest_all(spark, source_dir, "feed_freshness")
+    return payload_plans.feed_freshness(payload_plans.read_stored(spark, store["store"]))
+
+
+def ingest_daily_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return payload_plans.ingest_daily_report(payload_plans.judge_payloads(_payloads(spark, source_dir)))
+
+
+def land_payload_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The landing table rebuilt in full from every stored snapshot body."""
+    store = ingest_all(spark, source_dir, "land_payload_snapshots")
+    landed = payload_plans.land_payload_snapshots(payload_plans.read_stored(spark, store["store"]))
+    return materialize(landed, f"{store['run']}/landing")
+
+
+def incremental_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Landing maintained day by day from the store; a second run lands nothing."""
+    store = ingest_all(spark, source_dir, "incremental_landing")
+    run = store["run"]
+    for attempt in range(2):
+        payload_plans.land_incrementally(
+            spark, store["store"], f"{run}/landing", f"{run}/landed_manifest", f"{run}/work_{attempt}"
+        )
+    return payload_plans.read_landing(spark, f"{run}/landing")
+
+
+# --- history ---------------------------------------------------------------------
+
+
+def _landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _landing_from_files(_records(spark, source_dir))
+
+
+def snapshot_inventory(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history_plans.snapshot_inventory(_records(spark, source_dir))
+
+
+def snapshot_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history_plans.snapshot_diff(_landing(spark, source_dir))
+
+
+def breed_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history_plans.breed_change_log(_landing(spark, source_dir))
+
+
+def breed_presence_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history_plans.breed_presence_spans(_landing(spark, source_dir))
+
+
+def breed_scd2_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Breed versions, written as a table and read back."""
+    build = _Build(spark, source_dir, "breed_scd2_history")
+    return materialize(history_plans.breed_scd2_history(build.history), f"{build.run}/breed_versions")
+
+
+def breed_dimension_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current-state breed table after merging every staged snapshot day."""
+    build = _Build(spark, source_dir, "breed_dimension_merge")
+    root = f"{build.run}/dimension"
+    history_plans.apply_pending_days(spark, build.history, root)
+    return history_plans.read_dimension(spark, root)
+
+
+def snapshot_quality_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history_plans.snapshot_quality_trend(_Build(spark, source_dir, "snapshot_quality_trend").history)
+
+
+def weight_class_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history_plans.weight_class_trend(_Build(spark, source_dir, "weight_class_trend").history)
+
+
+def height_lifespan_correlation_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    build = _Build(spark, source_dir, "height_lifespan_correlation_history")
+    return history_plans.height_lifespan_correlation_history(build.history)
+
+
+def cast_failures_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history_plans.cast_failures_quarantine(_landing(spark, source_dir))
+
+
+def sex_specific_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history_plans.sex_specific_ranges(staging_plans.latest_snapshot_records(_records(spark, source_dir)))
+
+
+def field_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    return history_plans.field_completeness(_landing(spark, source_dir))
+
+
+# --- approximate summaries ---------------------------------------------------------
+
+
+def approx_distinct_ids_per_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketch_plans.approx_distinct_ids_per_day(_landing(spark, source_dir))
+
+
+def approx_weight_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketch_plans.approx_weight_quantiles(_Build(spark, source_dir, "approx_weight_quantiles").staged)
+
+
+def approx_trait_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketch_plans.approx_trait_counts(_Build(spark, source_dir, "approx_trait_counts").history)
+
+
+# --- order tables ------------------------------------------------------------------
+
+
+def rank_parts_by_size(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_plans.rank_parts_by_size(table(spark, source_dir, "part"))
+
+
+def rank_orders_by_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_plans.rank_orders_by_price(table(spark, source_dir, "orders"))
+
+
+def orders_without_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_plans.orders_without_lines(table(spark, source_dir, "orders"), table(spark, source_dir, "lineitem"))
+
+
+def lineitem_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_plans.lineitem_duplicate_keys(table(spark, source_dir, "lineitem"))
+
+
+def latest_events_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_plans.latest_events_day(table(spark, source_dir, "events"))
+
+
+def quantity_price_fit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return order_plans.quantity_price_fit(table(spark, source_dir, "lineitem"))
+
+
+# --- guarded publishing and full builds ---------------------------------------------
+
+
+def publish_staging_if_clean(spark: SparkSession, source_dir: str, target: str = "dev") -> DataFrame:
+    """Staging checks; staging is published into ``target`` only if all pass."""
+    run = new_run_dir(spark, "publish_staging_if_clean")
+    return publish_plans.publish_staging_if_clean(
+        spark, _records(spark, source_dir), f"{run}/warehouse", target, f"{run}/work"
+    )
+
+
+def publish_marts_if_clean(spark: SparkSession, source_dir: str, target: str = "dev") -> DataFrame:
+    """Mart checks over marts built from published staging; no rows when staging failed."""
+    run = new_run_dir(spark, "publish_marts_if_clean")
+    root = f"{run}/warehouse"
+    staging_report = publish_plans.publish_staging_if_clean(
+        spark, _records(spark, source_dir), root, target, f"{run}/work_staging"
+    )
+    if not publish_plans.all_passed(staging_report):
+        return staging_report.where(F.lit(False))
+    return publish_plans.publish_marts_if_clean(spark, root, target, f"{run}/work_marts")
+
+
+def rebuild_target_layers(spark: SparkSession, source_dir: str, target: str = "dev") -> DataFrame:
+    """Every layer rebuilt from the raw records into ``target``, with row counts."""
+    run = new_run_dir(spark, "rebuild_target_layers")
+    return publish_plans.rebuild_target_layers(
+        spark, _records(spark, source_dir), f"{run}/warehouse", target, f"{run}/work"
+    )
+
+
+def full_daily_refresh(spark: SparkSession, source_dir: str, target: str = "dev") -> DataFrame:
+    """Ingest, land, stage, check, build marts, check, publish: the daily job."""
+    run = new_run_dir(spark, "full_daily_refresh")
+    return publish_plans.full_daily_refresh(spark, _payloads(spark, source_dir), run, target)

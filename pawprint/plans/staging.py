@@ -154,6 +154,11 @@ def stage_latest_breeds(records: DataFrame) -> DataFrame:
     return stage_records(latest_snapshot_records(records), strict=True)
 
 
+def stage_latest_landed(landing: DataFrame) -> DataFrame:
+    """``stage_latest_breeds`` over an already landed table (with ``run_date``)."""
+    return stage_records(latest_snapshot(landing, "run_date"), strict=True)
+
+
 def staged_history(records: DataFrame) -> DataFrame:
     """Every landed snapshot cleaned and typed; bad text becomes NULL with ``cast_ok`` false."""
     return stage_records(landing_from_files(records), strict=False)
