@@ -23,12 +23,20 @@ def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     return cond
 
 
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where NULL keys match each other; keys appear once."""
+    renamed = right.select(*[F.col(k).alias("_lk_" + k) for k in keys], *[c for c in right.columns if c not in keys])
+    joined = left.join(renamed, _null_safe_on(left, renamed, keys), how)
+    return joined.drop(*["_lk_" + k for k in keys])
+
+
 def lookup_join(
     probe: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
     weight: str,
     total: int,
+    hot_floor_rows: int = HOT_FLOOR_ROWS,
 ) -> DataFrame:
     """Inner-join ``probe`` to ``lookup`` (unique on ``keys``), NULL keys equal.
 
@@ -38,7 +46,7 @@ def lookup_join(
     remaining keys are shuffle-joined, and no join partition holds more than
     the threshold's worth of rows for one key.
     """
-    threshold = max(HOT_FLOOR_ROWS, math.ceil(total * HOT_SHARE))
+    threshold = max(hot_floor_rows, math.ceil(total * HOT_SHARE))
     renamed = lookup.select(*[F.col(k).alias("_lk_" + k) for k in keys], *[c for c in lookup.columns if c not in keys])
     hot = renamed.where(F.col(weight) > threshold)
     cold = renamed.where(F.col(weight) <= threshold)

@@ -27,7 +27,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .joins import lookup_join
+from .joins import HOT_FLOOR_ROWS, lookup_join, null_safe_join
 
 # Distinct values per running-sum window partition before the value range is
 # split into buckets.
@@ -53,6 +53,7 @@ def competition_rank(
     descending: bool = True,
     partition_by: Sequence[str] = (),
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    hot_floor_rows: int = HOT_FLOOR_ROWS,
 ) -> DataFrame:
     """Add ``out`` = 1 + number of rows (in the same group) with a strictly
     greater ``by`` (strictly smaller when ``descending`` is false).
@@ -92,10 +93,12 @@ def competition_rank(
     )
     # offsets has one row per (group, bucket); at most MAX_BUCKETS per group.
     ranks = (
-        local.join(offsets, [*keys, "_bucket"], "inner")
+        null_safe_join(local, offsets, [*keys, "_bucket"])
         .select(*keys, by, "_n", (F.lit(1) + F.col("_offset") + F.col("_before")).cast("long").alias(out))
     )
-    return lookup_join(ranked_rows, ranks, [*keys, by], weight="_n", total=total).drop("_n")
+    return lookup_join(ranked_rows, ranks, [*keys, by], weight="_n", total=total, hot_floor_rows=hot_floor_rows).drop(
+        "_n"
+    )
 
 
 def top_with_ties(ranked: DataFrame, rank_col: str, k: int = 1) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.text import display_label
 from ..operators.ranking import competition_rank
 from ..operators.tokens import explode_tokens, normalize_tokens
+from .sql import ZS, with_prelude
 
 MAX_TRAIT_CHARS = 30
 
@@ -51,3 +52,16 @@ def trait_frequency(bridge: DataFrame) -> DataFrame:
     return competition_rank(counted, "n_breeds", "trait_rank", descending=True).select(
         "trait_key", "trait", "n_breeds", "trait_rank"
     )
+
+
+# Reference statements of the bridge tables, for tests (DuckDB dialect).
+TRAIT_BRIDGE_SQL = with_prelude("SELECT * FROM bridge")
+TRAIT_FREQUENCY_SQL = with_prelude(
+    """, f AS (SELECT trait_key, trait, CAST(count(DISTINCT breed_id) AS BIGINT) AS n_breeds FROM bridge GROUP BY trait_key, trait)
+SELECT trait_key, trait, n_breeds, CAST(rank() OVER (ORDER BY n_breeds DESC) AS BIGINT) AS trait_rank FROM f"""
+)
+REJECTED_TRAIT_TOKENS_SQL = with_prelude(
+    f"""SELECT DISTINCT breed_id, item, CASE WHEN item = '' THEN 'empty' ELSE 'too_long' END AS reason
+FROM (SELECT breed_id, trim(unnest(string_split(temperament, ',')), {ZS}) AS item FROM staged WHERE temperament IS NOT NULL)
+WHERE item = '' OR length(lower(item)) > 30"""
+)

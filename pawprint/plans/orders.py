@@ -65,3 +65,24 @@ def quantity_price_fit(lineitem: DataFrame) -> DataFrame:
         "slope",
         (F.col("_my") - F.col("slope") * F.col("_mx")).alias("intercept"),
     )
+
+
+# Reference statements, for tests (DuckDB dialect).
+RANK_PARTS_BY_SIZE_SQL = """SELECT p_partkey, p_size, CAST(rank() OVER (ORDER BY p_size DESC) AS BIGINT) AS size_rank
+FROM part WHERE p_size IS NOT NULL"""
+RANK_ORDERS_BY_PRICE_SQL = """SELECT o_orderkey, o_totalprice, CAST(rank() OVER (ORDER BY o_totalprice DESC) AS BIGINT) AS price_rank
+FROM orders WHERE o_totalprice IS NOT NULL"""
+ORDERS_WITHOUT_LINES_SQL = """SELECT o_orderkey, o_custkey, o_totalprice FROM orders
+WHERE o_orderkey NOT IN (SELECT l_orderkey FROM lineitem)"""
+LINEITEM_DUPLICATE_KEYS_SQL = """SELECT l_orderkey, l_linenumber, CAST(count(*) AS BIGINT) AS n_rows FROM lineitem
+WHERE l_orderkey IS NOT NULL AND l_linenumber IS NOT NULL GROUP BY l_orderkey, l_linenumber HAVING count(*) > 1"""
+LATEST_EVENTS_DAY_SQL = """SELECT * FROM events
+WHERE ts IS NOT NULL AND CAST(ts AS DATE) = (SELECT max(CAST(ts AS DATE)) FROM events)"""
+QUANTITY_PRICE_FIT_SQL = """WITH p AS (SELECT l_quantity AS x, l_extendedprice AS y FROM lineitem
+  WHERE l_quantity IS NOT NULL AND l_extendedprice IS NOT NULL),
+m AS (SELECT count(*) AS n, covar_pop(x, y) AS cxy, var_pop(x) AS vx, var_pop(y) AS vy, avg(x) AS mx, avg(y) AS my FROM p)
+SELECT CAST(n AS BIGINT) AS n_pairs,
+  CASE WHEN vx > 0 AND vy > 0 THEN cxy / sqrt(vx * vy) END AS pearson_r,
+  CASE WHEN vx > 0 AND vy > 0 THEN cxy / vx END AS slope,
+  CASE WHEN vx > 0 AND vy > 0 THEN my - cxy / vx * mx END AS intercept
+FROM m"""
