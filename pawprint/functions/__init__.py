@@ -13,7 +13,6 @@ from .numbers import (
     range_part_fails,
     round_half_away,
     strict_int,
-    strict_range_part,
 )
 from .text import UNICODE_SPACES, blank_to_null, display_label, is_blank, partition_value, unicode_trim
 
@@ -38,6 +37,5 @@ __all__ = [
     "range_part_fails",
     "round_half_away",
     "strict_int",
-    "strict_range_part",
     "unicode_trim",
 ]

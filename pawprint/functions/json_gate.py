@@ -16,12 +16,15 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Ship this module's code with the UDF itself, so executors need only
 # pandas and the standard library, not this package on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-JSON_SHAPE = "n_elements int, shape string"
+JSON_SHAPE = T.StructType(
+    [T.StructField("n_elements", T.IntegerType()), T.StructField("shape", T.StringType())]
+)
 
 
 def _refuse_constant(name: str) -> None:

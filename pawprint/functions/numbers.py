@@ -34,59 +34,64 @@ def _rounded_int(c: Column) -> Column:
     return F.when(dec.between(_INT_MIN, _INT_MAX), dec.cast("int"))
 
 
+def int_of_text(t: Column | str) -> Column:
+    """Already trimmed text (blank as NULL) to int, half away from zero; bad text is NULL."""
+    t = _col(t)
+    return F.when(is_number_text(t), _rounded_int(t))
+
+
+def strict_int_of_text(t: Column | str, v: Column | str, what: str) -> Column:
+    """``v`` (the int of trimmed text ``t``), raising when ``t`` is set but ``v`` is not."""
+    t, v = _col(t), _col(v)
+    return F.when(
+        t.isNotNull() & v.isNull(),
+        F.raise_error(F.concat(F.lit(f"cannot cast {what} to int: '"), t, F.lit("'"))),
+    ).otherwise(v)
+
+
 def lenient_int(c: Column | str) -> Column:
     """Trimmed text to int, fractions rounded half away from zero; bad text is NULL."""
-    t = blank_to_null(c)
-    return F.when(is_number_text(t), _rounded_int(t))
+    return int_of_text(blank_to_null(c))
 
 
 def int_cast_fails(c: Column | str) -> Column:
     """True when a non-blank value is not an int-castable number."""
     t = blank_to_null(c)
-    return t.isNotNull() & lenient_int(t).isNull()
+    return t.isNotNull() & int_of_text(t).isNull()
 
 
 def strict_int(c: Column | str, what: str = "value") -> Column:
     """Trimmed text to int; non-numeric text raises and fails the job."""
     t = blank_to_null(c)
-    v = lenient_int(t)
-    return F.when(
-        t.isNotNull() & v.isNull(),
-        F.raise_error(F.concat(F.lit(f"cannot cast {what} to int: '"), t, F.lit("'"))),
-    ).otherwise(v)
+    return strict_int_of_text(t, int_of_text(t), what)
 
 
-def range_part(c: Column | str, index: int, sep: str = "-") -> Column:
-    """The trimmed ``index``-th (1-based) part of a separated range such as ``12-15``.
+def range_part_of_text(whole: Column | str, index: int, sep: str = "-") -> Column:
+    """The trimmed ``index``-th (1-based) part of already trimmed range text.
 
-    A missing part is the empty string, so a cast of ``"12"``'s second part
-    fails as it should.
+    A missing or blank part is the empty string (never NULL while the whole
+    is set), so a cast of ``"12"``'s second part fails as it should.
     """
-    whole = blank_to_null(c)
+    whole = _col(whole)
     return F.when(
         whole.isNotNull(),
         F.coalesce(blank_to_null(F.split_part(whole, F.lit(sep), F.lit(index))), F.lit("")),
     )
 
 
-def strict_range_part(c: Column | str, index: int, what: str, sep: str = "-") -> Column:
-    """Strict int of one part of a range; a missing or bad part fails the job."""
-    part = range_part(c, index, sep)
-    v = lenient_int(part)
-    return F.when(
-        part.isNotNull() & v.isNull(),
-        F.raise_error(F.concat(F.lit(f"cannot cast {what} part {index} to int: '"), part, F.lit("'"))),
-    ).otherwise(v)
+def range_part(c: Column | str, index: int, sep: str = "-") -> Column:
+    """The trimmed ``index``-th part of a separated range such as ``12-15``."""
+    return range_part_of_text(blank_to_null(c), index, sep)
 
 
 def lenient_range_part(c: Column | str, index: int, sep: str = "-") -> Column:
     """Int of one part of a range, NULL when the part is missing or not a number."""
-    return lenient_int(range_part(c, index, sep))
+    return int_of_text(range_part(c, index, sep))
 
 
 def range_part_fails(c: Column | str, index: int, sep: str = "-") -> Column:
     part = range_part(c, index, sep)
-    return part.isNotNull() & lenient_int(part).isNull()
+    return part.isNotNull() & int_of_text(part).isNull()
 
 
 def measure_numbers(c: Column | str) -> Column:

@@ -12,14 +12,11 @@ from pyspark.sql import functions as F
 
 from ..functions.bands import band_classify
 from ..functions.numbers import (
-    int_cast_fails,
-    lenient_int,
-    lenient_range_part,
-    measure_numbers,
+    MEASURE_NUMBER,
+    int_of_text,
     range_midpoint,
-    range_part_fails,
-    strict_int,
-    strict_range_part,
+    range_part_of_text,
+    strict_int_of_text,
 )
 from ..functions.text import blank_to_null
 from ..operators.snapshots import latest_snapshot, snapshot_as_of
@@ -83,65 +80,64 @@ _TEXTS = {
 }
 
 
+# Text fields cast to int, trimmed first: output name -> source field.
+_INTS = {"breed_id": "id", "image_width": "image.width", "image_height": "image.height"}
+
+
 def stage_records(landed: DataFrame, strict: bool = True) -> DataFrame:
     """Turn landed text records (with ``run_date``) into typed staged rows.
 
     One output row per input row; nothing is dropped or merged. With
     ``strict`` a non-integer id, image size or life-span part raises and
     fails the job; otherwise it becomes NULL and ``cast_ok`` is false.
+
+    The work is split into successive projections (trim, then split and
+    extract, then cast and compare) so each trimmed value and each regex
+    runs once per row; Catalyst keeps such projections apart rather than
+    duplicating their expressions.
     """
-    if strict:
-        ints = {
-            "breed_id": strict_int("id", "id"),
-            "image_width": strict_int("image.width", "image.width"),
-            "image_height": strict_int("image.height", "image.height"),
-            "life_span_min_years": strict_range_part("life_span", 1, "life_span"),
-            "life_span_max_years": strict_range_part("life_span", 2, "life_span"),
-        }
-    else:
-        ints = {
-            "breed_id": lenient_int("id"),
-            "image_width": lenient_int("image.width"),
-            "image_height": lenient_int("image.height"),
-            "life_span_min_years": lenient_range_part("life_span", 1),
-            "life_span_max_years": lenient_range_part("life_span", 2),
-        }
-    first = landed.select(
-        *[e.alias(n) for n, e in ints.items()],
+    trimmed = landed.select(
+        *[blank_to_null(src).alias("_t_" + n) for n, src in _INTS.items()],
+        blank_to_null("life_span").alias("_t_life_span"),
         *[blank_to_null(src).alias(n) for n, src in _TEXTS.items()],
-        *[measure_numbers(src).alias("_n_" + key) for key, (src, _, _) in _MEASURES.items()],
-        F.col("run_date"),
-        F.col("source_file"),
-        *(
-            []
-            if strict
-            else [
-                (
-                    ~(
-                        int_cast_fails("id")
-                        | int_cast_fails("image.width")
-                        | int_cast_fails("image.height")
-                        | range_part_fails("life_span", 1)
-                        | range_part_fails("life_span", 2)
-                    )
-                ).alias("cast_ok")
-            ]
-        ),
+        *[blank_to_null(src).alias("_t_" + key) for key, (src, _, _) in _MEASURES.items()],
+        "run_date",
+        "source_file",
     )
+    parts = trimmed.select(
+        "*",
+        range_part_of_text("_t_life_span", 1).alias("_t_ls1"),
+        range_part_of_text("_t_life_span", 2).alias("_t_ls2"),
+        *[
+            F.transform(F.regexp_extract_all("_t_" + key, F.lit(MEASURE_NUMBER), 0), lambda x: x.cast("double")).alias(
+                "_n_" + key
+            )
+            for key in _MEASURES
+        ],
+    )
+    int_sources = {**{n: "_t_" + n for n in _INTS}, "life_span_min_years": "_t_ls1", "life_span_max_years": "_t_ls2"}
+    ints = parts.select("*", *[int_of_text(t).alias("_i_" + n) for n, t in int_sources.items()])
+    if strict:
+        typed_ints = [strict_int_of_text(t, "_i_" + n, n).alias(n) for n, t in int_sources.items()]
+        extra = []
+    else:
+        typed_ints = [F.col("_i_" + n).alias(n) for n in int_sources]
+        failed = None
+        for n, t in int_sources.items():
+            f = F.col(t).isNotNull() & F.col("_i_" + n).isNull()
+            failed = f if failed is None else failed | f
+        extra = [(~failed).alias("cast_ok")]
     envelopes = []
     for key, (_, lo, hi) in _MEASURES.items():
         envelopes += [F.array_min("_n_" + key).alias(lo), F.array_max("_n_" + key).alias(hi)]
-    second = first.select("*", *envelopes)
-    typed = second.select(
-        *[c for c in STAGED_COLUMNS if c not in ("life_span_avg_years", "weight_avg_kg", "height_avg_cm", "weight_class")],
-        *([] if strict else ["cast_ok"]),
+    typed = ints.select(*typed_ints, *list(_TEXTS), *envelopes, "run_date", "source_file", *extra)
+    derived = typed.select(
+        "*",
         range_midpoint("life_span_min_years", "life_span_max_years").alias("life_span_avg_years"),
         range_midpoint("weight_min_kg", "weight_max_kg").alias("weight_avg_kg"),
         range_midpoint("height_metric_min", "height_metric_max").alias("height_avg_cm"),
     )
-    classified = typed.withColumn(
-        "weight_class", band_classify("weight_avg_kg", guard="weight_min_kg")
-    )
+    classified = derived.withColumn("weight_class", band_classify("weight_avg_kg", guard="weight_min_kg"))
     return classified.select(*STAGED_COLUMNS, *([] if strict else ["cast_ok"]))
 
 
