@@ -154,34 +154,41 @@ def store_snapshots(judged: DataFrame, store_path: str, reject_path: str, work_d
     return merged.select(*STORED_COLUMNS)
 
 
-def snapshot_change_flags(stored: DataFrame) -> DataFrame:
-    """Flag each stored day whose body differs from the feed's previous stored day.
-
-    The body's SHA-256 is computed next to each row, so the window per feed
-    carries a short digest and length instead of the body itself.
-    """
-    digests = stored.select(
+def content_digests(stored: DataFrame) -> DataFrame:
+    """``(feed, run_date, content_sha256, content_chars)`` of stored bodies, row by row."""
+    return stored.select(
         "feed",
         "run_date",
         F.sha2(F.col("content"), 256).alias("content_sha256"),
-        F.length("content").alias("_len"),
+        F.length("content").alias("content_chars"),
     )
+
+
+def change_flags_from_digests(digests: DataFrame) -> DataFrame:
+    """Flag each stored day whose digest differs from the feed's previous stored day.
+
+    The window per feed carries short digests, never bodies, and holds one
+    row per stored day of the feed.
+    """
     w = Window.partitionBy("feed").orderBy("run_date")
     prev_sha = F.lag("content_sha256").over(w)
-    prev_len = F.lag("_len").over(w)
+    prev_len = F.lag("content_chars").over(w)
     return digests.select(
         "feed",
         "run_date",
         F.lag("run_date").over(w).alias("prev_run_date"),
         "content_sha256",
-        (
-            prev_sha.isNull()
-            | (prev_sha != F.col("content_sha256"))
-            | (prev_len != F.col("_len"))
-        ).alias("changed"),
+        (prev_sha.isNull() | (prev_sha != F.col("content_sha256")) | (prev_len != F.col("content_chars"))).alias(
+            "changed"
+        ),
     )
 
 
+def snapshot_change_flags(stored: DataFrame) -> DataFrame:
+    """Flag each stored day whose body differs from the feed's previous stored day."""
+    return change_flags_from_digests(content_digests(stored))
+
+
 def completeness_vs_previous(stored: DataFrame) -> DataFrame:
     """Each stored day's record count against the feed's previous stored day."""
     w = Window.partitionBy("feed").orderBy("run_date")
