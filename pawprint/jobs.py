@@ -256,8 +256,9 @@ def ingest_all(spark: SparkSession, source_dir: str, label: str) -> dict[str, st
     """Judge every payload and store accepted snapshots and the reject log."""
     run = new_run_dir(spark, label)
     paths = {"store": f"{run}/raw_store", "rejects": f"{run}/reject_log", "run": run}
-    judged = materialize(payload_plans.judge_payloads(_payloads(spark, source_dir)), f"{run}/judged")
-    payload_plans.store_snapshots(judged, paths["store"], paths["rejects"], f"{run}/work")
+    payloads = _payloads(spark, source_dir)
+    verdicts = materialize(payload_plans.verdicts(payloads), f"{run}/verdicts")
+    payload_plans.store_snapshots(payloads, verdicts, paths["store"], paths["rejects"], f"{run}/work")
     return paths
 
 

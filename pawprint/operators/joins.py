@@ -36,12 +36,13 @@ def lookup_join(
     keys: Sequence[str],
     weight: str,
     total: int,
+    largest: int | None = None,
     hot_floor_rows: int = HOT_FLOOR_ROWS,
 ) -> DataFrame:
     """Inner-join ``probe`` to ``lookup`` (unique on ``keys``), NULL keys equal.
 
-    ``lookup[weight]`` is the number of probe rows holding each key, and
-    ``total`` their sum. Keys above the hot threshold are few by
+    ``lookup[weight]`` is the number of probe rows holding each key,
+    ``total`` their sum and ``largest`` their maximum (when known). Keys above the hot threshold are few by
     construction and are broadcast, so their probe rows never shuffle; the
     remaining keys are shuffle-joined, and no join partition holds more than
     the threshold's worth of rows for one key.
@@ -53,8 +54,8 @@ def lookup_join(
     value_cols = [c for c in lookup.columns if c not in keys]
     out_cols = [*probe.columns, *[c for c in value_cols if c not in probe.columns]]
 
-    if total <= threshold:
-        # No key can be hot; a single join, broadcast at runtime by AQE when small.
+    if total <= threshold or (largest is not None and largest <= threshold):
+        # No key is hot; a single join, broadcast at runtime by AQE when small.
         return probe.join(renamed, _null_safe_on(probe, renamed, keys), "inner").select(*out_cols)
     hot_rows = probe.join(F.broadcast(hot), _null_safe_on(probe, hot, keys), "inner").select(*out_cols)
     # Probe rows of hot keys are removed by a broadcast anti join before the shuffle.

@@ -24,7 +24,7 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .joins import HOT_FLOOR_ROWS, lookup_join, null_safe_join
@@ -35,10 +35,7 @@ ROWS_PER_BUCKET = 2_000_000
 MAX_BUCKETS = 20_000
 
 
-def _value_buckets(counts: DataFrame, by: str, n_distinct: int, rows_per_bucket: int) -> DataFrame:
-    n_buckets = min(MAX_BUCKETS, max(1, math.ceil(n_distinct / rows_per_bucket)))
-    if n_buckets == 1:
-        return counts.withColumn("_bucket", F.lit(0.0))
+def _value_buckets(counts: DataFrame, by: str, n_buckets: int) -> DataFrame:
     probs = [i / n_buckets for i in range(1, n_buckets)]
     cuts = sorted({float(c) for c in counts.approxQuantile(by, probs, 0.25 / n_buckets) if not math.isnan(c)})
     splits = [-math.inf, *[c for c in cuts if math.isfinite(c)], math.inf]
@@ -46,6 +43,11 @@ def _value_buckets(counts: DataFrame, by: str, n_distinct: int, rows_per_bucket:
     return bucketizer.transform(counts.withColumn("_v", F.col(by).cast("double"))).drop("_v")
 
 
+def _exclusive_running_sum(col: str, partition: list[str], order: Column) -> Column:
+    window = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return F.coalesce(F.sum(col).over(window), F.lit(0))
+
+
 def competition_rank(
     df: DataFrame,
     by: str,
@@ -60,45 +62,45 @@ def competition_rank(
 
     Rows with a NULL ``by`` are dropped, as they have no rank. NULL group
     keys form their own group. ``by`` must be numeric.
+
+    The table of distinct values is checkpointed (to the session's
+    checkpoint folder) because it is read several times: for its size, its
+    quantiles, the running sums and the hot-value split.
     """
     keys = list(partition_by)
     ranked_rows = df.where(F.col(by).isNotNull())
-    counts = ranked_rows.groupBy(*keys, by).agg(F.count(F.lit(1)).alias("_n"))
-    stats = counts.agg(F.count(F.lit(1)).alias("d"), F.sum("_n").alias("t")).first()
-    n_distinct, total = int(stats.d or 0), int(stats.t or 0)
-
-    bucketed = _value_buckets(counts, by, n_distinct, rows_per_bucket)
-    # Value buckets are ascending in the value; a descending rank walks them backwards.
-    order_bucket = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
+    counts = ranked_rows.groupBy(*keys, by).agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
+    stats = counts.agg(
+        F.count(F.lit(1)).alias("d"), F.sum("_n").alias("t"), F.max("_n").alias("m")
+    ).first()
+    n_distinct, total, largest = int(stats.d or 0), int(stats.t or 0), int(stats.m or 0)
+    n_buckets = min(MAX_BUCKETS, max(1, math.ceil(n_distinct / rows_per_bucket)))
     order_value = F.col(by).desc() if descending else F.col(by).asc()
 
-    bucket_totals = bucketed.groupBy(*keys, "_bucket").agg(F.sum("_n").alias("_bucket_n"))
-    offsets = bucket_totals.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_bucket_n").over(
-                Window.partitionBy(*keys).orderBy(order_bucket).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("_bucket_n")
-    local = bucketed.withColumn(
-        "_before",
-        F.coalesce(
-            F.sum("_n").over(
-                Window.partitionBy(*keys, "_bucket").orderBy(order_value).rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    )
-    # offsets has one row per (group, bucket); at most MAX_BUCKETS per group.
-    ranks = (
-        null_safe_join(local, offsets, [*keys, "_bucket"])
-        .select(*keys, by, "_n", (F.lit(1) + F.col("_offset") + F.col("_before")).cast("long").alias(out))
-    )
-    return lookup_join(ranked_rows, ranks, [*keys, by], weight="_n", total=total, hot_floor_rows=hot_floor_rows).drop(
-        "_n"
+    if n_buckets == 1:
+        # Few distinct values: one running sum per group over the counts table.
+        ranks = counts.withColumn("_before", _exclusive_running_sum("_n", keys, order_value)).select(
+            *keys, by, "_n", (F.lit(1) + F.col("_before")).cast("long").alias(out)
+        )
+    else:
+        bucketed = _value_buckets(counts, by, n_buckets)
+        # Value buckets are ascending in the value; a descending rank walks them backwards.
+        order_bucket = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
+        offsets = (
+            bucketed.groupBy(*keys, "_bucket")
+            .agg(F.sum("_n").alias("_bucket_n"))
+            .withColumn("_offset", _exclusive_running_sum("_bucket_n", keys, order_bucket))
+            .drop("_bucket_n")
+        )
+        local = bucketed.withColumn("_before", _exclusive_running_sum("_n", [*keys, "_bucket"], order_value))
+        # offsets has one row per (group, bucket): at most MAX_BUCKETS per group.
+        ranks = null_safe_join(local, offsets, [*keys, "_bucket"]).select(
+            *keys, by, "_n", (F.lit(1) + F.col("_offset") + F.col("_before")).cast("long").alias(out)
+        )
+    joined = lookup_join(
+        ranked_rows, ranks, [*keys, by], weight="_n", total=total, largest=largest, hot_floor_rows=hot_floor_rows
     )
+    return joined.drop("_n")
 
 
 def top_with_ties(ranked: DataFrame, rank_col: str, k: int = 1) -> DataFrame:

@@ -132,8 +132,8 @@ def full_daily_refresh(spark: SparkSession, payloads: DataFrame, run: str, targe
     """
     from ..sources import payloads as payload_plans
 
-    judged = materialize(payload_plans.judge_payloads(payloads), f"{run}/judged")
-    payload_plans.store_snapshots(judged, f"{run}/raw_store", f"{run}/reject_log", f"{run}/work_store")
+    verdicts = materialize(payload_plans.verdicts(payloads), f"{run}/verdicts")
+    payload_plans.store_snapshots(payloads, verdicts, f"{run}/raw_store", f"{run}/reject_log", f"{run}/work_store")
     payload_plans.land_incrementally(
         spark, f"{run}/raw_store", f"{run}/landing", f"{run}/landed_manifest", f"{run}/work_landing"
     )

@@ -79,31 +79,34 @@ def payload_gate(judged: DataFrame) -> DataFrame:
     return judged.select("payload_id", "feed", "run_date", "n_records", "accepted", "reject_reason")
 
 
-def quarantine_rows(judged: DataFrame) -> DataFrame:
-    """Refused payloads with their reason and size in characters."""
-    return judged.where(~F.col("accepted")).select(
-        "payload_id",
-        "feed",
-        "run_date",
-        "fetched_at",
-        "http_status",
-        "reject_reason",
-        F.length("content").cast("int").alias("content_chars"),
-    )
+VERDICT_COLUMNS = (
+    "payload_id",
+    "feed",
+    "run_date",
+    "fetched_at",
+    "http_status",
+    "n_records",
+    "accepted",
+    "reject_reason",
+    "content_chars",
+)
 
 
-def daily_winners(accepted: DataFrame) -> DataFrame:
-    """One row per ``(feed, run_date)``: the accepted payload fetched last.
+def verdicts(payloads: DataFrame, min_records: int = MIN_RECORDS) -> DataFrame:
+    """Every payload's verdict and size, without its body: a small table."""
+    judged = judge_payloads(payloads, min_records)
+    return judged.select(*VERDICT_COLUMNS[:-1], F.length("content").cast("int").alias("content_chars"))
 
-    ``max_by`` is a partial aggregate, so each task keeps one candidate body
-    per key before the shuffle; ties on ``fetched_at`` go to the greater
-    ``payload_id``.
-    """
-    best = accepted.groupBy("feed", "run_date").agg(
-        F.max_by(
-            F.struct("payload_id", "fetched_at", "n_records", "content"),
-            F.struct("fetched_at", "payload_id"),
-        ).alias("w")
+
+def quarantine_rows(verdict_rows: DataFrame) -> DataFrame:
+    """Refused payloads with their reason and size in characters."""
+    return verdict_rows.where(~F.col("accepted")).select(*REJECT_COLUMNS)
+
+
+def _best_fetch(candidates: DataFrame) -> DataFrame:
+    """Per ``(feed, run_date)`` the candidate with the greatest ``(fetched_at, payload_id)``."""
+    best = candidates.groupBy("feed", "run_date").agg(
+        F.max_by(F.struct("payload_id", "fetched_at", "n_records"), F.struct("fetched_at", "payload_id")).alias("w")
     )
     return best.select(
         "feed",
@@ -111,10 +114,20 @@ def daily_winners(accepted: DataFrame) -> DataFrame:
         F.col("w.payload_id").alias("payload_id"),
         F.col("w.fetched_at").alias("fetched_at"),
         F.col("w.n_records").cast("int").alias("n_records"),
-        F.col("w.content").alias("content"),
     )
 
 
+def daily_winners(accepted: DataFrame) -> DataFrame:
+    """One row per ``(feed, run_date)``: the accepted payload fetched last, with its body.
+
+    The winner is chosen on the small id columns; the body is then fetched
+    with a semi join on the winning ids, so bodies are never shuffled or
+    sorted by the choice.
+    """
+    best = _best_fetch(accepted.select("feed", "run_date", "payload_id", "fetched_at", "n_records"))
+    return accepted.join(best.select("payload_id"), "payload_id", "left_semi").select(*STORED_COLUMNS)
+
+
 def read_stored(spark: SparkSession, store_path: str) -> DataFrame:
     """Stored snapshots (empty when nothing is stored yet), ``run_date`` as text."""
     return read_or_empty(spark, store_path, STORED_SCHEMA).select(*STORED_COLUMNS)
@@ -124,28 +137,41 @@ def read_rejects(spark: SparkSession, reject_path: str) -> DataFrame:
     return read_or_empty(spark, reject_path, REJECT_SCHEMA).select(*REJECT_COLUMNS)
 
 
-def store_snapshots(judged: DataFrame, store_path: str, reject_path: str, work_dir: str) -> DataFrame:
+def store_snapshots(
+    payloads: DataFrame, verdict_rows: DataFrame, store_path: str, reject_path: str, work_dir: str
+) -> DataFrame:
     """Store accepted payloads and log refused ones; returns the touched stored days.
 
     For each ``(feed, run_date)`` with a new accepted payload the winner is
     chosen among the new payloads and the one already stored, so a late
     arrival replaces a day only when it was fetched later. A refused payload
-    never touches the store. Only days present in the new payloads are
-    rewritten; the merged rows are written to ``work_dir`` first, so a
-    stopped job leaves every stored day intact and a rerun redoes the same.
+    never touches the store. The choice is made on the small verdict rows;
+    bodies are read only for winners (from the new payloads or the store).
+    Only days present in the new payloads are rewritten; the merged days are
+    written to ``work_dir`` first, so a stopped job leaves every stored day
+    intact and a rerun redoes the same.
     """
-    spark = judged.sparkSession
-    new_winners = daily_winners(judged.where(F.col("accepted")))
-    touched_days = new_winners.select("run_date").distinct()
+    spark = payloads.sparkSession
+    id_cols = ["feed", "run_date", "payload_id", "fetched_at", "n_records"]
+    new_best = _best_fetch(verdict_rows.where(F.col("accepted")).select(*id_cols))
+    touched_days = new_best.select("run_date").distinct()
     stored = read_stored(spark, store_path)
     previous = stored.join(touched_days, "run_date", "left_semi")
-    merged = daily_winners(
-        previous.withColumn("accepted", F.lit(True)).unionByName(new_winners.withColumn("accepted", F.lit(True)))
+    winners = materialize(
+        _best_fetch(previous.select(*id_cols).unionByName(new_best)), f"{work_dir}/winning_ids"
+    )
+    # Winners are one row per touched (feed, day); bodies come from the new
+    # payloads, or from the store for days whose stored payload still wins.
+    new_rows = payloads.select("payload_id", "content").join(winners, "payload_id", "inner")
+    kept_rows = previous.join(winners.select("payload_id"), "payload_id", "left_semi").join(
+        payloads.select("payload_id"), "payload_id", "left_anti"
+    )
+    merged = materialize(
+        new_rows.select(*STORED_COLUMNS).unionByName(kept_rows.select(*STORED_COLUMNS)), f"{work_dir}/stored_days"
     )
-    merged = materialize(merged, f"{work_dir}/stored_days")
     overwrite_partitions(merged.select(*[f.name for f in STORED_SCHEMA.fields]), store_path, ["run_date"])
 
-    rejects = quarantine_rows(judged)
+    rejects = quarantine_rows(verdict_rows)
     reject_days = rejects.select("run_date").distinct()
     old_rejects = read_rejects(spark, reject_path).join(reject_days, "run_date", "left_semi")
     all_rejects = old_rejects.unionByName(rejects).dropDuplicates(["payload_id"])

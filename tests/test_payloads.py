@@ -64,8 +64,8 @@ def test_gate_reasons_and_boundary(spark):
 
 
 def store(spark, rows, scratch, tag):
-    judged = P.judge_payloads(spark.createDataFrame(rows, SCHEMA))
-    P.store_snapshots(judged, f"{scratch}/store", f"{scratch}/rejects", f"{scratch}/work_{tag}")
+    payloads = spark.createDataFrame(rows, SCHEMA)
+    P.store_snapshots(payloads, P.verdicts(payloads), f"{scratch}/store", f"{scratch}/rejects", f"{scratch}/work_{tag}")
     return {(r.feed, r.run_date): r.payload_id for r in P.read_stored(spark, f"{scratch}/store").collect()}
 
 
@@ -99,8 +99,8 @@ def test_landing_keeps_text_and_json_numbers(spark):
 
 def test_incremental_landing_equals_full_rebuild(spark, scratch):
     def run(rows, tag):
-        judged = P.judge_payloads(spark.createDataFrame(rows, SCHEMA))
-        P.store_snapshots(judged, f"{scratch}/store", f"{scratch}/rejects", f"{scratch}/w_{tag}")
+        payloads = spark.createDataFrame(rows, SCHEMA)
+        P.store_snapshots(payloads, P.verdicts(payloads), f"{scratch}/store", f"{scratch}/rejects", f"{scratch}/w_{tag}")
         return P.land_incrementally(
             spark, f"{scratch}/store", f"{scratch}/landing", f"{scratch}/manifest", f"{scratch}/l_{tag}"
         )
