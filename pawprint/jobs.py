@@ -444,3 +444,23 @@ def full_daily_refresh(spark: SparkSession, source_dir: str, target: str = "dev"
     """Ingest, land, stage, check, build marts, check, publish: the daily job."""
     run = new_run_dir(spark, "full_daily_refresh")
     return publish_plans.full_daily_refresh(spark, _payloads(spark, source_dir), run, target)
+
+
+# --- further catalogue datasets ----------------------------------------------------
+
+
+def origin_bridge(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per staged breed and place of origin."""
+    return bridge_plans.origin_bridge(_Build(spark, source_dir, "origin_bridge").staged)
+
+
+def trait_bridge_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The trait bridge over every cleaned snapshot day."""
+    return bridge_plans.trait_bridge(_Build(spark, source_dir, "trait_bridge_history").history)
+
+
+def trait_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trait popularity per snapshot day."""
+    build = _Build(spark, source_dir, "trait_trend")
+    bridge = materialize(bridge_plans.trait_bridge(build.history), f"{build.run}/trait_bridge_history")
+    return bridge_plans.trait_trend(bridge)

@@ -65,3 +65,59 @@ REJECTED_TRAIT_TOKENS_SQL = with_prelude(
 FROM (SELECT breed_id, trim(unnest(string_split(temperament, ',')), {ZS}) AS item FROM staged WHERE temperament IS NOT NULL)
 WHERE item = '' OR length(lower(item)) > 30"""
 )
+
+
+def origin_bridge(staged: DataFrame) -> DataFrame:
+    """Distinct ``(breed_id, place_key, place, run_date)`` from the comma-separated origin.
+
+    Places are trimmed of Unicode spaces; empty items are dropped; the key
+    is the lower-cased place, and the shown place is its first spelling in
+    code-point order, so case variants of one place collapse to one row.
+    """
+    items = explode_tokens(staged, ["breed_id", "run_date"], "origin", ",", "place").where(F.col("place") != "")
+    return items.groupBy("breed_id", F.lower("place").alias("place_key"), "run_date").agg(
+        F.min("place").alias("place")
+    ).select("breed_id", "place_key", "place", "run_date")
+
+
+def trait_trend(bridge_history: DataFrame) -> DataFrame:
+    """Per snapshot day and trait: breeds carrying it and their share of the day's breeds with traits."""
+    per_trait = bridge_history.groupBy("run_date", "trait_key").agg(
+        F.count_distinct("breed_id").cast("long").alias("n_breeds")
+    )
+    per_day = bridge_history.groupBy("run_date").agg(F.count_distinct("breed_id").alias("_day_breeds"))
+    return per_trait.join(per_day, "run_date").select(
+        "run_date",
+        "trait_key",
+        "n_breeds",
+        F.try_divide(F.col("n_breeds").cast("double"), F.col("_day_breeds").cast("double")).alias("share_of_day"),
+    )
+
+
+ORIGIN_BRIDGE_SQL = with_prelude(
+    f"""SELECT breed_id, lower(place) AS place_key, min(place) AS place, run_date
+FROM (SELECT breed_id, run_date, trim(unnest(string_split(origin, ',')), {ZS}) AS place FROM staged WHERE origin IS NOT NULL)
+WHERE place <> '' GROUP BY breed_id, lower(place), run_date"""
+)
+TRAIT_BRIDGE_HISTORY_SQL = with_prelude(
+    f"""SELECT DISTINCT breed_id, trait_key, upper(substr(trait_key, 1, 1)) || substr(trait_key, 2) AS trait, run_date
+FROM (
+  SELECT breed_id, run_date, lower(trim(item, {ZS})) AS trait_key
+  FROM (SELECT breed_id, run_date, unnest(string_split(temperament, ',')) AS item FROM history WHERE temperament IS NOT NULL)
+)
+WHERE length(trait_key) BETWEEN 1 AND 30"""
+)
+TRAIT_TREND_SQL = with_prelude(
+    f""", bh AS (
+  SELECT DISTINCT breed_id, trait_key, run_date
+  FROM (
+    SELECT breed_id, run_date, lower(trim(item, {ZS})) AS trait_key
+    FROM (SELECT breed_id, run_date, unnest(string_split(temperament, ',')) AS item FROM history WHERE temperament IS NOT NULL)
+  )
+  WHERE length(trait_key) BETWEEN 1 AND 30
+),
+d AS (SELECT run_date, count(DISTINCT breed_id) AS day_breeds FROM bh GROUP BY run_date)
+SELECT t.run_date, t.trait_key, CAST(count(DISTINCT t.breed_id) AS BIGINT) AS n_breeds,
+  CASE WHEN any_value(d.day_breeds) > 0 THEN count(DISTINCT t.breed_id) / any_value(d.day_breeds) END AS share_of_day
+FROM bh t JOIN d USING (run_date) GROUP BY t.run_date, t.trait_key"""
+)

@@ -20,6 +20,9 @@ CASES = {
     "trait_bridge": (jobs.trait_bridge, bridge.TRAIT_BRIDGE_SQL),
     "rejected_trait_tokens": (jobs.rejected_trait_tokens, bridge.REJECTED_TRAIT_TOKENS_SQL),
     "trait_frequency": (jobs.trait_frequency, bridge.TRAIT_FREQUENCY_SQL),
+    "origin_bridge": (jobs.origin_bridge, bridge.ORIGIN_BRIDGE_SQL),
+    "trait_bridge_history": (jobs.trait_bridge_history, bridge.TRAIT_BRIDGE_HISTORY_SQL),
+    "trait_trend": (jobs.trait_trend, bridge.TRAIT_TREND_SQL),
     "weight_distribution": (jobs.weight_distribution, marts.WEIGHT_DISTRIBUTION_SQL),
     "height_lifespan_scatter": (jobs.height_lifespan_scatter, marts.HEIGHT_LIFESPAN_SCATTER_SQL),
     "height_lifespan_correlation": (jobs.height_lifespan_correlation, marts.HEIGHT_LIFESPAN_CORRELATION_SQL),
