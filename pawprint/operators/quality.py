@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .joins import keys_not_in
+from .joins import keys_not_in, tagged_union
 
 
 def check_not_null(df: DataFrame, col: str) -> DataFrame:
@@ -65,9 +65,13 @@ def check_reconcile(source_keys: DataFrame, curated_keys: DataFrame, key: str) -
     Each direction is a NULL-aware ``NOT IN``; duplicated keys on the checked
     side repeat the output row.
     """
-    dropped = keys_not_in(source_keys, curated_keys, key).select(key, F.lit("dropped_from_staging").alias("issue"))
-    extra = keys_not_in(curated_keys, source_keys, key).select(key, F.lit("extra_in_staging").alias("issue"))
-    return dropped.unionByName(extra)
+    return tagged_union(
+        {
+            "dropped_from_staging": keys_not_in(source_keys, curated_keys, key).select(key),
+            "extra_in_staging": keys_not_in(curated_keys, source_keys, key).select(key),
+        },
+        "issue",
+    )
 
 
 REPORT_SCHEMA = T.StructType(

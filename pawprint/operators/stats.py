@@ -123,6 +123,16 @@ def two_variable_fit(df: DataFrame, y: str, x1: str, x2: str) -> DataFrame:
     )
 
 
+def group_profile(df: DataFrame, by: Sequence[str], measures: dict[str, Column]) -> DataFrame:
+    """Per group: ``breed_count`` rows plus the named aggregate measures.
+
+    A NULL group key is a group of its own. The aggregation is partial on
+    each task before the shuffle, so a group holding a third of all rows
+    costs one partial row per task.
+    """
+    return df.groupBy(*by).agg(F.count(F.lit(1)).cast("long").alias("breed_count"), *[m.alias(n) for n, m in measures.items()])
+
+
 def share_of_total(grouped: DataFrame, count_col: str, out: str, digits: int = 1) -> DataFrame:
     """``100 * count / sum of counts`` over an already aggregated (small) table."""
     total = F.sum(count_col).over(Window.partitionBy())

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.bands import band_ordinal
 from ..functions.numbers import round_half_away
 from ..operators.ranking import competition_rank, top_with_ties
-from ..operators.stats import complete_cases, linear_fit, pearson, share_of_total, two_variable_fit
+from ..operators.stats import complete_cases, group_profile, linear_fit, pearson, share_of_total, two_variable_fit
 from .sql import with_prelude
 
 WEIGHT_DISTRIBUTION_COLUMNS = (
@@ -37,19 +37,18 @@ def weight_distribution(staged: DataFrame) -> DataFrame:
     denominator. The share is a window over the (at most five) aggregated
     rows, never over input rows.
     """
-    grouped = (
-        staged.where(F.col("weight_class").isNotNull())
-        .groupBy("weight_class")
-        .agg(
-            F.count(F.lit(1)).alias("breed_count"),
-            F.avg("weight_avg_kg").alias("_avg_w"),
-            F.min("weight_min_kg").alias("_min_w"),
-            F.max("weight_max_kg").alias("_max_w"),
-            F.count("life_span_avg_years").alias("breeds_with_life_span"),
-            F.avg("life_span_avg_years").alias("_avg_l"),
-            F.min("life_span_min_years").cast("int").alias("min_life_span_years"),
-            F.max("life_span_max_years").cast("int").alias("max_life_span_years"),
-        )
+    grouped = group_profile(
+        staged.where(F.col("weight_class").isNotNull()),
+        ["weight_class"],
+        {
+            "_avg_w": F.avg("weight_avg_kg"),
+            "_min_w": F.min("weight_min_kg"),
+            "_max_w": F.max("weight_max_kg"),
+            "breeds_with_life_span": F.count("life_span_avg_years"),
+            "_avg_l": F.avg("life_span_avg_years"),
+            "min_life_span_years": F.min("life_span_min_years").cast("int"),
+            "max_life_span_years": F.max("life_span_max_years").cast("int"),
+        },
     )
     shared = share_of_total(grouped, "breed_count", "pct_of_breeds", 1)
     return shared.select(
@@ -138,12 +137,15 @@ def lifespan_size_regression(staged: DataFrame) -> DataFrame:
 
 def group_weight_profile(staged: DataFrame) -> DataFrame:
     """Per breed group (NULL is a group): counts, mean weight and mean life span."""
-    return staged.groupBy("breed_group").agg(
-        F.count(F.lit(1)).cast("long").alias("breed_count"),
-        F.count("weight_avg_kg").cast("long").alias("breeds_with_weight"),
-        round_half_away(F.avg("weight_avg_kg"), 1).alias("avg_weight_kg"),
-        F.count("life_span_avg_years").cast("long").alias("breeds_with_life_span"),
-        round_half_away(F.avg("life_span_avg_years"), 2).alias("avg_life_span_years"),
+    return group_profile(
+        staged,
+        ["breed_group"],
+        {
+            "breeds_with_weight": F.count("weight_avg_kg").cast("long"),
+            "avg_weight_kg": round_half_away(F.avg("weight_avg_kg"), 1),
+            "breeds_with_life_span": F.count("life_span_avg_years").cast("long"),
+            "avg_life_span_years": round_half_away(F.avg("life_span_avg_years"), 2),
+        },
     )
 
 
