@@ -416,7 +416,7 @@ def publish_staging_if_clean(spark: SparkSession, source_dir: str, target: str =
     """Staging checks; staging is published into ``target`` only if all pass."""
     run = new_run_dir(spark, "publish_staging_if_clean")
     return publish_plans.publish_staging_if_clean(
-        spark, _records(spark, source_dir), f"{run}/warehouse", target, f"{run}/work"
+        spark, _landing(spark, source_dir), f"{run}/warehouse", target, f"{run}/work"
     )
 
 
@@ -425,7 +425,7 @@ def publish_marts_if_clean(spark: SparkSession, source_dir: str, target: str = "
     run = new_run_dir(spark, "publish_marts_if_clean")
     root = f"{run}/warehouse"
     staging_report = publish_plans.publish_staging_if_clean(
-        spark, _records(spark, source_dir), root, target, f"{run}/work_staging"
+        spark, _landing(spark, source_dir), root, target, f"{run}/work_staging"
     )
     if not publish_plans.all_passed(staging_report):
         return staging_report.where(F.lit(False))

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.landing import landing_from_files
+from ..operators.snapshots import latest_snapshot
 from ..sources.store import layer_scan, materialize, publish_layer
 from . import bridge as bridge_plans
 from . import checks as check_plans
@@ -29,24 +30,25 @@ def all_passed(report: DataFrame) -> bool:
     return report.agg(F.coalesce(F.bool_and("passed"), F.lit(True))).first()[0]
 
 
-def build_staging(records: DataFrame, work_dir: str) -> dict[str, DataFrame]:
-    """Staged breeds and trait bridge, each written once to ``work_dir``."""
-    staged = materialize(staging_plans.stage_latest_breeds(records), f"{work_dir}/stage_latest_breeds")
+def build_staging(landed: DataFrame, work_dir: str) -> dict[str, DataFrame]:
+    """Staged breeds of the newest landed day and the trait bridge, each written once."""
+    staged = materialize(staging_plans.stage_latest_landed(landed), f"{work_dir}/stage_latest_breeds")
     bridge = materialize(bridge_plans.trait_bridge(staged), f"{work_dir}/trait_bridge")
     return {"stage_latest_breeds": staged, "trait_bridge": bridge}
 
 
 def publish_staging_if_clean(
-    spark: SparkSession, records: DataFrame, root: str, target: str, work_dir: str
+    spark: SparkSession, landed: DataFrame, root: str, target: str, work_dir: str
 ) -> DataFrame:
     """Check fresh staging; publish it only when all ten assertions pass.
 
-    Returns the check report (materialised, so it reflects exactly the
-    tables that were judged).
+    ``landed`` is a landing table with ``run_date``; when it is partitioned
+    by that column only the newest day is read. Returns the check report
+    (materialised, so it reflects exactly the tables that were judged).
     """
-    tables = build_staging(records, work_dir)
+    tables = build_staging(landed, work_dir)
     reconcile = check_plans.landing_staging_reconcile(
-        staging_plans.latest_snapshot_records(records), tables["stage_latest_breeds"]
+        latest_snapshot(landed, "run_date"), tables["stage_latest_breeds"]
     )
     report = materialize(
         check_plans.staging_checks(tables["stage_latest_breeds"], tables["trait_bridge"], reconcile),
@@ -105,9 +107,17 @@ def rebuild_target_layers(spark: SparkSession, records: DataFrame, root: str, ta
     """Rebuild landing, staging and marts into ``target``; each table replaced in full.
 
     Each layer is built from the layer below as published, so the target
-    proves the whole chain. Other targets are never touched.
+    proves the whole chain; landing is partitioned by ``run_date`` so
+    staging reads only the newest day. Other targets are never touched.
     """
-    publish_layer(spark, {"landing_from_files": landing_from_files(records)}, root, target, "landing")
+    publish_layer(
+        spark,
+        {"landing_from_files": landing_from_files(records)},
+        root,
+        target,
+        "landing",
+        partition_by={"landing_from_files": ["run_date"]},
+    )
     landing = layer_scan(spark, root, target, "landing", "landing_from_files")
     staged = materialize(staging_plans.stage_latest_landed(landing), f"{work_dir}/stage_latest_breeds")
     publish_layer(
@@ -137,7 +147,7 @@ def full_daily_refresh(spark: SparkSession, payloads: DataFrame, run: str, targe
     payload_plans.land_incrementally(
         spark, f"{run}/raw_store", f"{run}/landing", f"{run}/landed_manifest", f"{run}/work_landing"
     )
-    landed = payload_plans.read_landing(spark, f"{run}/landing")
+    landed = payload_plans.read_landing_by_day(spark, f"{run}/landing")
     root = f"{run}/warehouse"
     staging_report = publish_staging_if_clean(spark, landed, root, target, f"{run}/work_staging")
     report = staging_report.select(F.lit("staging").alias("layer"), "*")

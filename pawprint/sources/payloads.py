@@ -310,6 +310,18 @@ def read_landing(spark: SparkSession, landing_path: str) -> DataFrame:
     return read_or_empty(spark, landing_path, schema).select(*LANDING_COLUMNS)
 
 
+def read_landing_by_day(spark: SparkSession, landing_path: str) -> DataFrame:
+    """The landing table with ``run_date`` taken from its day partition.
+
+    ``run_date`` equals the date in each row's ``source_file``; as a
+    partition column, a filter on it (the newest day) prunes the scan.
+    """
+    schema = T.StructType(
+        LANDING_SCHEMA.fields + [T.StructField("_day", T.StringType()), T.StructField("_feed", T.StringType())]
+    )
+    return read_or_empty(spark, landing_path, schema).select(*LANDING_COLUMNS, F.col("_day").alias("run_date"))
+
+
 def land_incrementally(
     spark: SparkSession, store_path: str, landing_path: str, manifest_path: str, work_dir: str
 ) -> int:

@@ -9,6 +9,7 @@ day uses Spark's dynamic partition overwrite.
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
 
@@ -93,6 +94,11 @@ _COMMIT_SCHEMA = T.StructType(
         T.StructField("committed_ms", T.LongType()),
         T.StructField("version", T.StringType()),
         T.StructField("tables", T.ArrayType(T.StringType())),
+        # Per table: its schema as JSON and its partition columns, so a read
+        # gets back exactly the written types (partition values are text on
+        # disk and would otherwise be re-inferred, e.g. as dates).
+        T.StructField("schemas", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("partitions", T.MapType(T.StringType(), T.ArrayType(T.StringType()))),
     ]
 )
 
@@ -105,39 +111,70 @@ def layer_table_path(root: str, target: str, layer: str, version: str, name: str
     return f"{layer_dir(root, target, layer)}/version={version}/{name}"
 
 
-def current_layer_version(spark: SparkSession, root: str, target: str, layer: str) -> tuple[str, list[str]] | None:
-    """The newest committed version of a layer and its table names, or None."""
+def current_layer_version(spark: SparkSession, root: str, target: str, layer: str):
+    """The newest committed version of a layer (a Row with ``version``, ``tables``,
+    ``schemas`` and ``partitions``), or None."""
     log = f"{layer_dir(root, target, layer)}/_commits"
     if not path_exists(spark, log):
         return None
     row = (
         spark.read.schema(_COMMIT_SCHEMA)
         .parquet(log)
-        .agg(F.max_by(F.struct("version", "tables"), F.struct("committed_ms", "version")).alias("v"))
+        .agg(
+            F.max_by(F.struct("version", "tables", "schemas", "partitions"), F.struct("committed_ms", "version")).alias(
+                "v"
+            )
+        )
         .first()
     )
-    if row is None or row.v is None:
-        return None
-    return row.v.version, list(row.v.tables)
+    return None if row is None else row.v
 
 
 def publish_layer(
-    spark: SparkSession, tables: dict[str, DataFrame], root: str, target: str, layer: str
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    root: str,
+    target: str,
+    layer: str,
+    partition_by: dict[str, list[str]] | None = None,
 ) -> str:
-    """Write every table of a layer into a new version, then commit it at once."""
+    """Write every table of a layer into a new version, then commit it at once.
+
+    ``partition_by`` names partition columns per table (for example a landing
+    table by ``run_date``, so readers of the newest day prune to it).
+    """
+    partition_by = partition_by or {}
     version = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(layer_table_path(root, target, layer, version, name))
+        writer = df.write.mode("overwrite")
+        if partition_by.get(name):
+            writer = writer.partitionBy(*partition_by[name])
+        writer.parquet(layer_table_path(root, target, layer, version, name))
     commit = spark.createDataFrame(
-        [(int(time.time() * 1000), version, sorted(tables))], _COMMIT_SCHEMA
+        [
+            (
+                int(time.time() * 1000),
+                version,
+                sorted(tables),
+                {n: df.schema.json() for n, df in tables.items()},
+                {n: list(partition_by.get(n, [])) for n in tables},
+            )
+        ],
+        _COMMIT_SCHEMA,
     ).coalesce(1)
     commit.write.mode("append").parquet(f"{layer_dir(root, target, layer)}/_commits")
     return version
 
 
 def layer_scan(spark: SparkSession, root: str, target: str, layer: str, name: str) -> DataFrame:
-    """Read a published table; a table that was never published is an error."""
+    """Read a published table with its written types; a table never published is an error."""
     current = current_layer_version(spark, root, target, layer)
-    if current is None or name not in current[1]:
+    if current is None or name not in current.tables:
         raise FileNotFoundError(f"table {target}/{layer}/{name} has not been published")
-    return spark.read.parquet(layer_table_path(root, target, layer, current[0], name))
+    schema = T.StructType.fromJson(json.loads(current.schemas[name]))
+    df = spark.read.schema(schema).parquet(layer_table_path(root, target, layer, current.version, name))
+    for col in current.partitions.get(name) or []:
+        if isinstance(schema[col].dataType, T.StringType):
+            # The file layout stores an empty partition value as NULL.
+            df = df.withColumn(col, F.coalesce(F.col(col), F.lit("")))
+    return df.select(*schema.fieldNames())

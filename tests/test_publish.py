@@ -8,18 +8,21 @@ from compare import spark_rows
 from fixtures import EDGE_LATEST, record, records_frame
 
 from pawprint.plans import publish
+from pawprint.sources.landing import landing_from_files
 from pawprint.sources.store import layer_scan, publish_layer
 
 
 def test_failed_staging_check_keeps_previous_tables(spark, scratch):
     root = f"{scratch}/warehouse"
-    good = records_frame(spark, {"2026-01-02": EDGE_LATEST})
+    good = landing_from_files(records_frame(spark, {"2026-01-02": EDGE_LATEST}))
     report = publish.publish_staging_if_clean(spark, good, root, "dev", f"{scratch}/w1")
     assert all(r.passed for r in report.collect())
     before = spark_rows(layer_scan(spark, root, "dev", "staging", "stage_latest_breeds"))
     # A newer snapshot with a repeated id fails the uniqueness check.
-    bad = records_frame(
-        spark, {"2026-01-02": EDGE_LATEST, "2026-01-03": [record("1", "A", "10-12"), record("1", "B", "10-12")]}
+    bad = landing_from_files(
+        records_frame(
+            spark, {"2026-01-02": EDGE_LATEST, "2026-01-03": [record("1", "A", "10-12"), record("1", "B", "10-12")]}
+        )
     )
     report = {r.check: r.passed for r in publish.publish_staging_if_clean(spark, bad, root, "dev", f"{scratch}/w2").collect()}
     assert report["unique:breed_id"] is False
@@ -28,13 +31,13 @@ def test_failed_staging_check_keeps_previous_tables(spark, scratch):
 
 def test_marts_publish_all_or_none(spark, scratch):
     root = f"{scratch}/warehouse"
-    good = records_frame(spark, {"2026-01-02": EDGE_LATEST})
+    good = landing_from_files(records_frame(spark, {"2026-01-02": EDGE_LATEST}))
     publish.publish_staging_if_clean(spark, good, root, "dev", f"{scratch}/w1")
     report = publish.publish_marts_if_clean(spark, root, "dev", f"{scratch}/w2")
     assert all(r.passed for r in report.collect())
     assert layer_scan(spark, root, "dev", "marts", "weight_distribution").count() == 5
     # One breed only: the correlation is undefined, so pearson_r is NULL and the marts stay as they were.
-    single = records_frame(spark, {"2026-01-03": [record("1", "A", "10-12", "3-4", "20-30")]})
+    single = landing_from_files(records_frame(spark, {"2026-01-03": [record("1", "A", "10-12", "3-4", "20-30")]}))
     publish.publish_staging_if_clean(spark, single, root, "dev", f"{scratch}/w3")
     report = {r.check: r.passed for r in publish.publish_marts_if_clean(spark, root, "dev", f"{scratch}/w4").collect()}
     assert report["height_lifespan_correlation:not_null:pearson_r"] is False
@@ -51,6 +54,15 @@ def test_rebuild_targets_are_independent_and_repeatable(spark, scratch):
         layer_scan(spark, root, "prod", "marts", "weight_distribution")
 
 
+def test_partitioned_layer_keeps_text_types(spark, scratch):
+    root = f"{scratch}/warehouse"
+    df = spark.createDataFrame([("2026-01-02", 1), ("", 2)], "run_date string, n int")
+    publish_layer(spark, {"t": df}, root, "dev", "landing", partition_by={"t": ["run_date"]})
+    back = layer_scan(spark, root, "dev", "landing", "t")
+    assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in df.schema]
+    assert sorted(tuple(r) for r in back.collect()) == [("", 2), ("2026-01-02", 1)]
+
+
 def test_layer_replaced_in_full(spark, scratch):
     root = f"{scratch}/warehouse"
     publish_layer(spark, {"t": spark.range(5)}, root, "dev", "marts")
