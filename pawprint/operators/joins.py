@@ -15,6 +15,42 @@ HOT_SHARE = 1.0 / 20_000
 HOT_FLOOR_ROWS = 100_000
 
 
+# Largest id table marked for broadcast after counting it (a few tens of MB).
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when a bounded count shows at most ``max_rows``
+    rows; otherwise unchanged, so the join falls back to a shuffle join.
+
+    Used for id tables (days, winning payload ids) whose size depends on the
+    batch, so that the large side of the join is neither shuffled nor, for a
+    partitioned table, read beyond the partitions the ids name.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+# Most partition values turned into a static partition filter.
+MAX_PARTITION_VALUES = 100_000
+
+
+def restrict_to_values(df: DataFrame, col: str, values: DataFrame, max_values: int = MAX_PARTITION_VALUES) -> DataFrame:
+    """Rows of ``df`` whose ``col`` is among the distinct ``values[col]``.
+
+    When there are at most ``max_values`` of them (a bounded count), they
+    become a literal ``IN`` list, which Spark applies as a partition filter
+    at planning time, so unlisted partitions of a partitioned table are
+    never listed or read. Beyond the bound it is a semi join.
+    """
+    distinct = values.select(col).distinct()
+    picked = distinct.limit(max_values + 1).collect()
+    if len(picked) <= max_values:
+        listed = [r[0] for r in picked if r[0] is not None]
+        return df.where(F.col(col).isin(listed)) if listed else df.where(F.lit(False))
+    return df.join(distinct, col, "left_semi")
+
+
 def _null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]):
     cond = None
     for k in keys:

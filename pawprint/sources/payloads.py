@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.json_gate import json_array_shape
+from ..operators.joins import broadcast_if_small, restrict_to_values
 from .landing import explode_payloads
 from .schema import LANDING_COLUMNS, LANDING_SCHEMA, RECORD_SCHEMA
 from .store import materialize, overwrite_partitions, read_or_empty
@@ -153,27 +154,27 @@ def store_snapshots(
     """
     spark = payloads.sparkSession
     id_cols = ["feed", "run_date", "payload_id", "fetched_at", "n_records"]
-    new_best = _best_fetch(verdict_rows.where(F.col("accepted")).select(*id_cols))
-    touched_days = new_best.select("run_date").distinct()
+    new_best = materialize(_best_fetch(verdict_rows.where(F.col("accepted")).select(*id_cols)), f"{work_dir}/new_best")
     stored = read_stored(spark, store_path)
-    previous = stored.join(touched_days, "run_date", "left_semi")
+    # Only the touched day partitions of the store are read.
+    previous = restrict_to_values(stored, "run_date", new_best)
     winners = materialize(
         _best_fetch(previous.select(*id_cols).unionByName(new_best)), f"{work_dir}/winning_ids"
     )
     # Winners are one row per touched (feed, day); bodies come from the new
     # payloads, or from the store for days whose stored payload still wins.
-    new_rows = payloads.select("payload_id", "content").join(winners, "payload_id", "inner")
-    kept_rows = previous.join(winners.select("payload_id"), "payload_id", "left_semi").join(
-        payloads.select("payload_id"), "payload_id", "left_anti"
-    )
+    # Both joins broadcast the (counted) winner ids, so bodies never shuffle.
+    new_ids = verdict_rows.select("payload_id")
+    kept_ids = materialize(winners.select("payload_id").join(new_ids, "payload_id", "left_anti"), f"{work_dir}/kept_ids")
+    new_rows = payloads.select("payload_id", "content").join(broadcast_if_small(winners), "payload_id", "inner")
+    kept_rows = previous.join(broadcast_if_small(kept_ids), "payload_id", "left_semi")
     merged = materialize(
         new_rows.select(*STORED_COLUMNS).unionByName(kept_rows.select(*STORED_COLUMNS)), f"{work_dir}/stored_days"
     )
     overwrite_partitions(merged.select(*[f.name for f in STORED_SCHEMA.fields]), store_path, ["run_date"])
 
     rejects = quarantine_rows(verdict_rows)
-    reject_days = rejects.select("run_date").distinct()
-    old_rejects = read_rejects(spark, reject_path).join(reject_days, "run_date", "left_semi")
+    old_rejects = restrict_to_values(read_rejects(spark, reject_path), "run_date", rejects)
     all_rejects = old_rejects.unionByName(rejects).dropDuplicates(["payload_id"])
     all_rejects = materialize(all_rejects, f"{work_dir}/reject_days")
     overwrite_partitions(all_rejects.select(*[f.name for f in REJECT_SCHEMA.fields]), reject_path, ["run_date"])
@@ -346,9 +347,10 @@ def land_incrementally(
     n_days = todo.count()
     if n_days == 0:
         return 0
-    # The semi join on the partition column lets Spark prune the stored days
-    # that need no landing (dynamic partition pruning).
-    stored = read_stored(spark, store_path).join(todo, ["feed", "run_date", "payload_id"], "left_semi")
+    # Only the day partitions to land are read, and their ids are broadcast.
+    stored = restrict_to_values(read_stored(spark, store_path), "run_date", todo).join(
+        broadcast_if_small(todo), ["feed", "run_date", "payload_id"], "left_semi"
+    )
     overwrite_partitions(_landing_partitions(stored), landing_path, ["_day", "_feed"])
     entries = todo.withColumn("landed_ms", F.lit(int(time.time() * 1000)).cast("long"))
     entries.select(*[f.name for f in LANDED_MANIFEST_SCHEMA.fields]).write.mode("append").parquet(manifest_path)

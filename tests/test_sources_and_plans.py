@@ -81,3 +81,18 @@ def test_staging_scan_prunes_columns(spark, data_dir):
     scatter = marts.height_lifespan_scatter(staging.stage_latest_breeds(records))
     text = plan_text(scatter)
     assert "description" not in text and "history" not in text
+
+
+def test_restrict_to_values_prunes_partitions(spark, scratch):
+    from pawprint.operators.joins import restrict_to_values
+
+    path = os.path.join(scratch, "store")
+    spark.createDataFrame([(d, i) for i, d in enumerate(["2026-01-01", "2026-01-02", "2026-01-03"])], "run_date string, n int").write.partitionBy(
+        "run_date"
+    ).parquet(path)
+    stored = spark.read.schema("n int, run_date string").parquet(path)
+    wanted = spark.createDataFrame([("2026-01-02",), ("2026-01-03",)], "run_date string")
+    picked = restrict_to_values(stored, "run_date", wanted)
+    text = plan_text(picked)
+    assert "PartitionFilters: [isnotnull(run_date" in text and "2026-01-02" in text
+    assert sorted(r.n for r in picked.collect()) == [1, 2]
