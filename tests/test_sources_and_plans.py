@@ -94,5 +94,5 @@ def test_restrict_to_values_prunes_partitions(spark, scratch):
     wanted = spark.createDataFrame([("2026-01-02",), ("2026-01-03",)], "run_date string")
     picked = restrict_to_values(stored, "run_date", wanted)
     text = plan_text(picked)
-    assert "PartitionFilters: [isnotnull(run_date" in text and "2026-01-02" in text
+    assert "PartitionFilters: [run_date" in text and "IN (2026-01-02,2026-01-03)" in text
     assert sorted(r.n for r in picked.collect()) == [1, 2]
