@@ -43,17 +43,23 @@ def scan_snapshot_files(spark: SparkSession, raw_root: str, file_name: str = SNA
     )
 
 
-def explode_payloads(stored: DataFrame, content: str = "content") -> DataFrame:
+def explode_payloads(stored: DataFrame, content: str = "content", keep: tuple[str, ...] = ()) -> DataFrame:
     """One landing row per top-level element of each stored JSON array body.
 
-    Elements are read with the declared schema: undeclared keys are dropped,
-    missing keys are NULL, and a JSON number or boolean in a text field keeps
-    its JSON text. ``source_file`` is ``run_date=<day>/<feed>/breeds.json``.
+    The body is first split into its elements (as JSON text), then each
+    element is read with the declared schema, so every element keeps its
+    row even when it is not an object (its fields are then NULL).
+    Undeclared keys are dropped, missing keys are NULL, and a JSON number or
+    boolean in a text field keeps its JSON text. ``source_file`` is
+    ``run_date=<day>/<feed>/breeds.json``; ``keep`` columns are carried along.
     """
-    parsed = stored.select(
-        F.concat(F.lit("run_date="), F.col("run_date"), F.lit("/"), F.col("feed"), F.lit("/" + SNAPSHOT_FILE)).alias(
-            "source_file"
-        ),
-        F.explode(F.from_json(F.col(content), T.ArrayType(RECORD_SCHEMA))).alias("r"),
+    source = F.concat(F.lit("run_date="), F.col("run_date"), F.lit("/"), F.col("feed"), F.lit("/" + SNAPSHOT_FILE))
+    elements = stored.select(
+        *keep,
+        source.alias("source_file"),
+        F.explode(F.from_json(F.col(content), T.ArrayType(T.StringType()))).alias("_element"),
+    )
+    parsed = elements.select(*keep, "source_file", F.from_json("_element", RECORD_SCHEMA).alias("r"))
+    return parsed.select(
+        *[F.col("r." + c).alias(c) for c in LANDING_COLUMNS if c != "source_file"], "source_file", *keep
     )
-    return parsed.select(*[F.col("r." + c).alias(c) for c in LANDING_COLUMNS if c != "source_file"], "source_file")

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from ..functions.json_gate import json_array_shape
 from ..operators.joins import broadcast_if_small, restrict_to_values
 from .landing import explode_payloads
-from .schema import LANDING_COLUMNS, LANDING_SCHEMA, RECORD_SCHEMA
+from .schema import LANDING_COLUMNS, LANDING_SCHEMA
 from .store import materialize, overwrite_partitions, read_or_empty
 
 MIN_RECORDS = 500
@@ -295,12 +295,8 @@ def land_payload_snapshots(stored: DataFrame) -> DataFrame:
 
 
 def _landing_partitions(stored: DataFrame) -> DataFrame:
-    landed = stored.select(
-        "feed", "run_date", F.explode(F.from_json("content", T.ArrayType(RECORD_SCHEMA))).alias("r")
-    )
-    cols = [F.col("r." + c).alias(c) for c in LANDING_COLUMNS if c != "source_file"]
-    source = F.concat(F.lit("run_date="), F.col("run_date"), F.lit("/"), F.col("feed"), F.lit("/breeds.json"))
-    return landed.select(*cols, source.alias("source_file"), F.col("run_date").alias("_day"), F.col("feed").alias("_feed"))
+    with_keys = stored.withColumn("_day", F.col("run_date")).withColumn("_feed", F.col("feed"))
+    return explode_payloads(with_keys, keep=("_day", "_feed"))
 
 
 def read_landing(spark: SparkSession, landing_path: str) -> DataFrame:
