@@ -115,8 +115,13 @@ def staged_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def as_of_staging(spark: SparkSession, source_dir: str, as_of: str = "2026-01-20") -> DataFrame:
-    """The staged breeds as they stood on ``as_of``."""
-    return staging_plans.as_of_staging(_records(spark, source_dir), as_of)
+    """The staged breeds as they stood on ``as_of``, written in full and read back.
+
+    Writing every column makes the strict casts run whatever a reader later
+    selects; otherwise column pruning could skip a failing cast.
+    """
+    run = new_run_dir(spark, "as_of_staging")
+    return materialize(staging_plans.as_of_staging(_records(spark, source_dir), as_of), f"{run}/as_of_staging")
 
 
 # --- bridge --------------------------------------------------------------------

@@ -107,3 +107,17 @@ def test_stray_tmp_file_is_ignored(spark):
     stray = [dict(record("9", "Z"), source_file="data/raw/run_date=2026-02-15/breeds.json.tmp")]
     records = records_frame(spark, {"2026-01-02": rows + stray})
     assert [r.run_date for r in staging.stage_latest_breeds(records).collect()] == ["2026-01-02"]
+
+
+def test_as_of_staging_uses_the_newest_day_not_after(spark):
+    days = {
+        "2026-01-01": [record("1", "Old", "10-12")],
+        "2026-01-03": [record("1", "Mid", "10-12")],
+        "2026-01-05": [record("x", "Bad", "12 years")],
+    }
+    records = records_frame(spark, days)
+    assert [(r.breed_name, r.run_date) for r in staging.as_of_staging(records, "2026-01-04").collect()] == [("Mid", "2026-01-03")]
+    assert [r.breed_name for r in staging.as_of_staging(records, "2026-01-03").collect()] == ["Mid"]
+    assert staging.as_of_staging(records, "2025-12-31").count() == 0
+    with pytest.raises(PySparkException):
+        staging.as_of_staging(records, "2026-01-05").collect()
