@@ -2,8 +2,7 @@
 checks pass, a layer at a time.
 
 Checks are computed on the freshly built tables before anything is
-published (the build runner of the original tool replaced a table first and
-tested it afterwards). Publication goes through ``publish_layer``: all
+published, so a failing table is never visible to readers. Publication goes through ``publish_layer``: all
 tables of a layer are written as a new version and committed together, so
 a failed check or a stopped run leaves every earlier table as it was.
 """
