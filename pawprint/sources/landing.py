@@ -24,17 +24,21 @@ def landing_from_files(records: DataFrame, file_name: str = SNAPSHOT_FILE) -> Da
     )
 
 
-def scan_snapshot_files(spark: SparkSession, raw_root: str, file_name: str = SNAPSHOT_FILE) -> DataFrame:
+def scan_snapshot_files(
+    spark: SparkSession, raw_root: str, file_name: str = SNAPSHOT_FILE, json_lines: bool = False
+) -> DataFrame:
     """Read every snapshot file under ``raw_root`` with the declared all-text schema.
 
-    Files are JSON arrays (one per shard and day). Only files named exactly
-    ``file_name`` are read, partition inference is off so ``run_date`` is
-    never turned into a date, and a malformed file fails the read instead of
-    becoming an all-NULL row. Parallelism comes from the number of files.
+    Files are JSON arrays (one per shard and day), or with ``json_lines`` one
+    record per line, which Spark can split inside a file. Only files named
+    exactly ``file_name`` are read, partition inference is off so
+    ``run_date`` is never turned into a date, and a malformed file fails the
+    read instead of becoming an all-NULL row. A JSON array file cannot be
+    split, so its parallelism comes from the number of files.
     """
     return (
         spark.read.schema(RECORD_SCHEMA)
-        .option("multiLine", True)
+        .option("multiLine", not json_lines)
         .option("mode", "FAILFAST")
         .option("pathGlobFilter", file_name)
         .option("recursiveFileLookup", True)

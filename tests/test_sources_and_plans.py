@@ -96,3 +96,13 @@ def test_restrict_to_values_prunes_partitions(spark, scratch):
     text = plan_text(picked)
     assert "PartitionFilters: [run_date" in text and "IN (2026-01-02,2026-01-03)" in text
     assert sorted(r.n for r in picked.collect()) == [1, 2]
+
+
+def test_scan_reads_json_lines(spark, scratch):
+    raw = os.path.join(scratch, "raw")
+    folder = os.path.join(raw, "run_date=2026-01-01", "shard=0000")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "breeds.jsonl"), "w", encoding="utf-8") as f:
+        f.write('{"id": "1", "name": "A"}\n{"id": 2, "name": "B"}\n')
+    rows = scan_snapshot_files(spark, raw, file_name="breeds.jsonl", json_lines=True).collect()
+    assert sorted((r.id, r.name) for r in rows) == [("1", "A"), ("2", "B")]
