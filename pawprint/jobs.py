@@ -469,3 +469,13 @@ def trait_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     build = _Build(spark, source_dir, "trait_trend")
     bridge = materialize(bridge_plans.trait_bridge(build.history), f"{build.run}/trait_bridge_history")
     return bridge_plans.trait_trend(bridge)
+
+
+def weight_class_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Breeds whose weight class changed from their previous unambiguous day."""
+    return history_plans.weight_class_changes(_Build(spark, source_dir, "weight_class_changes").history)
+
+
+def breed_group_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each snapshot day's rows spread over breed groups."""
+    return history_plans.breed_group_trend(_Build(spark, source_dir, "breed_group_trend").history)

@@ -146,16 +146,11 @@ SCD2_TRACKED = (
 )
 
 
-def breed_scd2_history(history: DataFrame) -> DataFrame:
-    """Versions of each breed's tracked attributes with the days each version held.
-
-    Days with several different tracked tuples for an id are ignored. A new
-    version starts when the tuple differs from the id's previous kept day;
-    absence in between does not split a version.
-    """
+def _kept_days(history: DataFrame) -> DataFrame:
+    """``(breed_id, run_date, t)``: the tracked tuple of each id on each day
+    where it has exactly one distinct tuple (other days are ignored)."""
     tracked = F.struct(*[F.col(c) for c in SCD2_TRACKED])
-    latest_day = history.agg(F.max("run_date")).scalar()
-    per_day = (
+    return (
         history.where(F.col("breed_id").isNotNull())
         .select("breed_id", "run_date", tracked.alias("t"))
         .groupBy("breed_id", "run_date")
@@ -163,6 +158,47 @@ def breed_scd2_history(history: DataFrame) -> DataFrame:
         .where(F.col("lo").eqNullSafe(F.col("hi")))
         .select("breed_id", "run_date", F.col("lo").alias("t"))
     )
+
+
+def weight_class_changes(history: DataFrame) -> DataFrame:
+    """Breeds whose weight class differs from their previous unambiguous day.
+
+    Days are those kept by the version history (one distinct tracked tuple
+    for the id that day); a change to or from no class counts.
+    """
+    per_day = _kept_days(history)
+    w = Window.partitionBy("breed_id").orderBy("run_date")
+    with_prev = per_day.select(
+        "breed_id",
+        "run_date",
+        F.lag("run_date").over(w).alias("prev_run_date"),
+        F.lag(F.col("t.weight_class")).over(w).alias("from_class"),
+        F.col("t.weight_class").alias("to_class"),
+    )
+    return with_prev.where(F.col("prev_run_date").isNotNull() & ~F.col("from_class").eqNullSafe(F.col("to_class")))
+
+
+def breed_group_trend(history: DataFrame) -> DataFrame:
+    """Per snapshot day and breed group (NULL is a group): rows and share of the day's rows."""
+    counts = history.groupBy("run_date", "breed_group").agg(F.count(F.lit(1)).cast("long").alias("breed_count"))
+    day_total = F.sum("breed_count").over(Window.partitionBy("run_date"))
+    return counts.select(
+        "run_date",
+        "breed_group",
+        "breed_count",
+        round_half_away(F.lit(100.0) * F.col("breed_count") / day_total, 1).alias("pct_of_day"),
+    )
+
+
+def breed_scd2_history(history: DataFrame) -> DataFrame:
+    """Versions of each breed's tracked attributes with the days each version held.
+
+    Days with several different tracked tuples for an id are ignored. A new
+    version starts when the tuple differs from the id's previous kept day;
+    absence in between does not split a version.
+    """
+    latest_day = history.agg(F.max("run_date")).scalar()
+    per_day = _kept_days(history)
     w = Window.partitionBy("breed_id").orderBy("run_date")
     starts = per_day.withColumn(
         "_new", F.coalesce(_null_safe_differs(F.col("t"), F.lag("t").over(w)), F.lit(True)).cast("int")
@@ -545,3 +581,20 @@ SELECT run_date, CAST(count(x) AS BIGINT) AS n_breeds,
   round(CASE WHEN stddev_pop(x) > 0 AND stddev_pop(y) > 0 THEN covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y)) END * 1000) / 1000 AS pearson_r
 FROM c GROUP BY run_date"""
 )
+WEIGHT_CLASS_CHANGES_SQL = with_prelude(
+    """, kept AS (
+  SELECT breed_id, run_date, any_value(weight_class) AS wc FROM history WHERE breed_id IS NOT NULL
+  GROUP BY breed_id, run_date
+  HAVING count(DISTINCT (breed_name, breed_group, life_span_min_years, life_span_max_years, weight_min_kg,
+                         weight_max_kg, height_metric_min, height_metric_max, weight_class)) = 1
+),
+seq AS (SELECT breed_id, run_date, lag(run_date) OVER w AS prev_run_date, lag(wc) OVER w AS from_class, wc AS to_class
+  FROM kept WINDOW w AS (PARTITION BY breed_id ORDER BY run_date))
+SELECT * FROM seq WHERE prev_run_date IS NOT NULL AND from_class IS DISTINCT FROM to_class"""
+)
+BREED_GROUP_TREND_SQL = with_prelude(
+    """, c AS (SELECT run_date, breed_group, count(*) AS n FROM history GROUP BY run_date, breed_group)
+SELECT run_date, breed_group, CAST(n AS BIGINT) AS breed_count,
+  round(100.0 * n / sum(n) OVER (PARTITION BY run_date) * 10) / 10 AS pct_of_day
+FROM c"""
+)

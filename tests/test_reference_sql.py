@@ -48,6 +48,8 @@ CASES = {
         jobs.height_lifespan_correlation_history,
         history.HEIGHT_LIFESPAN_CORRELATION_HISTORY_SQL,
     ),
+    "weight_class_changes": (jobs.weight_class_changes, history.WEIGHT_CLASS_CHANGES_SQL),
+    "breed_group_trend": (jobs.breed_group_trend, history.BREED_GROUP_TREND_SQL),
     "rank_parts_by_size": (jobs.rank_parts_by_size, orders.RANK_PARTS_BY_SIZE_SQL),
     "rank_orders_by_price": (jobs.rank_orders_by_price, orders.RANK_ORDERS_BY_PRICE_SQL),
     "orders_without_lines": (jobs.orders_without_lines, orders.ORDERS_WITHOUT_LINES_SQL),
