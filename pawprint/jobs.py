@@ -21,6 +21,7 @@ from .plans import orders as order_plans
 from .plans import publish as publish_plans
 from .plans import sketches as sketch_plans
 from .plans import staging as staging_plans
+from .operators.partitioning import spread_if_underpartitioned
 from .sources import payloads as payload_plans
 from .sources.landing import landing_from_files as _landing_from_files
 from .sources.store import materialize, new_run_dir
@@ -59,7 +60,9 @@ class _Build:
 
     @property
     def history(self) -> DataFrame:
-        return self._keep("staged_history", lambda: staging_plans.staged_history(self.records))
+        return self._keep(
+            "staged_history", lambda: staging_plans.staged_history(spread_if_underpartitioned(self.records))
+        )
 
     @property
     def bridge(self) -> DataFrame:
@@ -104,7 +107,7 @@ def staged_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every snapshot cleaned and typed, written partitioned by ``run_date``."""
     build = _Build(spark, source_dir, "staged_history")
     path = f"{build.run}/staged_history"
-    history = staging_plans.staged_history(build.records)
+    history = staging_plans.staged_history(spread_if_underpartitioned(build.records))
     history.write.partitionBy("run_date").parquet(path)
     # Read with the written schema so run_date stays text; an empty partition
     # value is stored as NULL by the file layout and restored here.
@@ -248,7 +251,7 @@ def _payloads(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def payload_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """The verdict on every fetched payload."""
-    return payload_plans.payload_gate(payload_plans.judge_payloads(_payloads(spark, source_dir)))
+    return payload_plans.payload_gate(payload_plans.judge_payloads(spread_if_underpartitioned(_payloads(spark, source_dir))))
 
 
 def payload_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -262,7 +265,7 @@ def ingest_all(spark: SparkSession, source_dir: str, label: str) -> dict[str, st
     run = new_run_dir(spark, label)
     paths = {"store": f"{run}/raw_store", "rejects": f"{run}/reject_log", "run": run}
     payloads = _payloads(spark, source_dir)
-    verdicts = materialize(payload_plans.verdicts(payloads), f"{run}/verdicts")
+    verdicts = materialize(payload_plans.verdicts(spread_if_underpartitioned(payloads)), f"{run}/verdicts")
     payload_plans.store_snapshots(payloads, verdicts, paths["store"], paths["rejects"], f"{run}/work")
     return paths
 
