@@ -154,7 +154,7 @@ def store_snapshots(
     """
     spark = payloads.sparkSession
     id_cols = ["feed", "run_date", "payload_id", "fetched_at", "n_records"]
-    new_best = materialize(_best_fetch(verdict_rows.where(F.col("accepted")).select(*id_cols)), f"{work_dir}/new_best")
+    new_best = _best_fetch(verdict_rows.where(F.col("accepted")).select(*id_cols))
     stored = read_stored(spark, store_path)
     # Only the touched day partitions of the store are read.
     previous = restrict_to_values(stored, "run_date", new_best)
@@ -165,7 +165,7 @@ def store_snapshots(
     # payloads, or from the store for days whose stored payload still wins.
     # Both joins broadcast the (counted) winner ids, so bodies never shuffle.
     new_ids = verdict_rows.select("payload_id")
-    kept_ids = materialize(winners.select("payload_id").join(new_ids, "payload_id", "left_anti"), f"{work_dir}/kept_ids")
+    kept_ids = winners.select("payload_id").join(new_ids, "payload_id", "left_anti")
     new_rows = payloads.select("payload_id", "content").join(broadcast_if_small(winners), "payload_id", "inner")
     kept_rows = previous.join(broadcast_if_small(kept_ids), "payload_id", "left_semi")
     merged = materialize(
