@@ -101,22 +101,49 @@ def lookup_join(
     return hot_rows.unionByName(cold_rows)
 
 
-def keys_not_in(left: DataFrame, right: DataFrame, left_key: str, right_key: str | None = None) -> DataFrame:
+def keys_not_in(
+    left: DataFrame,
+    right: DataFrame,
+    left_key: str,
+    right_key: str | None = None,
+    hot_floor_rows: int = HOT_FLOOR_ROWS,
+) -> DataFrame:
     """Rows of ``left`` whose key is ``NOT IN`` the keys of ``right``, SQL style.
 
     If ``right`` holds any NULL key, nothing is returned; a NULL left key is
-    kept only when ``right`` is empty. Duplicated left rows stay. The NULL
-    guards come from one-row scalar subqueries, and the membership test is an
-    anti join against the de-duplicated non-NULL right keys (de-duplicated
-    map-side first, so a hot right key costs one row per task).
+    kept only when ``right`` is empty. Duplicated left rows stay.
+
+    The NULL rules come from one-row scalar subqueries, and NULL left keys
+    are decided by them alone, never joined. Non-NULL keys are anti-joined
+    against the de-duplicated right keys (de-duplicated map-side first).
+    Left keys holding more than max(``hot_floor_rows``, 1/20000 of the left
+    rows) are few by construction; whether they occur on the right is
+    settled on the keys alone, and their rows are kept or dropped by a
+    broadcast join, so a key holding a third of all rows never lands in one
+    shuffle partition.
     """
     rk = right_key or left_key
     right_keys = right.select(F.col(rk).alias("_rk"))
     n_right = right_keys.agg(F.count(F.lit(1))).scalar()
     n_right_null = right_keys.agg(F.count_if(F.col("_rk").isNull())).scalar()
     distinct_keys = right_keys.where(F.col("_rk").isNotNull()).distinct()
-    anti = left.join(distinct_keys, left[left_key] == distinct_keys["_rk"], "left_anti")
-    return anti.where((n_right == F.lit(0)) | (F.col(left_key).isNotNull() & (n_right_null == F.lit(0))))
+    keyed = left.where(F.col(left_key).isNotNull())
+    null_keyed = left.where(F.col(left_key).isNull() & (n_right == F.lit(0)))
+
+    total = keyed.count()
+    threshold = max(hot_floor_rows, math.ceil(total * HOT_SHARE))
+    if total <= threshold:
+        anti = keyed.join(distinct_keys, keyed[left_key] == distinct_keys["_rk"], "left_anti")
+    else:
+        counts = keyed.groupBy(F.col(left_key).alias("_hk")).agg(F.count(F.lit(1)).alias("_n"))
+        hot = counts.where(F.col("_n") > threshold).select("_hk")
+        hot_absent = hot.join(distinct_keys, hot["_hk"] == distinct_keys["_rk"], "left_anti")
+        hot_kept = keyed.join(F.broadcast(hot_absent), keyed[left_key] == hot_absent["_hk"], "left_semi")
+        cold = keyed.join(F.broadcast(hot), keyed[left_key] == hot["_hk"], "left_anti")
+        cold_kept = cold.join(distinct_keys, cold[left_key] == distinct_keys["_rk"], "left_anti")
+        anti = hot_kept.unionByName(cold_kept)
+    kept = anti.where(n_right_null == F.lit(0))
+    return kept.unionByName(null_keyed)
 
 
 def tagged_union(frames_by_tag: dict[str, DataFrame], tag_col: str) -> DataFrame:

@@ -121,3 +121,17 @@ def test_as_of_staging_uses_the_newest_day_not_after(spark):
     assert staging.as_of_staging(records, "2025-12-31").count() == 0
     with pytest.raises(PySparkException):
         staging.as_of_staging(records, "2026-01-05").collect()
+
+
+def test_not_in_with_a_hot_left_key(spark):
+    hot_present = [(1, i) for i in range(300)]
+    hot_absent = [(2, i) for i in range(300)]
+    cold = [(k, 0) for k in range(3, 60)]
+    nulls = [(None, i) for i in range(200)]
+    left = spark.createDataFrame(hot_present + hot_absent + cold + nulls, "k int, i int")
+    right = spark.createDataFrame([(1,)] + [(k,) for k in range(3, 60, 2)], "k int")
+    got = keys_not_in(left, right, "k", hot_floor_rows=100)
+    expected = sorted(r for r in hot_absent + cold if r[0] not in {1} | set(range(3, 60, 2)))
+    assert sorted(tuple(r) for r in got.collect()) == expected
+    empty_right = spark.createDataFrame([], "k int")
+    assert keys_not_in(left, empty_right, "k", hot_floor_rows=100).count() == len(left.collect())
