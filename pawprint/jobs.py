@@ -482,3 +482,8 @@ def weight_class_changes(spark: SparkSession, source_dir: str) -> DataFrame:
 def breed_group_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """How each snapshot day's rows spread over breed groups."""
     return history_plans.breed_group_trend(_Build(spark, source_dir, "breed_group_trend").history)
+
+
+def mart_checks_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The mart assertions for every snapshot day of the cleaned history."""
+    return check_plans.mart_checks_history(_Build(spark, source_dir, "mart_checks_history").history)

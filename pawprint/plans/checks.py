@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.bands import WEIGHT_CLASSES
+from ..functions.bands import WEIGHT_CLASSES, band_ordinal
 from ..functions.numbers import strict_int
 from .sql import strict_int as strict_int_sql
 from .sql import trimmed as trimmed_sql
@@ -188,3 +188,62 @@ counts AS (
 )
 SELECT "check", CAST(n AS BIGINT) AS n_violations, n = 0 AS passed FROM counts"""
 )
+
+
+def mart_checks_history(history: DataFrame) -> DataFrame:
+    """The sixteen mart assertions for every snapshot day, as if each day's
+    cleaned rows had been staged and its marts built.
+
+    Computed with aggregates grouped by ``run_date`` (one pass for the
+    row-level counts, one for duplicate ids, one for the correlation), not
+    by building marts day by day. Returns ``(run_date, check, n_violations,
+    passed)``.
+    """
+    wd, sc, hc, ll = "weight_distribution", "height_lifespan_scatter", "height_lifespan_correlation", "longest_lived_breeds"
+    in_scatter = F.col("height_avg_cm").isNotNull() & F.col("life_span_avg_years").isNotNull()
+    with_life = F.col("life_span_avg_years").isNotNull()
+    classified = F.col("weight_class").isNotNull()
+    rank_missing = classified & band_ordinal("weight_class").isNull()
+    rows = history.groupBy("run_date").agg(
+        F.count_if(F.lit(False)).alias(f"{wd}:not_null:weight_class"),
+        F.count_if(rank_missing).alias(f"{wd}:not_null:weight_rank"),
+        F.count_if(F.lit(False)).alias(f"{wd}:not_null:breed_count"),
+        F.count_distinct(F.when(classified & _unaccepted("weight_class"), F.col("weight_class"))).alias(
+            f"{wd}:accepted_values:weight_class"
+        ),
+        F.count_if(F.lit(False)).alias(f"{wd}:unique:weight_class"),
+        F.count_if(F.lit(False)).alias(f"{wd}:unique:weight_rank"),
+        F.count_if(in_scatter & F.col("breed_id").isNull()).alias(f"{sc}:not_null:breed_id"),
+        F.count_if(in_scatter & F.col("breed_name").isNull()).alias(f"{sc}:not_null:breed_name"),
+        F.count_if(F.lit(False)).alias(f"{sc}:not_null:height_avg_cm"),
+        F.count_if(F.lit(False)).alias(f"{sc}:not_null:life_span_avg_years"),
+        F.count_if(F.lit(False)).alias(f"{hc}:not_null:n_breeds"),
+        F.count_if(with_life & F.col("breed_name").isNull()).alias(f"{ll}:not_null:breed_name"),
+        F.count_if(F.lit(False)).alias(f"{ll}:not_null:life_span_avg_years"),
+        F.count_if(F.lit(False)).alias(f"{ll}:not_null:life_span_rank"),
+    )
+    dup_ids = (
+        history.where(in_scatter & F.col("breed_id").isNotNull())
+        .groupBy("run_date", "breed_id")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy("run_date")
+        .agg(F.count_if(F.col("_n") > 1).alias(f"{sc}:unique:breed_id"))
+    )
+    x = F.when(in_scatter, F.col("height_avg_cm"))
+    y = F.when(in_scatter, F.col("life_span_avg_years"))
+    corr = history.groupBy("run_date").agg(
+        F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y)).alias("_r")
+    ).select("run_date", F.when(F.col("_r").isNull(), 1).otherwise(0).alias(f"{hc}:not_null:pearson_r"))
+    names = [c for c in rows.columns if c != "run_date"] + [f"{sc}:unique:breed_id", f"{hc}:not_null:pearson_r"]
+    joined = rows.join(dup_ids, "run_date", "left").join(corr, "run_date", "left")
+    stacked = F.inline(
+        F.array(
+            *[
+                F.struct(F.lit(n).alias("check"), F.coalesce(F.col(f"`{n}`"), F.lit(0)).cast("long").alias("n_violations"))
+                for n in names
+            ]
+        )
+    )
+    return joined.select("run_date", stacked).select(
+        "run_date", "check", "n_violations", (F.col("n_violations") == 0).alias("passed")
+    )
