@@ -106,3 +106,12 @@ def test_scan_reads_json_lines(spark, scratch):
         f.write('{"id": "1", "name": "A"}\n{"id": 2, "name": "B"}\n')
     rows = scan_snapshot_files(spark, raw, file_name="breeds.jsonl", json_lines=True).collect()
     assert sorted((r.id, r.name) for r in rows) == [("1", "A"), ("2", "B")]
+
+
+def test_not_in_hot_keys_use_broadcast_joins(spark):
+    from pawprint.operators.joins import keys_not_in
+
+    left = spark.createDataFrame([(1, i) for i in range(400)] + [(k, 0) for k in range(2, 50)], "k int, i int")
+    right = spark.createDataFrame([(k,) for k in range(2, 50, 3)], "k int")
+    text = plan_text(keys_not_in(left, right, "k", hot_floor_rows=100))
+    assert "BroadcastHashJoin" in text and "LeftSemi" in text
