@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 LABELLED_ROWS = 20_000
 LEXICON_ENTRIES = 4096
 PREFIXES = range(3, 11)
-LEAST_COUNT = 12
+LEAST_COUNT = 8
 LEAST_RATIO = 5.0
 SLICE = 1 << 20
 
@@ -98,14 +98,18 @@ def curve(density: np.ndarray) -> np.ndarray:
 
 
 def learn_weights(labelled: DataFrame, text: str, label: str) -> dict[str, float]:
-    """Weights of word beginnings from (text, label) rows; at most ``LEXICON_ENTRIES``."""
+    """Weights of word beginnings from (text, label) rows; at most ``LEXICON_ENTRIES``.
+
+    A word counts once per text, so one text repeating it proves nothing. An
+    entry needs a toxic count well above what chance would give it.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: tuple[Counter, Counter] = (Counter(), Counter())
         for batch in batches:
             for words, toxic in zip(batch.column(0), batch.column(1).to_pylist()):
                 for part in slices(words.as_py()):
-                    counts[bool(toxic)].update(part.split())
+                    counts[bool(toxic)].update(set(part.split()))
             if sum(map(len, counts)) > 1 << 20:
                 yield from _flush(counts)
         yield from _flush(counts)
@@ -122,13 +126,18 @@ def learn_weights(labelled: DataFrame, text: str, label: str) -> dict[str, float
         return {}
     ratio = (F.col("toxic") + 0.5) * clean / ((F.col("clean") + 0.5) * toxic)
     enough = (F.length("entry") >= PREFIXES.start) & (F.col("toxic") + F.col("clean") >= LEAST_COUNT)
-    rows = summed.where(enough).select("entry", "toxic", ratio.alias("ratio"))
-    strong = rows.where(F.col("ratio") >= LEAST_RATIO).orderBy(F.desc("toxic"), "entry").limit(LEXICON_ENTRIES).collect()
+    chance = (F.col("toxic") + F.col("clean")) * toxic / (toxic + clean)
+    rows = summed.where(enough).select("entry", "toxic", ratio.alias("ratio"), chance.alias("chance"))
+    strong = rows.where((F.col("ratio") >= LEAST_RATIO) & (F.col("toxic") >= F.col("chance") + 4 * F.sqrt("chance") + 3))
+    strong = strong.orderBy(F.desc("toxic"), "entry").limit(LEXICON_ENTRIES).collect()
     weights: dict[str, float] = {}
     for row in sorted(strong, key=lambda r: (len(r.entry), r.entry)):
         weights[row.entry] = float(np.log(row.ratio))
-    stems = F.broadcast(labelled.sparkSession.createDataFrame([(k,) for k in weights] or [("",)], "stem string"))
-    begun = rows.where(F.col("ratio") < 1.0).select("entry", F.explode(F.transform(F.sequence(F.lit(PREFIXES.start), F.length("entry")), lambda n: F.substring("entry", F.lit(1), n))).alias("stem"))
+    if not weights:
+        return {}
+    stems = F.broadcast(labelled.sparkSession.createDataFrame([(k,) for k in weights], "stem string"))
+    beginnings = F.transform(F.sequence(F.lit(PREFIXES.start), F.length("entry")), lambda n: F.substring("entry", F.lit(1), n))
+    begun = rows.where(F.col("ratio") < 1.0).select("entry", F.explode(beginnings).alias("stem"))
     exceptions = begun.join(stems, "stem").select("entry").distinct().orderBy("entry").limit(LEXICON_ENTRIES).collect()
     return weights | {row.entry: 0.0 for row in exceptions}
 
