@@ -79,16 +79,6 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - lift
 
 
-def _bit_counts(byte_counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Ones and zeros at each of the 255 binary decisions of a byte, heap-ordered from 1."""
-    n = len(byte_counts)
-    total = np.zeros((n, 512))
-    total[:, 256:] = byte_counts
-    for node in (128, 64, 32, 16, 8, 4, 2, 1):
-        total[:, node : 2 * node] = total[:, 2 * node : 4 * node : 2] + total[:, 2 * node + 1 : 4 * node : 2]
-    return total[:, 3:512:2], total[:, 2:512:2]
-
-
 @dataclass(frozen=True)
 class ContextTree:
     """Log10 probabilities of every byte after every kept context.
@@ -118,61 +108,56 @@ class ContextTree:
 def weigh(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
     """Mix the estimates of all depths from ``levels[d]`` = (contexts, byte counts per context).
 
-    From the leaves up, a node's weighted probability is the even mix of its
-    own estimate and the product of its children's; from the root down, each
-    node's share of that mix weighs its estimate in the prediction.
+    The 255 binary decisions of a byte have a tree each and are weighed one
+    after another. A byte's probability is the product of its eight decisions.
     """
     depth = len(levels) - 1
-    parents = [
-        None if d == 0 else np.searchsorted(levels[d - 1][0], levels[d][0] & np.uint64((1 << (8 * (d - 1))) - 1))
-        for d in range(depth + 1)
-    ]
-    share: list[np.ndarray] = [np.empty(0)] * (depth + 1)
-    rest: list[np.ndarray] = [np.empty(0)] * (depth + 1)
-    below = np.zeros((len(levels[depth][0]), 255))
-    for d in range(depth, -1, -1):
-        counts = levels[d][1]
-        ones, zeros = _bit_counts(counts)
-        own = _log_kt(ones, zeros)
-        if d == depth:
-            weighted = own
-            share[d] = np.ones(own.shape, dtype=np.float32)
-        else:
-            other = counts.astype(np.float64)
-            np.subtract.at(other, parents[d + 1], levels[d + 1][1])
-            rest_ones, rest_zeros = _bit_counts(np.maximum(other, 0))
-            split = below + _log_kt(rest_ones, rest_zeros)
-            rest[d] = ((rest_ones + 0.5) / (rest_ones + rest_zeros + 1)).astype(np.float32)
-            weighted = np.logaddexp(own, split) - np.log(2)
-            share[d] = np.exp(own - np.log(2) - weighted).astype(np.float32)
-        if d:
-            below = np.zeros((len(levels[d - 1][0]), 255))
-            np.add.at(below, parents[d], weighted)
-    tables = []
-    so_far, reach = np.zeros((1, 255), dtype=np.float32), np.ones((1, 255), dtype=np.float32)
-    for d in range(depth + 1):
-        if d:
-            so_far, reach = so_far[parents[d]], reach[parents[d]]
-        ones, zeros = _bit_counts(levels[d][1])
-        so_far = so_far + reach * share[d] * ((ones + 0.5) / (ones + zeros + 1)).astype(np.float32)
-        reach = reach * (1 - share[d])
-        tables.append(_byte_log10(so_far if d == depth else so_far + reach * rest[d]))
     first = np.cumsum([0, *(len(keys) for keys, _ in levels)])
     child = np.full((first[-1], 256), -1, dtype=np.int32)
+    parents = [np.empty(0, np.int64)]
     for d in range(1, depth + 1):
         keys = levels[d][0]
+        parents.append(np.searchsorted(levels[d - 1][0], keys & np.uint64((1 << (8 * (d - 1))) - 1)))
         byte = (keys >> np.uint64(8 * (d - 1))).astype(np.int64)
         child[first[d - 1] + parents[d], byte] = first[d] + np.arange(len(keys))
-    return ContextTree(depth, child, np.concatenate(tables))
+    log10s = np.zeros((first[-1], 256), dtype=np.float32)
+    for bit in range(8):
+        width = 256 >> bit
+        for low in range(0, 256, width):
+            middle, high = low + width // 2, low + width
+            zeros = [counts[:, low:middle].sum(axis=1, dtype=np.float64) for _, counts in levels]
+            ones = [counts[:, middle:high].sum(axis=1, dtype=np.float64) for _, counts in levels]
+            one = np.clip(_decide(ones, zeros, parents), 1e-12, 1 - 1e-12)
+            log10s[:, low:middle] += np.log10(1 - one, dtype=np.float32)[:, None]
+            log10s[:, middle:high] += np.log10(one, dtype=np.float32)[:, None]
+    return ContextTree(depth, child, log10s)
 
 
-def _byte_log10(one: np.ndarray) -> np.ndarray:
-    """Log10 probability of each byte from the probability of a one at each decision."""
-    one = np.clip(one.astype(np.float64), 1e-12, 1 - 1e-12)
-    yes, no = np.log10(one), np.log10(1 - one)
-    out = np.zeros((len(one), 256))
-    value = np.arange(256)
-    for bit in range(8):
-        node = (256 | value) >> (8 - bit)
-        out += np.where((value >> (7 - bit)) & 1, yes[:, node - 1], no[:, node - 1])
-    return out.astype(np.float32)
+def _decide(ones: list[np.ndarray], zeros: list[np.ndarray], parents: list[np.ndarray]) -> np.ndarray:
+    """Probability of a one at one binary decision, for every node of all depths.
+
+    From the leaves up, a node's weighted probability is the even mix of its
+    own estimate and the product of its children's; contexts too rare for a
+    node share one more child. From the root down, each node's part of that
+    mix weighs its estimate in the prediction.
+    """
+    depth = len(ones) - 1
+    share, rest = [np.ones(len(n)) for n in ones], [np.zeros(len(n)) for n in ones]
+    weighted = _log_kt(ones[depth], zeros[depth])
+    for d in range(depth - 1, -1, -1):
+        size = len(ones[d])
+        up = lambda values: np.bincount(parents[d + 1], values, minlength=size)
+        rest_ones, rest_zeros = ones[d] - up(ones[d + 1]), zeros[d] - up(zeros[d + 1])
+        own = _log_kt(ones[d], zeros[d])
+        split = up(weighted) + _log_kt(rest_ones, rest_zeros)
+        rest[d] = (rest_ones + 0.5) / (rest_ones + rest_zeros + 1)
+        weighted = np.logaddexp(own, split) - np.log(2)
+        share[d] = np.exp(own - np.log(2) - weighted)
+    out, so_far, reach = [], np.zeros(1), np.ones(1)
+    for d in range(depth + 1):
+        if d:
+            so_far, reach = so_far[parents[d]], reach[parents[d]]
+        so_far = so_far + reach * share[d] * (ones[d] + 0.5) / (ones[d] + zeros[d] + 1)
+        reach = reach * (1 - share[d])
+        out.append(so_far + reach * rest[d])
+    return np.concatenate(out)
