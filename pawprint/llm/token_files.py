@@ -9,9 +9,10 @@ checksum. Token ids are little-endian unsigned 32-bit integers.
 
 from __future__ import annotations
 
+import re
 import struct
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import groupby
 
@@ -30,38 +31,67 @@ from pawprint.sources.store import materialize
 KEYS_MAGIC, TABLE_MAGIC, END_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 NULL_KEY = -(2**63)
-CACHED_WORDS = 400_000
+CACHED_PIECES = 600_000
 BATCH_BYTES = 1 << 22
+# A Latin word with the space before it, and ASCII signs after it.
+PLAIN_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ſ]+)([!-/:-@\[-`{-~]*)")
 
 
 class Encoder:
-    """Encodes texts word by word, remembering the ids of words seen before.
+    """Encodes texts piece by piece, remembering the ids of pieces seen before.
 
-    Byte-level tokenizers never join a token across the start of a run of
-    white space, so a text cut before single spaces gives the same ids as the
-    whole text. Texts with several spaces in a row are encoded whole.
+    Byte-level tokenizers never join a token across a single space or line
+    break, so the ids of a text are those of its pieces: words with the space
+    before them, and line breaks. Texts with runs of white space are encoded
+    whole.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.words: dict[str, bytes] = {}
-
-    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
-        for text in texts:
-            if "  " in text:
-                yield _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-                continue
-            first, *words = text.split(" ")
-            new = list(set(words).difference(self.words))
-            if new:
-                if len(self.words) + len(new) > CACHED_WORDS:
-                    self.words.clear()
-                    new = list(set(words))
-                encoded = self.tokenizer.encode_batch_fast([" " + w for w in new], add_special_tokens=False)
-                self.words.update((w, _packed(e.ids)) for w, e in zip(new, encoded))
-            start = _packed(self.tokenizer.encode(first, add_special_tokens=False).ids)
-            yield start + b"".join(map(self.words.__getitem__, words))
+        self.seen: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {"": b""}
+        split = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        self.spelling = {c: split(chr(c))[0][0] for c in range(0x20, 0x180) if PLAIN_WORD.fullmatch(chr(c) + "a")}
+
+    def ids(self, text: str) -> bytes:
+        return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def encode(self, texts: Iterable[str]) -> list[bytes]:
+        cut = [_pieces(text) for text in texts]
+        new = set().union(*(pieces for pieces in cut if len(pieces) > 1))
+        if len(self.seen) + len(new) > CACHED_PIECES:
+            self.seen.clear()
+            self.parts = {"": b""}
+        self._learn([piece for piece in new if piece not in self.seen])
+        return [b"".join(map(self.seen.__getitem__, p)) if len(p) > 1 else self.ids(p[0]) for p in cut]
+
+    def _learn(self, pieces: list[str]) -> None:
+        """Encode new pieces: words and the signs after them apart, anything else as it is."""
+        for piece in pieces:
+            match = PLAIN_WORD.fullmatch(piece)
+            if match:
+                self.seen[piece] = self._part(match[1], self._word) + self._part(match[2], self.ids)
+            else:
+                self.seen[piece] = self.ids(piece)
+
+    def _part(self, part: str, encode: Callable[[str], bytes]) -> bytes:
+        found = self.parts.get(part)
+        if found is None:
+            found = self.parts[part] = encode(part)
+        return found
+
+    def _word(self, word: str) -> bytes:
+        """Ids of one word; the vocabulary spells its bytes as printable characters."""
+        return _packed([token.id for token in self.tokenizer.model.tokenize(word.translate(self.spelling))])
+
+
+def _pieces(text: str) -> list[str]:
+    """The pieces of a text, or the whole text where it can't be cut safely."""
+    runs = any(run in text for run in ("  ", "\n\n", " \n", "\n ", "\0"))
+    if runs or len(text) - len(text.rstrip()) > 1:
+        return [text]
+    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -140,12 +170,12 @@ def write_token_files(
     bounds, end = np.array(cuts if cuts and files > 1 else [], np.int64), _packed([end_id])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, pack = encoder(definition.value), zstandard.ZstdCompressor(level=3, write_checksum=True)
+        words, pack = encoder(definition.value), zstandard.ZstdCompressor(level=1, write_checksum=True)
         for batch in batches:
             keys = batch.column(0).fill_null(NULL_KEY).to_numpy()
             place = np.searchsorted(bounds, keys, side="left").astype(np.int32)
             for at in range(0, len(keys), 512):
-                rows = [ids + end for ids in words.encode(t.as_py() or "" for t in batch.column(1)[at : at + 512])]
+                rows = [ids + end for ids in words.encode(t or "" for t in batch.column(1)[at : at + 512].to_pylist())]
                 columns = [pa.array(place[at : at + 512]), batch.column(0)[at : at + 512]]
                 columns += [pa.array([pack.compress(r) for r in rows], pa.binary()), pa.array([len(r) for r in rows], pa.int64())]
                 columns += [pa.array([checksum(r) for r in rows], pa.int64())]
