@@ -25,6 +25,8 @@ RANK = 256
 COSINE = 0.5
 COVERED = 0.7
 ANSWER_COVERED = 0.5
+# A passage needs this part of the squared weights that fit into it from an item.
+LEAST_MASS = 0.4
 ITEMS_AT_ONCE = 4096
 COMMON_SHARE = 1e-4
 
@@ -77,7 +79,7 @@ class LatentSpace:
     weights: np.ndarray
     projection: np.ndarray
     items: np.ndarray
-    least_mass: float
+    least_mass: np.ndarray
 
 
 def count_words(docs: DataFrame, text: str, vocabulary: np.ndarray) -> tuple[np.ndarray, int]:
@@ -139,13 +141,14 @@ def latent_space(spark, items: Items, counts: np.ndarray, total: int, rank: int
     _, turn = np.linalg.eigh(basis.T @ times_transposed(basis))
     projection = (basis @ turn[:, ::-1]).astype(np.float32) * weights[:, None]
     latent = np.stack([projection[np.searchsorted(vocabulary, words)].sum(axis=0) for words in items.words])
-    mass = min(float((weights[np.unique(np.searchsorted(vocabulary, words))] ** 2).sum()) for words in items.words)
+    mass = np.array([(weights[np.unique(np.searchsorted(vocabulary, words))] ** 2).sum() for words in items.words])
+    inside = np.array([min(1.0, (WINDOW - STRIDE / 2) / len(words)) for words in items.words])
     return LatentSpace(
         vocabulary,
         weights,
         np.vstack([projection, np.zeros((1, rank), np.float32)]),
         latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12),
-        COSINE**2 * min(mass, 1e9) * WINDOW / max(WINDOW, max(map(len, items.words))),
+        LEAST_MASS * mass * inside,
     )
 
 
@@ -155,14 +158,15 @@ def search_words(hashed: np.ndarray, space: LatentSpace, items: Items) -> Iterat
     squares = np.append(space.weights, 0.0)[at].astype(np.float64) ** 2
     summed = np.concatenate([[0.0], np.cumsum(squares)])
     begin = np.arange(0, max(len(hashed) - STRIDE, 1), STRIDE)
-    heavy = begin[summed[np.minimum(begin + WINDOW, len(hashed))] - summed[begin] >= space.least_mass]
+    mass = summed[np.minimum(begin + WINDOW, len(hashed))] - summed[begin]
+    heavy, mass = begin[mass >= space.least_mass.min()], mass[mass >= space.least_mass.min()]
     for some in range(0, len(heavy), 1024):
         first = heavy[some : some + 1024]
         places = first[:, None] + np.arange(WINDOW)
         inside = np.where(places < len(at), at[np.minimum(places, len(at) - 1)], len(space.vocabulary))
         latent = space.projection[inside].sum(axis=1)
         near = latent @ space.items.T / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
-        for window, item in zip(*np.nonzero(near >= COSINE)):
+        for window, item in zip(*np.nonzero((near >= COSINE) & (mass[some : some + 1024, None] >= space.least_mass))):
             words = items.words[item]
             around = hashed[max(0, first[window] - len(words)) : first[window] + WINDOW + len(words)]
             covered = common_length(words, around) / len(words)
