@@ -101,7 +101,7 @@ def fit_context_tree(counts: DataFrame, depth: int = DEPTH, contexts_per_depth:
             .toArrow()
         )
         keys = rows["context"].to_numpy().astype(np.uint64)
-        table = np.zeros((max(len(keys), d == 0), 256), dtype=np.float32)
+        table = np.zeros((max(len(keys), int(d == 0)), 256), dtype=np.float32)
         lengths = np.diff(rows["bytes"].combine_chunks().offsets.to_numpy()) if len(keys) else []
         if len(keys):
             of = np.repeat(np.arange(len(keys)), lengths)

@@ -64,7 +64,7 @@ def link_quotations(messages: DataFrame, key: str, text: str, order: str) -> Dat
         parsed.select(
             "id",
             "at",
-            F.trim(F.array_join(F.transform(own, lambda x: x["content"]), "\n")).alias("text"),
+            F.btrim(F.array_join(F.transform(own, lambda x: x["content"]), "\n"), F.lit(" \t\r\n")).alias("text"),
             F.array(passage_hash(F.col("lines"), 0), passage_hash(own, 0)).alias("says"),
             F.array(passage_hash(F.col("lines"), 1), passage_hash(first_level, 0)).alias("quotes"),
         ),
