@@ -1,8 +1,8 @@
 """Strict JSON array check for raw catalogue payloads.
 
 Spark's JSON reader is lenient: it ignores text after the value and can be
-configured, but not forced, to refuse every RFC 8259 violation. The check is
-therefore the one piece of Python on the executors, run as an Arrow-batched
+configured, but not forced, to refuse every RFC 8259 violation. Checking and
+splitting bodies are therefore done in Python on the executors, run as an Arrow-batched
 pandas UDF once per payload; Arrow batches are capped in bytes by
 ``spark.sql.execution.arrow.maxBytesPerBatch``.
 """
@@ -41,7 +41,7 @@ def json_shape(text: str | None) -> tuple[int | None, str]:
     if text is None or text == "":
         return None, "malformed"
     try:
-        value = json.loads(text, parse_constant=_refuse_constant)
+        value = json.loads(text, parse_constant=_refuse_constant, parse_int=str, parse_float=str)
     except (ValueError, RecursionError):
         return None, "malformed"
     if isinstance(value, list):
@@ -49,6 +49,60 @@ def json_shape(text: str | None) -> tuple[int | None, str]:
     return None, "not_array"
 
 
+class _Number(str):
+    """A JSON number, as it was written."""
+
+
+def _as_text(value: object) -> str:
+    """The text of a JSON value: strings without quotes, anything else as JSON."""
+    return str(value) if isinstance(value, str) else _as_json(value)
+
+
+def _as_json(value: object) -> str:
+    if isinstance(value, _Number):
+        return str(value)
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{json.dumps(k, ensure_ascii=False)}:{_as_json(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_as_json, value)) + "]"
+    return json.dumps(value, ensure_ascii=False)
+
+
+def _declared(value: object, schema: T.StructType) -> dict[str, object]:
+    """The declared fields of an object as text; other values have none of them."""
+    found = value if isinstance(value, dict) else {}
+    out: dict[str, object] = {}
+    for field in schema:
+        inner = found.get(field.name)
+        if isinstance(field.dataType, T.StructType):
+            out[field.name] = _declared(inner, field.dataType) if isinstance(inner, dict) else None
+        else:
+            out[field.name] = None if inner is None else _as_text(inner)
+    return out
+
+
+def json_elements(text: str, schema: T.StructType) -> list[str]:
+    """Every element of a JSON array as a JSON object of the declared text fields.
+
+    Numbers keep their own digits, however many. A text that isn't a JSON
+    array raises ValueError.
+    """
+    value = json.loads(text, parse_int=_Number, parse_float=_Number)
+    if not isinstance(value, list):
+        raise ValueError("a stored body must be a JSON array")
+    return [json.dumps(_declared(element, schema), ensure_ascii=False) for element in value]
+
+
+def json_array_elements(content: Column | str, schema: T.StructType) -> Column:
+    """``json_elements`` of a column, as an array of strings; NULL stays NULL."""
+
+    @F.pandas_udf(T.ArrayType(T.StringType()))
+    def elements(bodies: pd.Series) -> pd.Series:
+        return pd.Series([None if pd.isna(t) else json_elements(t, schema) for t in bodies], dtype=object)
+
+    return elements(F.col(content) if isinstance(content, str) else content)
+
+
 @F.pandas_udf(JSON_SHAPE)
 def _json_shape_udf(content: pd.Series) -> pd.DataFrame:
     shapes = [json_shape(None if pd.isna(t) else t) for t in content]

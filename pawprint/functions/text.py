@@ -41,9 +41,9 @@ def is_blank(c: Column | str) -> Column:
 def partition_value(path: Column | str, key: str = "run_date") -> Column:
     """The run of digits and hyphens right after the first ``key=`` in a path.
 
-    Gives ``''`` when the path holds no such run, as the text is never cast.
+    Gives ``''`` when none follows or there is no ``key=``, as the text is never cast.
     """
-    return F.regexp_extract(_col(path), f"{key}=([0-9-]+)", 1)
+    return F.regexp_extract(_col(path), f"{key}=([0-9-]*)", 1)
 
 
 def display_label(c: Column | str) -> Column:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from ..functions.json_gate import json_array_elements
 from ..functions.text import partition_value
 from .schema import LANDING_COLUMNS, RECORD_SCHEMA
 
 SNAPSHOT_FILE = "breeds.json"
+# Fail on what the parser refuses, and let texts be as long as a row can hold.
+LIMITS = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
 
 
 def landing_from_files(records: DataFrame, file_name: str = SNAPSHOT_FILE) -> DataFrame:
@@ -50,9 +52,10 @@ def scan_snapshot_files(
 def explode_payloads(stored: DataFrame, content: str = "content", keep: tuple[str, ...] = ()) -> DataFrame:
     """One landing row per top-level element of each stored JSON array body.
 
-    The body is first split into its elements (as JSON text), then each
-    element is read with the declared schema, so every element keeps its
-    row even when it is not an object (its fields are then NULL).
+    The body is first split into its elements, then each element is read with
+    the declared schema, so every element keeps its row even when it is not
+    an object (its fields are then NULL). A body or element that can't be read
+    fails the job.
     Undeclared keys are dropped, missing keys are NULL, and a JSON number or
     boolean in a text field keeps its JSON text. ``source_file`` is
     ``run_date=<day>/<feed>/breeds.json``; ``keep`` columns are carried along.
@@ -61,9 +64,9 @@ def explode_payloads(stored: DataFrame, content: str = "content", keep: tuple[st
     elements = stored.select(
         *keep,
         source.alias("source_file"),
-        F.explode(F.from_json(F.col(content), T.ArrayType(T.StringType()))).alias("_element"),
+        F.explode(json_array_elements(content, RECORD_SCHEMA)).alias("_element"),
     )
-    parsed = elements.select(*keep, "source_file", F.from_json("_element", RECORD_SCHEMA).alias("r"))
+    parsed = elements.select(*keep, "source_file", F.from_json("_element", RECORD_SCHEMA, LIMITS).alias("r"))
     return parsed.select(
         *[F.col("r." + c).alias(c) for c in LANDING_COLUMNS if c != "source_file"], "source_file", *keep
     )
