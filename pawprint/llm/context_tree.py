@@ -6,23 +6,24 @@ For each decision, every suffix of the preceding ``depth`` bytes is a node of
 a context tree holding a Krichevsky-Trofimov estimate; the tree's weights mix
 the estimates of all depths, by how well each explains the counted corpus.
 
-Counting covers every byte of the corpus. A context is a
-node of its own when it holds at least ``1 / contexts_per_depth`` of all
-bytes, so a depth never has more than ``contexts_per_depth`` nodes, whatever
-the corpus size; rarer contexts share one node below their parent. The
-weighted model is therefore small enough to broadcast.
+Every context that occurs ``LEAST_COUNT`` times is a node, however large the
+corpus is. Those seen once share one more node below their parent, which
+estimates what follows contexts never seen. Contexts are numbered with the
+nearest byte first, so a sorted range of them is a set of whole subtrees and
+can be weighed apart from all others.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
 from pawprint.llm.text_arrays import END, TextBlock
 
 DEPTH = 5
-CONTEXTS_PER_DEPTH = 1 << 17
+LEAST_COUNT = 2
 SPACE = 0x20
 
 
@@ -52,18 +53,22 @@ def preceding(coded: np.ndarray, bounds: np.ndarray, distance: int) -> np.ndarra
     return out
 
 
-def context_keys(block: TextBlock, depth: int) -> np.ndarray:
-    """Each coded byte in the lowest eight bits, the bytes before it above, nearest first."""
+def context_keys(block: TextBlock, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each coded byte in the lowest eight bits, the bytes before it above, nearest
+    highest; and where each text's bytes begin."""
     coded, bounds, _ = symbols(block)
     keys = coded.astype(np.uint64)
     for k in range(1, depth + 1):
-        keys |= preceding(coded, bounds, k).astype(np.uint64) << np.uint64(8 * k)
-    return keys
+        keys |= preceding(coded, bounds, k).astype(np.uint64) << np.uint64(8 * (depth - k + 1))
+    return keys, bounds
 
 
-def _log_kt(ones: np.ndarray, zeros: np.ndarray) -> np.ndarray:
-    """Log of the Krichevsky-Trofimov probability of a sequence with these counts."""
-    return _log_gamma(ones + 0.5) + _log_gamma(zeros + 0.5) - _log_gamma(ones + zeros + 1.0) - np.log(np.pi)
+def _log_kt(n: np.ndarray) -> np.ndarray:
+    """Log of the Krichevsky-Trofimov probability of sequences with ``n[..., bit]`` zeros and ones."""
+    out, some = np.zeros(n.shape[:-1]), n.any(axis=-1)
+    zeros, ones = n[some].T
+    out[some] = _log_gamma(ones + 0.5) + _log_gamma(zeros + 0.5) - _log_gamma(ones + zeros + 1.0) - np.log(np.pi)
+    return out
 
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -79,85 +84,108 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y**3) - lift
 
 
+def _ones(n: np.ndarray) -> np.ndarray:
+    """Estimated probability of a one."""
+    return (n[..., 1] + 0.5) / (n.sum(axis=-1) + 1)
+
+
+def _sum_by(parents: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    """Sums of the rows of each parent; ``parents`` is sorted."""
+    out = np.zeros((size, *values.shape[1:]))
+    first = np.flatnonzero(np.diff(parents, prepend=-1))
+    if len(first):
+        out[parents[first]] = np.add.reduceat(values, first, axis=0)
+    return out
+
+
 @dataclass(frozen=True)
-class ContextTree:
-    """Log10 probabilities of every byte after every kept context.
+class Subtrees:
+    """The nodes of depths ``top`` to ``depth`` over sorted, distinct ``keys`` with counts ``n``.
 
-    Nodes are numbered from the root, 0. ``child[node, byte]`` is the node
-    whose context has that byte before the node's own, or -1.
-    ``log10s[node, byte]`` is the mixed estimate for a position whose longest
-    kept context is that node.
+    All keys of a context of depth ``top`` must be there. Keys counted zero
+    times get a probability and change nothing.
     """
 
+    keys: np.ndarray
+    n: np.ndarray
+    top: int
     depth: int
-    child: np.ndarray
-    log10s: np.ndarray
-
-    def log10(self, coded: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Log10 probability of each coded byte given what precedes it in its text."""
-        node = np.zeros(len(coded), dtype=np.int32)
-        child = self.child.reshape(-1)
-        inside = np.ones(len(coded), dtype=bool)
-        for k in range(1, self.depth + 1):
-            below = child.take((node << 8) | preceding(coded, bounds, k))
-            inside &= below >= 0
-            np.copyto(node, below, where=inside)
-        return self.log10s.reshape(-1).take((node << 8) | coded)
-
-
-def weigh(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-    """Mix the estimates of all depths from ``levels[d]`` = (contexts, byte counts per context).
-
-    The 255 binary decisions of a byte have a tree each and are weighed one
-    after another. A byte's probability is the product of its eight decisions.
-    """
-    depth = len(levels) - 1
-    first = np.cumsum([0, *(len(keys) for keys, _ in levels)])
-    child = np.full((first[-1], 256), -1, dtype=np.int32)
-    parents = [np.empty(0, np.int64)]
-    for d in range(1, depth + 1):
-        keys = levels[d][0]
-        parents.append(np.searchsorted(levels[d - 1][0], keys & np.uint64((1 << (8 * (d - 1))) - 1)))
-        byte = (keys >> np.uint64(8 * (d - 1))).astype(np.int64)
-        child[first[d - 1] + parents[d], byte] = first[d] + np.arange(len(keys))
-    log10s = np.zeros((first[-1], 256), dtype=np.float32)
+
+    @cached_property
+    def nodes(self) -> list[np.ndarray]:
+        """Per depth, the node that each key belongs to, or -1."""
+        out = []
+        for d in range(self.top, self.depth + 1):
+            context = self.keys >> np.uint64(8 * (self.depth - d + 1))
+            run = np.cumsum(np.concatenate([[False], context[1:] != context[:-1]]))
+            kept = np.bincount(run, self.n) >= (LEAST_COUNT if d else 0)
+            out.append(np.where(kept, np.cumsum(kept) - 1, -1)[run])
+        return out
+
+    @cached_property
+    def counts(self) -> list[np.ndarray]:
+        """Per depth, zeros and ones of each node's 255 binary decisions."""
+        out, byte = [], (self.keys & np.uint64(255)).astype(np.int64)
+        for node in self.nodes:
+            size, has = int(node.max()) + 1, node >= 0
+            table = np.bincount(node[has] * 256 + byte[has], self.n[has], minlength=256 * size)
+            halves = [table.reshape(size, 1 << bit, 2, 128 >> bit).sum(axis=3) for bit in range(8)]
+            out.append(np.concatenate(halves, axis=1))
+        return out
+
+    @cached_property
+    def parents(self) -> list[np.ndarray]:
+        """Per depth below the first, the parent of each node."""
+        out = [np.empty(0, np.int64)]
+        for above, node in zip(self.nodes, self.nodes[1:]):
+            first = np.flatnonzero((node >= 0) & np.diff(node, prepend=-1).astype(bool))
+            out.append(above[first])
+        return out
+
+    def weigh(self, below: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, list]:
+        """Weighted log probability of each first node, and every node's part in the mix.
+
+        From the leaves up, a node's weighted probability is the even mix of
+        its own estimate and the product of its children's. ``below`` has the
+        sums over the children of the last depth, if it has any: their
+        weighted log probabilities and their counts.
+        """
+        mixes = []
+        for d in range(len(self.counts) - 1, -1, -1):
+            n = self.counts[d]
+            weighted, share, other = _log_kt(n), np.ones(n.shape[:2]), np.zeros(n.shape[:2])
+            if below:
+                rest = n - below[1]
+                own, split = weighted, below[0] + _log_kt(rest)
+                weighted = np.logaddexp(own, split) - np.log(2)
+                share, other = np.exp(own - np.log(2) - weighted), _ones(rest)
+            mixes.append((share, other))
+            if d:
+                size = len(self.counts[d - 1])
+                below = _sum_by(self.parents[d], weighted, size), _sum_by(self.parents[d], n, size)
+        return weighted, mixes[::-1]
+
+    def predict(self, mixes: list, so_far: np.ndarray, reach: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
+        """Probability of a one at each node's decisions, for contexts that have no node below it.
+
+        From the root down, each node's part of the mix weighs its estimate.
+        ``so_far`` is the sum of the estimates above and ``reach`` the weight
+        left for those below; both are returned for the last depth.
+        """
+        out = []
+        for d, (share, other) in enumerate(mixes):
+            if d:
+                so_far, reach = so_far[self.parents[d]], reach[self.parents[d]]
+            so_far = so_far + reach * share * _ones(self.counts[d])
+            reach = reach * (1 - share)
+            out.append(so_far + reach * other)
+        return out, so_far, reach
+
+
+def log10_of_bytes(ones: np.ndarray, row: np.ndarray, byte: np.ndarray) -> np.ndarray:
+    """Log10 probability of each byte, the product of its eight decisions in its row of ``ones``."""
+    out = np.zeros(len(byte))
     for bit in range(8):
-        width = 256 >> bit
-        for low in range(0, 256, width):
-            middle, high = low + width // 2, low + width
-            zeros = [counts[:, low:middle].sum(axis=1, dtype=np.float64) for _, counts in levels]
-            ones = [counts[:, middle:high].sum(axis=1, dtype=np.float64) for _, counts in levels]
-            one = np.clip(_decide(ones, zeros, parents), 1e-12, 1 - 1e-12)
-            log10s[:, low:middle] += np.log10(1 - one, dtype=np.float32)[:, None]
-            log10s[:, middle:high] += np.log10(one, dtype=np.float32)[:, None]
-    return ContextTree(depth, child, log10s)
-
-
-def _decide(ones: list[np.ndarray], zeros: list[np.ndarray], parents: list[np.ndarray]) -> np.ndarray:
-    """Probability of a one at one binary decision, for every node of all depths.
-
-    From the leaves up, a node's weighted probability is the even mix of its
-    own estimate and the product of its children's; contexts too rare for a
-    node share one more child. From the root down, each node's part of that
-    mix weighs its estimate in the prediction.
-    """
-    depth = len(ones) - 1
-    share, rest = [np.ones(len(n)) for n in ones], [np.zeros(len(n)) for n in ones]
-    weighted = _log_kt(ones[depth], zeros[depth])
-    for d in range(depth - 1, -1, -1):
-        size = len(ones[d])
-        up = lambda values: np.bincount(parents[d + 1], values, minlength=size)
-        rest_ones, rest_zeros = ones[d] - up(ones[d + 1]), zeros[d] - up(zeros[d + 1])
-        own = _log_kt(ones[d], zeros[d])
-        split = up(weighted) + _log_kt(rest_ones, rest_zeros)
-        rest[d] = (rest_ones + 0.5) / (rest_ones + rest_zeros + 1)
-        weighted = np.logaddexp(own, split) - np.log(2)
-        share[d] = np.exp(own - np.log(2) - weighted)
-    out, so_far, reach = [], np.zeros(1), np.ones(1)
-    for d in range(depth + 1):
-        if d:
-            so_far, reach = so_far[parents[d]], reach[parents[d]]
-        so_far = so_far + reach * share[d] * (ones[d] + 0.5) / (ones[d] + zeros[d] + 1)
-        reach = reach * (1 - share[d])
-        out.append(so_far + reach * rest[d])
-    return np.concatenate(out)
+        one = np.clip(ones[row, (1 << bit) - 1 + (byte >> (8 - bit))], 1e-12, 1 - 1e-12, dtype=np.float64)
+        out += np.log10(np.where(byte >> (7 - bit) & 1, one, 1 - one))
+    return out

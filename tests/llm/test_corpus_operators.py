@@ -76,10 +76,24 @@ def test_base_score_equals_word_counts_and_model_is_a_distribution(docs):
         row = scored.loc[i]
         assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words), sum(count[w] > 0 for w in words), total)
         assert row.base_score == pytest.approx(base) and row.score < 0
-    model = lm_scoring.fit_context_tree(
-        lm_scoring.corpus_counts(docs, "text", 2).where("kind = 1").select("key", "n"), 2
-    )
-    assert np.allclose((10.0**model.log10s).sum(axis=1), 1, atol=1e-4)
+    counts = lm_scoring.corpus_counts(docs, "text", F.lit(True), 2).where("kind = 1").select("key", "n")
+    every_byte = counts.select(F.explode(F.sequence(F.lit(0), F.lit(255))).alias("byte"), F.expr("key - key % 256").alias("context"))
+    asked = every_byte.select((F.col("context") + F.col("byte")).alias("key")).distinct().join(counts, "key", "left")
+    rows = asked.select("key", F.coalesce("n", F.lit(0)).alias("n"), F.lit(1).cast("long").alias("seen"))
+    model = lm_scoring.context_probabilities(rows, 2).toPandas()
+    assert np.allclose((10.0**model.log10).groupby(model.key // 256).sum(), 1, atol=1e-4)
+
+
+def test_rare_contexts_keep_their_own_estimate_in_a_large_corpus(spark, monkeypatch):
+    # "qzjxk" is always followed by "v", but makes up a tiny part of the corpus.
+    rows = [(i, "the same old words again " * 4000) for i in range(20)] + [(i, "qzjxkv") for i in range(20, 26)]
+    rows += [(100, "qzjxkv"), (101, "qzjxke")]
+    df = spark.createDataFrame(rows, "id long, text string")
+    scores = lm_scoring.score_texts(df, ["id"], "text", F.col("id") < 100).toPandas().set_index("id").score
+    assert scores[100] > -4 and scores[101] < scores[100] - 1
+    monkeypatch.setattr(lm_scoring, "FREQUENT_CONTEXT_SHARE", 0.01)
+    joined = lm_scoring.score_texts(df, ["id"], "text", F.col("id") < 100).toPandas().set_index("id").score
+    assert np.allclose(joined.sort_index(), scores.sort_index(), rtol=1e-5)
 
 
 def test_languages_are_told_apart_on_held_out_rows(spark):
