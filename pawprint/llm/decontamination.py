@@ -2,7 +2,8 @@
 
 Passages are weighed as TF-IDF vectors over the benchmark's words, with word
 frequencies counted over all documents, and projected into the latent space of
-a randomised singular value decomposition. Document passages near a benchmark
+a randomised singular value decomposition. A space serves no more items than
+it has dimensions, so it holds each of them in full. Document passages near a benchmark
 item there are candidates. A candidate counts when the longest common
 subsequence of words covers enough of the item, and of its answer.
 """
@@ -72,6 +73,11 @@ class Items:
     def vocabulary(self) -> np.ndarray:
         return np.unique(np.concatenate([np.empty(0, np.uint64), *self.words]))
 
+    def parts(self, size: int) -> list[Items]:
+        """The items in runs of at most ``size``."""
+        runs = [slice(at, at + size) for at in range(0, len(self.ids), size)]
+        return [Items(self.ids[run], self.words[run], self.answers[run]) for run in runs]
+
 
 @dataclass(frozen=True)
 class LatentSpace:
@@ -217,13 +223,15 @@ def _search_block(docs: DataFrame, items: Items, schema: str) -> DataFrame:
     if not items.ids:
         return spark.createDataFrame([], schema)
     counts, total = count_words(docs, docs.columns[1], items.vocabulary)
-    shared = spark.sparkContext.broadcast((latent_space(spark, items, counts, total), items))
+    places = lambda part: np.searchsorted(items.vocabulary, part.vocabulary)
+    spaces = [(latent_space(spark, part, counts[places(part)], total), part) for part in items.parts(RANK)]
+    shared = spark.sparkContext.broadcast(spaces)
     longest = max(map(len, items.words)) + WINDOW
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        space, wanted = shared.value
+        spaces = shared.value
         for batch in batches:
-            best: dict[tuple[int, int], tuple[float, float]] = {}
+            best: dict[tuple[int, int, int], tuple[float, float]] = {}
             carried = np.empty(0, np.uint64)
             for block in text_blocks(batch.column(1)):
                 hashed, counts = word_hashes(block)
@@ -233,9 +241,10 @@ def _search_block(docs: DataFrame, items: Items, schema: str) -> DataFrame:
                 carried = np.empty(0, np.uint64) if block.closes[-1] else hashed[-2 * longest :]
                 last = np.cumsum(counts)
                 for row, begin, end in zip(block.rows.tolist(), (last - counts).tolist(), last.tolist()):
-                    for item, near, covered in search_words(hashed[begin:end], space, wanted) if end > begin else ():
-                        best[row, item] = max(best.get((row, item), (0.0, 0.0)), (near, covered))
-            rows = [(batch.column(0)[row].as_py(), wanted.ids[item], *found) for (row, item), found in best.items()]
+                    for n, (space, part) in enumerate(spaces) if end > begin else ():
+                        for item, near, covered in search_words(hashed[begin:end], space, part):
+                            best[row, n, item] = max(best.get((row, n, item), (0.0, 0.0)), (near, covered))
+            rows = [(batch.column(0)[row].as_py(), spaces[n][1].ids[item], *found) for (row, n, item), found in best.items()]
             columns = [pa.array(column) for column in zip(*rows)]
             if rows:
                 yield pa.RecordBatch.from_arrays(columns, names=["doc", "item", "similarity", "covered"])

@@ -189,3 +189,13 @@ def test_empty_tables_give_empty_results(spark, docs):
     assert lm_scoring.score_texts(none, ["id"], "text", F.lit(True), depth=1).count() == 0
     assert sharding.shard_rows(none, "id", [1.0]).count() == 0
     assert mixing.mix_sources(none.withColumn("n", F.lit(1)), "id", "score", "n").count() == 0
+
+
+def test_exact_copies_of_every_item_of_a_large_benchmark_are_found(spark):
+    random = np.random.default_rng(5)
+    words = np.array([f"w{i}" for i in range(3000)])
+    items = [" ".join(words[(3000 * random.random(30) ** 3).astype(int)]) for _ in range(1200)]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    docs = spark.createDataFrame([(i, f"{TEXTS[1]} {item} {TEXTS[2]}") for i, item in enumerate(items)], "id long, text string")
+    found = decontamination.find_contamination(docs, "id", "text", bench, "item_id", "text").where("id = item_id")
+    assert found.count() == len(items)
