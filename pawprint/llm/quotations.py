@@ -1,8 +1,9 @@
 """Rebuild conversations from messages that quote what they answer.
 
 Quoted lines begin with one ``>`` per level. With one level taken off, a
-message's quotation is the text of the message it answers. Hashes of the
-normalised passages link replies to originals.
+message's quotation is the text of the message it answers, or parts of it.
+Hashes of the normalised texts, and else of single lines, link replies to
+originals.
 """
 
 from __future__ import annotations
@@ -29,24 +30,52 @@ def quoted_lines(text: Column) -> Column:
     )
 
 
+def normalised(line: Column) -> Column:
+    return F.lower(F.regexp_replace(F.trim(line), r"\s+", " "))
+
+
+def line_hashes(lines: Column) -> Column:
+    """Hashes of the different lines of an array that aren't blank."""
+    return F.array_distinct(F.transform(F.filter(lines, lambda x: F.trim(x) != ""), lambda x: F.xxhash64(normalised(x))))
+
+
 def passage_hash(lines: Column, level: int) -> Column:
     """Hash of the lines from ``level`` on, their deeper levels kept; null if they are blank.
 
     Case and white space don't count.
     """
     kept = F.filter(lines, lambda x: (x["level"] >= level) & (F.trim(x["content"]) != ""))
-    plain = F.transform(
-        kept, lambda x: F.concat((x["level"] - level).cast("string"), F.lit(" "), F.lower(F.regexp_replace(F.trim(x["content"]), r"\s+", " ")))
-    )
+    plain = F.transform(kept, lambda x: F.concat((x["level"] - level).cast("string"), F.lit(" "), normalised(x["content"])))
     return F.when(F.size(kept) > 0, F.xxhash64(F.array_join(plain, "\n")))
 
 
+def most_quoted(messages: DataFrame, linked: DataFrame) -> DataFrame:
+    """(id, parent): the earlier message that said most of the lines quoted by a message not yet linked.
+
+    Candidates are the messages that said a quoted line first, so a line that
+    many messages share leads to one of them.
+    """
+    quoted = messages.join(linked, "id", "left_anti").select("id", "at", F.explode("quoted").alias("line")).distinct()
+    said = (
+        messages.where("id IS NOT NULL AND at IS NOT NULL")
+        .select("id", "at", F.explode(line_hashes(F.split("text", "\n"))).alias("line"))
+    )
+    first = said.groupBy("line").agg(F.min(F.struct("at", "id")).alias("original"))
+    near = quoted.join(first, "line").where("original.at < at").select("id", "original").distinct()
+    lines = said.select(F.col("id").alias("parent"), "line").distinct()
+    shared = quoted.select("id", "line").distinct().join(near, "id").withColumn("parent", F.col("original.id")).join(lines, ["parent", "line"])
+    counted = shared.groupBy("id", "original").agg((-F.count("line")).alias("fewer"))
+    best = counted.groupBy("id").agg(F.min(F.struct("fewer", "original")).alias("best"))
+    return best.select("id", F.col("best.original.id").alias("parent"))
+
+
 def link_quotations(messages: DataFrame, key: str, text: str, order: str) -> DataFrame:
     """(key, parent, conversation, depth, text): every message without its quotations.
 
     ``parent`` is the message that the quotation repeats: best one with the
-    same text and quotations, else one with the same text of its own; of
-    several, the first by ``order``, then ``key``. A parent is earlier by
+    same text and quotations, else one with the same text of its own, else
+    the one that said most of the quoted lines; of several, the first by
+    ``order``, then ``key``. A parent is earlier by
     ``order`` than its replies. ``conversation`` is the first message reached
     over parents and ``depth`` the number of steps to it, which puts replies
     in order. Messages without a known parent, null texts included, begin a
@@ -67,6 +96,7 @@ def link_quotations(messages: DataFrame, key: str, text: str, order: str) -> Dat
             F.btrim(F.array_join(F.transform(own, lambda x: x["content"]), "\n"), F.lit(" \t\r\n")).alias("text"),
             F.array(passage_hash(F.col("lines"), 0), passage_hash(own, 0)).alias("says"),
             F.array(passage_hash(F.col("lines"), 1), passage_hash(first_level, 0)).alias("quotes"),
+            line_hashes(F.transform(first_level, lambda x: x["content"])).alias("quoted"),
         ),
         f"{run}/messages",
     )
@@ -85,6 +115,8 @@ def link_quotations(messages: DataFrame, key: str, text: str, order: str) -> Dat
         .groupBy("id")
         .agg(F.min_by("original.id", "kind").alias("parent"))
     )
+    parents = materialize(parents, f"{run}/parents")
+    parents = parents.union(most_quoted(hashed, parents))
     links = materialize(
         hashed.select("id").distinct().join(parents, "id", "left").select(
             "id", "parent", F.coalesce("parent", "id").alias("top"), F.when(F.col("parent").isNull(), 0).otherwise(1).alias("depth")

@@ -199,3 +199,16 @@ def test_exact_copies_of_every_item_of_a_large_benchmark_are_found(spark):
     docs = spark.createDataFrame([(i, f"{TEXTS[1]} {item} {TEXTS[2]}") for i, item in enumerate(items)], "id long, text string")
     found = decontamination.find_contamination(docs, "id", "text", bench, "item_id", "text").where("id = item_id")
     assert found.count() == len(items)
+
+
+def test_partly_quoting_replies_find_their_message(spark):
+    # Made-up mail turns.
+    rows = [
+        ("x", 0, "Hello all,\nnothing new."),
+        ("a", 1, "Hello all,\nthe hall is booked.\n\nWho brings tea?\nWho brings cake?"),
+        ("b", 2, "I do.\n> Who brings tea?"),
+        ("c", 3, "> Hello all,\n> the hall is booked.\nGood.\n> Who brings cake?\nNot me."),
+    ]
+    df = spark.createDataFrame(rows, "id string, at int, text string")
+    found = {r.id: (r.parent, r.conversation) for r in quotations.link_quotations(df, "id", "text", "at").collect()}
+    assert found == {"x": (None, "x"), "a": (None, "a"), "b": ("a", "a"), "c": ("a", "a")}
