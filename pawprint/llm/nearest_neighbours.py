@@ -83,6 +83,8 @@ def nearest_neighbours(
         F.size(vector).alias("dims"),
         F.coalesce(is_query, F.lit(False)).alias("asks"),
     )
+    # Repeats would fall into one tile and take several of its k places.
+    rows = rows.groupBy("id", "vector", "dims").agg(F.max("asks").alias("asks"))
     n, asking = rows.agg(F.count("id"), F.count_if("asks")).first()
     n_blocks, query_blocks = -(-n // block_rows) or 1, -(-asking // block_rows) or 1
     block = lambda count, seed: F.pmod(F.xxhash64(F.lit(seed), "id", "vector"), F.lit(count)).cast("int")

@@ -212,3 +212,10 @@ def test_partly_quoting_replies_find_their_message(spark):
     df = spark.createDataFrame(rows, "id string, at int, text string")
     found = {r.id: (r.parent, r.conversation) for r in quotations.link_quotations(df, "id", "text", "at").collect()}
     assert found == {"x": (None, "x"), "a": (None, "a"), "b": ("a", "a"), "c": ("a", "a")}
+
+
+def test_repeated_rows_take_no_places_of_other_neighbours(spark):
+    rows = [(i, [1.0, i / 10]) for i in range(8)] + [(1, [1.0, 0.1])] * 6
+    df = spark.createDataFrame(rows, "id long, v array<double>")
+    found = nearest_neighbours.nearest_neighbours(df, "id", "v", F.col("id") == 0, k=5).toPandas()
+    assert found.sort_values("rank")["id"].tolist() == [1, 2, 3, 4, 5]
