@@ -33,6 +33,7 @@ HAS_CHECKSUMS = 0x80
 NULL_KEY = -(2**63)
 CACHED_PIECES = 600_000
 BATCH_BYTES = 1 << 22
+WHITE_RUN = re.compile(r"\s\s")
 # A Latin word with the space before it, and ASCII signs after it.
 PLAIN_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ſ]+)([!-/:-@\[-`{-~]*)")
 
@@ -48,7 +49,7 @@ class Encoder:
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.seen: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {"": b""}
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str
@@ -58,7 +59,7 @@ class Encoder:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
-        cut = [_pieces(text) for text in texts]
+        cut = [self._pieces(text) for text in texts]
         new = set().union(*(pieces for pieces in cut if len(pieces) > 1))
         if len(self.seen) + len(new) > CACHED_PIECES:
             self.seen.clear()
@@ -66,6 +67,12 @@ class Encoder:
         self._learn([piece for piece in new if piece not in self.seen])
         return [b"".join(map(self.seen.__getitem__, p)) if len(p) > 1 else self.ids(p[0]) for p in cut]
 
+    def _pieces(self, text: str) -> list[str]:
+        """The pieces of a text, or the whole text where it can't be cut safely."""
+        if "\0" in text or WHITE_RUN.search(text) or any(token in text for token in self.added):
+            return [text]
+        return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+
     def _learn(self, pieces: list[str]) -> None:
         """Encode new pieces: words and the signs after them apart, anything else as it is."""
         for piece in pieces:
@@ -86,14 +93,6 @@ class Encoder:
         return _packed([token.id for token in self.tokenizer.model.tokenize(word.translate(self.spelling))])
 
 
-def _pieces(text: str) -> list[str]:
-    """The pieces of a text, or the whole text where it can't be cut safely."""
-    runs = any(run in text for run in ("  ", "\n\n", " \n", "\n ", "\0"))
-    if runs or len(text) - len(text.rstrip()) > 1:
-        return [text]
-    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-
-
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 

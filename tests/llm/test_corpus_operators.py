@@ -219,3 +219,14 @@ def test_repeated_rows_take_no_places_of_other_neighbours(spark):
     df = spark.createDataFrame(rows, "id long, v array<double>")
     found = nearest_neighbours.nearest_neighbours(df, "id", "v", F.col("id") == 0, k=5).toPandas()
     assert found.sort_values("rank")["id"].tolist() == [1, 2, 3, 4, 5]
+
+
+def test_pieces_give_the_ids_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as source:
+        definition = source.read()
+    texts = ["one\n  two", "one  two", "one\t\ttwo three", "one <|endoftext|> two", "one two\nthree, four"]
+    expected = [Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids for text in texts]
+    found = token_files.Encoder(definition).encode(texts)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
