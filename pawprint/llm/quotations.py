@@ -17,6 +17,9 @@ MARKS = r"^\s*((?:>\s?)*)"
 # The line that introduces a quotation, such as "On Monday Ann wrote:".
 INTRODUCTION = r"(?m)^On .{1,200} wrote:\s*\n(?=\s*>)"
 
+# How many levels of quotations are compared when the whole ones differ.
+KEPT_LEVELS = (2, 1, 0)
+
 
 def quoted_lines(text: Column) -> Column:
     """The lines of a message with their quote level and their content without marks."""
@@ -73,7 +76,8 @@ def link_quotations(messages: DataFrame, key: str, text: str, order: str) -> Dat
     """(key, parent, conversation, depth, text): every message without its quotations.
 
     ``parent`` is the message that the quotation repeats: best one with the
-    same text and quotations, else one with the same text of its own, else
+    same text and quotations, else one with the same text of its own and as
+    many of the same levels of quotations as possible, else
     the one that said most of the quoted lines; of several, the first by
     ``order``, then ``key``. A parent is earlier by
     ``order`` than its replies. ``conversation`` is the first message reached
@@ -89,13 +93,18 @@ def link_quotations(messages: DataFrame, key: str, text: str, order: str) -> Dat
     first_level = F.transform(
         F.filter("lines", lambda x: x["level"] == 1), lambda x: F.struct(F.lit(0).alias("level"), x["content"].alias("content"))
     )
+    # The whole text first, then with ever fewer levels: mail programs may cut old quotations off.
+    said_hashes = lambda level: [
+        passage_hash(F.col("lines"), level),
+        *(passage_hash(F.filter("lines", lambda x: x["level"] <= level + more), level) for more in KEPT_LEVELS),
+    ]
     hashed = materialize(
         parsed.select(
             "id",
             "at",
             F.btrim(F.array_join(F.transform(own, lambda x: x["content"]), "\n"), F.lit(" \t\r\n")).alias("text"),
-            F.array(passage_hash(F.col("lines"), 0), passage_hash(own, 0)).alias("says"),
-            F.array(passage_hash(F.col("lines"), 1), passage_hash(first_level, 0)).alias("quotes"),
+            F.array(*said_hashes(0)).alias("says"),
+            F.array(*said_hashes(1)).alias("quotes"),
             line_hashes(F.transform(first_level, lambda x: x["content"])).alias("quoted"),
         ),
         f"{run}/messages",
