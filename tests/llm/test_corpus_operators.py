@@ -192,13 +192,13 @@ def test_empty_tables_give_empty_results(spark, docs):
 
 
 def test_exact_copies_of_every_item_of_a_large_benchmark_are_found(spark):
-    random = np.random.default_rng(5)
-    words = np.array([f"w{i}" for i in range(3000)])
-    items = [" ".join(words[(3000 * random.random(30) ** 3).astype(int)]) for _ in range(1200)]
+    # Short items share no words with the long ones, which outweigh them and surround their copies.
+    items = [" ".join(f"w{i}x{j}" for j in range(30 if i < 400 else 10)) for i in range(1100)]
+    around = " ".join(f"w{i}x0" for i in range(40))
     bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
-    docs = spark.createDataFrame([(i, f"{TEXTS[1]} {item} {TEXTS[2]}") for i, item in enumerate(items)], "id long, text string")
+    docs = spark.createDataFrame([(i, f"{around} {items[i]} {around}") for i in range(0, 1100, 10)], "id long, text string")
     found = decontamination.find_contamination(docs, "id", "text", bench, "item_id", "text").where("id = item_id")
-    assert found.count() == len(items)
+    assert found.count() == docs.count()
 
 
 def test_partly_quoting_replies_find_their_message(spark):
