@@ -10,11 +10,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pawprint.llm import decontamination, language_id, lm_scoring, mixing, nearest_neighbours, sharding, simhash
-from pawprint.llm import token_files, toxicity
+from pawprint.llm import decontamination, integer_clusters, language_id, lm_scoring, mixing, nearest_neighbours
+from pawprint.llm import sharding, simhash, token_alignment, token_files, toxicity, vector_groups
 from pawprint.sources.store import new_run_dir
 
 TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -68,9 +69,9 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     return nearest_neighbours.nearest_neighbours(vectors, "vec_id", "embedding", F.col("vec_id") % 50 == 0)
 
 
-def tokenizer_file() -> str:
-    """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_file(name: str = TOKENIZER) -> str:
+    """A vocabulary, by default the byte-level one, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -108,3 +109,19 @@ def score_document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     known = toxicity.labelled_sample(docs.select("doc_id", "text"), labels, "doc_id", "toxic", ~held_out)
     scored = toxicity.score_toxicity(docs.select("doc_id", "text"), "text", known, "text", "label_value")
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def align_document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the byte-level and the sentence-piece tokens of every document correspond."""
+    docs = _table(spark, source_dir, "documents")
+    return token_alignment.align_tokenizers(docs, "doc_id", "text", tokenizer_file(), tokenizer_file(PIECE_MODEL))
+
+
+def group_near_equal_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of near-equal vectors with the same label, and the one of each that stays."""
+    return vector_groups.group_vectors(_table(spark, source_dir, "embeddings"), "vec_id", "embedding", "label")
+
+
+def cluster_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sixteen exact integer clusters of all vectors with 64 components."""
+    return integer_clusters.cluster_vectors(_table(spark, source_dir, "embeddings"), "vec_id", "embedding", dims=64)
