@@ -128,7 +128,8 @@ class Subtrees:
         out, byte = [], (self.keys & np.uint64(255)).astype(np.int64)
         for node in self.nodes:
             size, has = int(node.max()) + 1, node >= 0
-            table = np.bincount(node[has] * 256 + byte[has], self.n[has], minlength=256 * size)
+            # Without any node at this depth the count would be of integers.
+            table = np.bincount(node[has] * 256 + byte[has], self.n[has], minlength=256 * size).astype(np.float64)
             halves = [table.reshape(size, 1 << bit, 2, 128 >> bit).sum(axis=3) for bit in range(8)]
             out.append(np.concatenate(halves, axis=1))
         return out
