@@ -10,7 +10,9 @@ pandas UDF once per payload; Arrow batches are capped in bytes by
 from __future__ import annotations
 
 import json
+import re
 import sys
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -27,6 +29,32 @@ JSON_SHAPE = T.StructType(
 )
 
 
+SURROGATE = re.compile("[\ud800-\udfff]")
+
+
+class _PlainDecoder(json.JSONDecoder):
+    """The standard library's decoder without its compiled parts, whose stack is small."""
+
+    def __init__(self, **hooks: Callable) -> None:
+        super().__init__(**hooks)
+        self.parse_object, self.parse_array = json.decoder.JSONObject, json.decoder.JSONArray
+        self.scan_once = json.scanner.py_make_scanner(self)
+
+
+def _parsed(text: str, **hooks: Callable) -> object:
+    """``json.loads`` for values nested to any depth."""
+    try:
+        return json.loads(text, **hooks)
+    except RecursionError:
+        limit = sys.getrecursionlimit()
+        # Each level takes two calls; no text can nest deeper than it is long.
+        sys.setrecursionlimit(limit + 4 * len(text))
+        try:
+            return _PlainDecoder(**hooks).decode(text)
+        finally:
+            sys.setrecursionlimit(limit)
+
+
 def _refuse_constant(name: str) -> None:
     raise ValueError(f"non-standard JSON constant {name}")
 
@@ -41,8 +69,8 @@ def json_shape(text: str | None) -> tuple[int | None, str]:
     if text is None or text == "":
         return None, "malformed"
     try:
-        value = json.loads(text, parse_constant=_refuse_constant, parse_int=str, parse_float=str)
-    except (ValueError, RecursionError):
+        value = _parsed(text, parse_constant=_refuse_constant, parse_int=str, parse_float=str)
+    except ValueError:
         return None, "malformed"
     if isinstance(value, list):
         return len(value), "array"
@@ -59,13 +87,26 @@ def _as_text(value: object) -> str:
 
 
 def _as_json(value: object) -> str:
-    if isinstance(value, _Number):
-        return str(value)
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{json.dumps(k, ensure_ascii=False)}:{_as_json(v)}" for k, v in value.items()) + "}"
-    if isinstance(value, list):
-        return "[" + ",".join(map(_as_json, value)) + "]"
-    return json.dumps(value, ensure_ascii=False)
+    """JSON of a value nested to any depth, with numbers as they were written."""
+    out: list[str] = []
+    # What is still to be written, next one last: signs, and values.
+    todo: list[tuple[bool, object]] = [(False, value)]
+    while todo:
+        is_sign, part = todo.pop()
+        if is_sign or isinstance(part, _Number):
+            out.append(str(part))
+        elif isinstance(part, (dict, list)):
+            inside: list[tuple[bool, object]] = []
+            for item in part.items() if isinstance(part, dict) else part:
+                inside.append((True, "," if inside else ""))
+                if isinstance(part, dict):
+                    inside.append((True, json.dumps(item[0], ensure_ascii=False) + ":"))
+                inside.append((False, item[1] if isinstance(part, dict) else item))
+            signs = "{}" if isinstance(part, dict) else "[]"
+            todo += [(True, signs[1]), *reversed(inside), (True, signs[0])]
+        else:
+            out.append(json.dumps(part, ensure_ascii=False))
+    return "".join(out)
 
 
 def _declared(value: object, schema: T.StructType) -> dict[str, object]:
@@ -84,13 +125,14 @@ def _declared(value: object, schema: T.StructType) -> dict[str, object]:
 def json_elements(text: str, schema: T.StructType) -> list[str]:
     """Every element of a JSON array as a JSON object of the declared text fields.
 
-    Numbers keep their own digits, however many. A text that isn't a JSON
-    array raises ValueError.
+    Numbers keep their own digits, however many. Half of a surrogate pair, as
+    a cut-off emoji leaves it, is no character and becomes U+FFFD. A text that
+    isn't a JSON array raises ValueError.
     """
-    value = json.loads(text, parse_int=_Number, parse_float=_Number)
+    value = _parsed(text, parse_int=_Number, parse_float=_Number)
     if not isinstance(value, list):
         raise ValueError("a stored body must be a JSON array")
-    return [json.dumps(_declared(element, schema), ensure_ascii=False) for element in value]
+    return [SURROGATE.sub("\ufffd", json.dumps(_declared(element, schema), ensure_ascii=False)) for element in value]
 
 
 def json_array_elements(content: Column | str, schema: T.StructType) -> Column:

@@ -16,15 +16,19 @@ from pyspark.sql import functions as F
 from .plans import bridge as bridge_plans
 from .plans import checks as check_plans
 from .plans import history as history_plans
+from .plans import incremental as incremental_plans
 from .plans import marts as mart_plans
 from .plans import orders as order_plans
 from .plans import publish as publish_plans
+from .plans import release as release_plans
+from .plans import replay as replay_plans
 from .plans import sketches as sketch_plans
 from .plans import staging as staging_plans
 from .operators.partitioning import spread_if_underpartitioned
 from .sources import payloads as payload_plans
+from .sources.bodies import compact_snapshots
 from .sources.landing import landing_from_files as _landing_from_files
-from .sources.store import materialize, new_run_dir
+from .sources.store import lasting_dir, materialize, new_run_dir
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -60,9 +64,10 @@ class _Build:
 
     @property
     def history(self) -> DataFrame:
-        return self._keep(
-            "staged_history", lambda: staging_plans.staged_history(spread_if_underpartitioned(self.records))
-        )
+        """The lasting cleaned history, brought up to date first."""
+        if "staged_history" not in self._cache:
+            self._cache["staged_history"] = incremental_staged_history(self.spark, self.source_dir)
+        return self._cache["staged_history"]
 
     @property
     def bridge(self) -> DataFrame:
@@ -107,7 +112,7 @@ def staged_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every snapshot cleaned and typed, written partitioned by ``run_date``."""
     build = _Build(spark, source_dir, "staged_history")
     path = f"{build.run}/staged_history"
-    history = staging_plans.staged_history(spread_if_underpartitioned(build.records))
+    history = staging_plans.staged_history(build.records).hint("rebalance", F.col("run_date"))
     history.write.partitionBy("run_date").parquet(path)
     # Read with the written schema so run_date stays text; an empty partition
     # value is stored as NULL by the file layout and restored here.
@@ -117,14 +122,16 @@ def staged_history(spark: SparkSession, source_dir: str) -> DataFrame:
     ).select(*staging_plans.STAGED_COLUMNS, "cast_ok")
 
 
-def as_of_staging(spark: SparkSession, source_dir: str, as_of: str = "2026-01-20") -> DataFrame:
-    """The staged breeds as they stood on ``as_of``, written in full and read back.
+def incremental_staged_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned history as a table that lasts; only new and changed days are staged again."""
+    root, landed = lasting_dir(spark, "staged_history", source_dir), _landing(spark, source_dir)
+    incremental_plans.refresh_staged_history(landed, root)
+    return incremental_plans.read_staged_history(spark, landed, root)
 
-    Writing every column makes the strict casts run whatever a reader later
-    selects; otherwise column pruning could skip a failing cast.
-    """
-    run = new_run_dir(spark, "as_of_staging")
-    return materialize(staging_plans.as_of_staging(_records(spark, source_dir), as_of), f"{run}/as_of_staging")
+
+def as_of_staging(spark: SparkSession, source_dir: str, as_of: str = "2026-01-20") -> DataFrame:
+    """The staged breeds as they stood on ``as_of``."""
+    return staging_plans.as_of_staging(_records(spark, source_dir), as_of)
 
 
 # --- bridge --------------------------------------------------------------------
@@ -291,6 +298,20 @@ def feed_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     return payload_plans.feed_freshness(payload_plans.read_stored(spark, store["store"]))
 
 
+def refetch_worklist(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feeds and days without a stored snapshot, and why the last attempt failed."""
+    run = new_run_dir(spark, "refetch_worklist")
+    verdicts = payload_plans.verdicts(spread_if_underpartitioned(_payloads(spark, source_dir)))
+    return payload_plans.refetch_worklist(materialize(verdicts, f"{run}/verdicts"))
+
+
+def compact_snapshot_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct snapshot body once, with the days that use it, in a store that lasts."""
+    store = ingest_all(spark, source_dir, "compact_snapshot_store")
+    stored = payload_plans.read_stored(spark, store["store"])
+    return compact_snapshots(stored, lasting_dir(spark, "snapshot_bodies", source_dir))
+
+
 def ingest_daily_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return payload_plans.ingest_daily_report(payload_plans.judge_payloads(_payloads(spark, source_dir)))
 
@@ -363,6 +384,12 @@ def height_lifespan_correlation_history(spark: SparkSession, source_dir: str) ->
     return history_plans.height_lifespan_correlation_history(build.history)
 
 
+def release_diff(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How every table of the newest snapshot differs from that of the snapshot before."""
+    build = _Build(spark, source_dir, "release_diff")
+    return release_plans.release_diff(build.history, build.run)
+
+
 def cast_failures_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return history_plans.cast_failures_quarantine(_landing(spark, source_dir))
 
@@ -443,9 +470,7 @@ def publish_marts_if_clean(spark: SparkSession, source_dir: str, target: str = "
 def rebuild_target_layers(spark: SparkSession, source_dir: str, target: str = "dev") -> DataFrame:
     """Every layer rebuilt from the raw records into ``target``, with row counts."""
     run = new_run_dir(spark, "rebuild_target_layers")
-    return publish_plans.rebuild_target_layers(
-        spark, _records(spark, source_dir), f"{run}/warehouse", target, f"{run}/work"
-    )
+    return publish_plans.rebuild_target_layers(spark, _records(spark, source_dir), f"{run}/warehouse", target)
 
 
 def full_daily_refresh(spark: SparkSession, source_dir: str, target: str = "dev") -> DataFrame:
@@ -487,3 +512,9 @@ def breed_group_trend(spark: SparkSession, source_dir: str) -> DataFrame:
 def mart_checks_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """The mart assertions for every snapshot day of the cleaned history."""
     return check_plans.mart_checks_history(_Build(spark, source_dir, "mart_checks_history").history)
+
+
+def replay_daily_refreshes(spark: SparkSession, source_dir: str, target: str = "dev") -> DataFrame:
+    """What the dashboard showed after the refresh of every day on which responses arrived."""
+    run = new_run_dir(spark, "replay_daily_refreshes")
+    return replay_plans.replay_daily_refreshes(spark, _payloads(spark, source_dir), run, target)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions.bands import band_ordinal
 from ..functions.numbers import round_half_away
+from ..operators.intervals import disjoint_segments, segment_number
 from ..operators.ranking import competition_rank, top_with_ties
 from ..operators.stats import complete_cases, group_profile, linear_fit, pearson, share_of_total, two_variable_fit
 from .sql import with_prelude
@@ -159,37 +160,24 @@ def lifespan_rank_within_group(staged: DataFrame) -> DataFrame:
     ).select("breed_id", "breed_name", "breed_group", "life_span_avg_years", "group_rank")
 
 
-MAX_BANDS = 256
-
-
 def weight_class_from_bands(staged: DataFrame, bands: DataFrame) -> DataFrame:
     """Classify each staged row's weight midpoint by the cut points of a band table.
 
     A band matches ``v`` when ``min_kg <= v`` (or no lower bound) and
     ``v < max_kg`` (or no upper bound); the band with the smallest rank wins
-    when several match. The band table is reference data of a few classes:
-    its size is checked, then it is turned into one conditional expression
-    evaluated next to each staged row, with no join and no shuffle.
+    when several match. The band table is a setting and is read into memory.
+    Its bands, however many and however they overlap, are first turned into
+    disjoint segments; each row then finds its segment by binary search next
+    to its other columns, with no join and no shuffle.
     """
-    rows_of_bands = bands.select("weight_class", "weight_rank", "min_kg", "max_kg").limit(MAX_BANDS + 1).collect()
-    if len(rows_of_bands) > MAX_BANDS:
-        raise ValueError(f"a band table may hold at most {MAX_BANDS} bands")
-    v = F.col("weight_avg_kg")
-    label = F.lit(None).cast("string")
-    rank = F.lit(None).cast("int")
-    ordered = sorted(
-        (b for b in rows_of_bands if b.weight_rank is not None), key=lambda b: b.weight_rank, reverse=True
-    )
-    # Built from the largest rank down, so the smallest matching rank ends outermost.
-    for b in ordered:
-        cond = v.isNotNull()
-        if b.min_kg is not None:
-            cond = cond & (F.lit(float(b.min_kg)) <= v)
-        if b.max_kg is not None:
-            cond = cond & (v < F.lit(float(b.max_kg)))
-        label = F.when(cond, F.lit(b.weight_class)).otherwise(label)
-        rank = F.when(cond, F.lit(int(b.weight_rank))).otherwise(rank)
-    return staged.select("breed_id", "weight_avg_kg", label.alias("weight_class"), rank.cast("int").alias("weight_rank"))
+    listed = [(b.min_kg, b.max_kg, b.weight_rank, b.weight_class) for b in bands.collect() if b.weight_rank is not None]
+    cuts, segments = disjoint_segments(listed)
+    at = segment_number(F.col("weight_avg_kg"), cuts) + 1
+    labels = F.array(*[F.lit(s and s[3]).cast("string") for s in segments])
+    ranks = F.array(*[F.lit(s and s[2]).cast("int") for s in segments])
+    # An array without NULLs gives no NULL for a missing place, so missing weights are told apart first.
+    held = lambda values: F.when(F.col("weight_avg_kg").isNotNull(), F.element_at(values, at))
+    return staged.select("breed_id", "weight_avg_kg", held(labels).alias("weight_class"), held(ranks).alias("weight_rank"))
 
 
 # Reference statements of the marts, for tests (DuckDB dialect).

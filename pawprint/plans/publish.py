@@ -1,10 +1,10 @@
 """Guarded publishing: tables replace their previous versions only when their
 checks pass, a layer at a time.
 
-Checks are computed on the freshly built tables before anything is
-published, so a failing table is never visible to readers. Publication goes through ``publish_layer``: all
-tables of a layer are written as a new version and committed together, so
-a failed check or a stopped run leaves every earlier table as it was.
+All tables of a layer are built into the folder of a new version, checked
+there and then committed together. A failing table is never visible to
+readers, a failed check or a stopped run leaves every earlier table as it was,
+and each table is written once, in its stated order.
 """
 
 from __future__ import annotations
@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.landing import landing_from_files
+from ..sources.landing import land_snapshot_files, landing_from_files
 from ..operators.snapshots import latest_snapshot
 from ..sources import payloads as payload_plans
-from ..sources.store import layer_scan, materialize, publish_layer
+from ..sources.store import commit_layer, layer_scan, materialize, new_layer_version, publish_layer
 from . import bridge as bridge_plans
 from . import checks as check_plans
 from . import marts as mart_plans
@@ -31,7 +31,7 @@ def all_passed(report: DataFrame) -> bool:
 
 
 def build_staging(landed: DataFrame, work_dir: str) -> dict[str, DataFrame]:
-    """Staged breeds of the newest landed day and the trait bridge, each written once."""
+    """Staged breeds of the newest landed day and the trait bridge, each written once to ``work_dir``."""
     staged = materialize(staging_plans.stage_latest_landed(landed), f"{work_dir}/stage_latest_breeds")
     bridge = materialize(bridge_plans.trait_bridge(staged), f"{work_dir}/trait_bridge")
     return {"stage_latest_breeds": staged, "trait_bridge": bridge}
@@ -46,7 +46,8 @@ def publish_staging_if_clean(
     by that column only the newest day is read. Returns the check report
     (materialised, so it reflects exactly the tables that were judged).
     """
-    tables = build_staging(landed, work_dir)
+    version, folder = new_layer_version(root, target, "staging")
+    tables = build_staging(landed, folder)
     reconcile = check_plans.landing_staging_reconcile(
         latest_snapshot(landed, "run_date"), tables["stage_latest_breeds"]
     )
@@ -55,7 +56,7 @@ def publish_staging_if_clean(
         f"{work_dir}/staging_checks",
     )
     if all_passed(report):
-        publish_layer(spark, tables, root, target, "staging")
+        commit_layer(spark, tables, root, target, "staging", version)
     return report
 
 
@@ -85,10 +86,11 @@ def mart_report(marts: dict[str, DataFrame]) -> DataFrame:
 def publish_marts_if_clean(spark: SparkSession, root: str, target: str, work_dir: str) -> DataFrame:
     """Build the marts from published staging; publish all four only when all checks pass."""
     staged = layer_scan(spark, root, target, "staging", "stage_latest_breeds")
-    marts = build_marts(staged, work_dir)
+    version, folder = new_layer_version(root, target, "marts")
+    marts = build_marts(staged, folder)
     report = materialize(mart_report(marts), f"{work_dir}/mart_checks")
     if all_passed(report):
-        publish_layer(spark, marts, root, target, "marts")
+        commit_layer(spark, marts, root, target, "marts", version)
     return report
 
 
@@ -103,28 +105,39 @@ def table_counts(tables: dict[str, tuple[str, DataFrame]]) -> DataFrame:
     return out
 
 
-def rebuild_target_layers(spark: SparkSession, records: DataFrame, root: str, target: str, work_dir: str) -> DataFrame:
+def publish_landing(spark: SparkSession, landed: DataFrame, root: str, target: str) -> DataFrame:
+    """Replace the target's landing table and return it; its days are partitions, so staging reads only the newest."""
+    days = {"landing_from_files": ["run_date"]}
+    publish_layer(spark, {"landing_from_files": landed}, root, target, "landing", partition_by=days)
+    return layer_scan(spark, root, target, "landing", "landing_from_files")
+
+
+def build_from_raw_files(spark: SparkSession, raw_root: str, root: str, target: str, work_dir: str) -> DataFrame:
+    """Build a lasting target from a folder of raw snapshot files; returns its landing table.
+
+    Landing is replaced on every run. Staging and the trait bridge, and then
+    the marts, are replaced only if their checks pass; otherwise the target
+    keeps the earlier ones. Other targets under ``root`` are never touched,
+    and a snapshot file that can't be read fails the job before any change.
+    """
+    landing = publish_landing(spark, land_snapshot_files(spark, raw_root), root, target)
+    if all_passed(publish_staging_if_clean(spark, landing, root, target, f"{work_dir}/staging")):
+        publish_marts_if_clean(spark, root, target, f"{work_dir}/marts")
+    return landing
+
+
+def rebuild_target_layers(spark: SparkSession, records: DataFrame, root: str, target: str) -> DataFrame:
     """Rebuild landing, staging and marts into ``target``; each table replaced in full.
 
     Each layer is built from the layer below as published, so the target
-    proves the whole chain; landing is partitioned by ``run_date`` so
-    staging reads only the newest day. Other targets are never touched.
+    proves the whole chain. Other targets are never touched.
     """
-    publish_layer(
-        spark,
-        {"landing_from_files": landing_from_files(records)},
-        root,
-        target,
-        "landing",
-        partition_by={"landing_from_files": ["run_date"]},
-    )
-    landing = layer_scan(spark, root, target, "landing", "landing_from_files")
-    staged = materialize(staging_plans.stage_latest_landed(landing), f"{work_dir}/stage_latest_breeds")
-    publish_layer(
-        spark, {"stage_latest_breeds": staged, "trait_bridge": bridge_plans.trait_bridge(staged)}, root, target, "staging"
-    )
-    marts = build_marts(layer_scan(spark, root, target, "staging", "stage_latest_breeds"), work_dir)
-    publish_layer(spark, marts, root, target, "marts")
+    landing = publish_landing(spark, landing_from_files(records), root, target)
+    version, folder = new_layer_version(root, target, "staging")
+    commit_layer(spark, build_staging(landing, folder), root, target, "staging", version)
+    version, folder = new_layer_version(root, target, "marts")
+    marts = build_marts(layer_scan(spark, root, target, "staging", "stage_latest_breeds"), folder)
+    commit_layer(spark, marts, root, target, "marts", version)
     names = {"landing_from_files": "landing"}
     names.update({n: "staging" for n in STAGING_TABLES})
     names.update({n: "marts" for n in MART_TABLES})

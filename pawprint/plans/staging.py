@@ -56,6 +56,9 @@ STAGED_COLUMNS = (
     "weight_class",
 )
 
+# Raise this number when a staging rule changes, so that stored days are staged again.
+STAGING_RULES = 1
+
 # Free-text measurements parsed into a least/greatest envelope.
 _MEASURES = {
     "weight_imperial": ("weight.imperial", "weight_imperial_min", "weight_imperial_max"),
@@ -162,8 +165,11 @@ def staged_history(records: DataFrame) -> DataFrame:
 
 
 def as_of_staging(records: DataFrame, as_of: str) -> DataFrame:
-    """Staged rows from the newest snapshot on or before ``as_of`` (``YYYY-MM-DD``)."""
-    return stage_records(snapshot_as_of(landing_from_files(records), as_of), strict=True)
+    """Staged rows from the newest snapshot on or before ``as_of`` (``YYYY-MM-DD``).
+
+    Past snapshots hold text that is no integer; it becomes NULL, as in the history.
+    """
+    return stage_records(snapshot_as_of(landing_from_files(records), as_of), strict=False).drop("cast_ok")
 
 
 # Reference statements of the results above, for tests (DuckDB dialect).

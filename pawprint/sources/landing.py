@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +43,7 @@ def scan_snapshot_files(
     return (
         spark.read.schema(RECORD_SCHEMA)
         .option("multiLine", not json_lines)
-        .option("mode", "FAILFAST")
+        .options(**LIMITS)
         .option("pathGlobFilter", file_name)
         .option("recursiveFileLookup", True)
         .json(raw_root)
@@ -49,6 +51,18 @@ def scan_snapshot_files(
     )
 
 
+def land_snapshot_files(spark: SparkSession, raw_root: str) -> DataFrame:
+    """Every record of the snapshot files under ``raw_root``, shaped like ``landing_from_files``.
+
+    ``source_file`` is the path below ``raw_root``. A file that can't be read fails the job.
+    """
+    # File paths arrive as URIs; a plus sign stands for itself there.
+    path = F.url_decode(F.replace("source_file", F.lit("+"), F.lit("%2B")))
+    folder = urlsplit(raw_root).path.rstrip("/") + "/"
+    below = F.substr(path, F.instr(path, folder) + len(folder))
+    return landing_from_files(scan_snapshot_files(spark, raw_root).withColumn("source_file", below))
+
+
 def explode_payloads(stored: DataFrame, content: str = "content", keep: tuple[str, ...] = ()) -> DataFrame:
     """One landing row per top-level element of each stored JSON array body.
 

@@ -1,11 +1,12 @@
 """Raw catalogue payloads: judging, storing accepted snapshots, the reject log,
 and landing their records.
 
-Stored snapshots are a Parquet table partitioned by ``run_date`` with one row
-per ``(feed, run_date)``: the accepted payload with the greatest
+Stored snapshots are a lasting table of days with one row per
+``(feed, run_date)``: the accepted payload with the greatest
 ``(fetched_at, payload_id)``. Every write merges the new payloads with the
-already stored rows of the days they touch and replaces only those days, so
-reruns and replays of the same payloads change nothing.
+already stored rows of the days they touch and replaces only those days, all
+at once, so reruns and replays of the same payloads change nothing and a
+stopped run leaves every stored day as it was.
 """
 
 from __future__ import annotations
@@ -17,12 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.json_gate import json_array_shape
-from ..operators.joins import broadcast_if_small, restrict_to_values
+from ..operators.joins import broadcast_if_small
+from .day_table import DayTable
 from .landing import explode_payloads
 from .schema import LANDING_COLUMNS, LANDING_SCHEMA
 from .store import materialize, overwrite_partitions, read_or_empty
 
 MIN_RECORDS = 500
+# Status codes worth another attempt: too many requests, and servers that are down for a while.
+PASSING_FAILURES = (429, 500, 502, 503, 504)
 
 STORED_SCHEMA = T.StructType(
     [
@@ -118,24 +122,26 @@ def _best_fetch(candidates: DataFrame) -> DataFrame:
     )
 
 
-def daily_winners(accepted: DataFrame) -> DataFrame:
-    """One row per ``(feed, run_date)``: the accepted payload fetched last, with its body.
+def snapshot_table(store_path: str) -> DayTable:
+    return DayTable(store_path, STORED_SCHEMA)
 
-    The winner is chosen on the small id columns; the body is then fetched
-    with a semi join on the winning ids, so bodies are never shuffled or
-    sorted by the choice.
-    """
-    best = _best_fetch(accepted.select("feed", "run_date", "payload_id", "fetched_at", "n_records"))
-    return accepted.join(best.select("payload_id"), "payload_id", "left_semi").select(*STORED_COLUMNS)
+
+def reject_table(reject_path: str) -> DayTable:
+    return DayTable(reject_path, REJECT_SCHEMA)
 
 
 def read_stored(spark: SparkSession, store_path: str) -> DataFrame:
     """Stored snapshots (empty when nothing is stored yet), ``run_date`` as text."""
-    return read_or_empty(spark, store_path, STORED_SCHEMA).select(*STORED_COLUMNS)
+    return snapshot_table(store_path).read(spark).select(*STORED_COLUMNS)
 
 
 def read_rejects(spark: SparkSession, reject_path: str) -> DataFrame:
-    return read_or_empty(spark, reject_path, REJECT_SCHEMA).select(*REJECT_COLUMNS)
+    return reject_table(reject_path).read(spark).select(*REJECT_COLUMNS)
+
+
+def _days_of(rows: DataFrame) -> dict[str, str]:
+    """The days of some rows, each with an empty mark."""
+    return {r.run_date: "" for r in rows.select("run_date").distinct().collect()}
 
 
 def store_snapshots(
@@ -148,16 +154,14 @@ def store_snapshots(
     arrival replaces a day only when it was fetched later. A refused payload
     never touches the store. The choice is made on the small verdict rows;
     bodies are read only for winners (from the new payloads or the store).
-    Only days present in the new payloads are rewritten; the merged days are
-    written to ``work_dir`` first, so a stopped job leaves every stored day
-    intact and a rerun redoes the same.
+    Only days present in the new payloads are read and replaced, and readers
+    see the new days only once all are written.
     """
     spark = payloads.sparkSession
     id_cols = ["feed", "run_date", "payload_id", "fetched_at", "n_records"]
     new_best = _best_fetch(verdict_rows.where(F.col("accepted")).select(*id_cols))
-    stored = read_stored(spark, store_path)
-    # Only the touched day partitions of the store are read.
-    previous = restrict_to_values(stored, "run_date", new_best)
+    store, days = snapshot_table(store_path), _days_of(new_best)
+    previous = store.read(spark, days)
     winners = materialize(
         _best_fetch(previous.select(*id_cols).unionByName(new_best)), f"{work_dir}/winning_ids"
     )
@@ -168,17 +172,13 @@ def store_snapshots(
     kept_ids = winners.select("payload_id").join(new_ids, "payload_id", "left_anti")
     new_rows = payloads.select("payload_id", "content").join(broadcast_if_small(winners), "payload_id", "inner")
     kept_rows = previous.join(broadcast_if_small(kept_ids), "payload_id", "left_semi")
-    merged = materialize(
-        new_rows.select(*STORED_COLUMNS).unionByName(kept_rows.select(*STORED_COLUMNS)), f"{work_dir}/stored_days"
-    )
-    overwrite_partitions(merged.select(*[f.name for f in STORED_SCHEMA.fields]), store_path, ["run_date"])
+    store.replace(spark, new_rows.select(*STORED_COLUMNS).unionByName(kept_rows.select(*STORED_COLUMNS)), days)
 
-    rejects = quarantine_rows(verdict_rows)
-    old_rejects = restrict_to_values(read_rejects(spark, reject_path), "run_date", rejects)
-    all_rejects = old_rejects.unionByName(rejects).dropDuplicates(["payload_id"])
-    all_rejects = materialize(all_rejects, f"{work_dir}/reject_days")
-    overwrite_partitions(all_rejects.select(*[f.name for f in REJECT_SCHEMA.fields]), reject_path, ["run_date"])
-    return merged.select(*STORED_COLUMNS)
+    log, rejects = reject_table(reject_path), quarantine_rows(verdict_rows)
+    reject_days = _days_of(rejects)
+    old_rejects = log.read(spark, reject_days).select(*REJECT_COLUMNS)
+    log.replace(spark, old_rejects.unionByName(rejects).dropDuplicates(["payload_id"]), reject_days)
+    return store.read(spark, days).select(*STORED_COLUMNS)
 
 
 def content_digests(stored: DataFrame) -> DataFrame:
@@ -275,6 +275,37 @@ def feed_freshness(stored: DataFrame) -> DataFrame:
     )
 
 
+def refetch_worklist(verdict_rows: DataFrame) -> DataFrame:
+    """Every feed and day without an accepted payload, and how fetching it went.
+
+    A feed is expected on every calendar day from its first one to the last
+    day of any feed; ``run_date`` values that are no dates are ignored. The
+    payloads are first reduced to one row per feed and day, which also tells
+    what the last attempt met. ``needs_fix`` marks days whose last status
+    isn't one that goes away by itself, so fetching again won't help.
+    """
+    real = F.col("run_date").rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.try_to_date("run_date").isNotNull()
+    last = F.max_by(F.struct("http_status", "reject_reason"), F.struct("fetched_at", "payload_id")).alias("last")
+    days = verdict_rows.where(real).groupBy("feed", "run_date").agg(
+        F.count(F.lit(1)).alias("n_attempts"), F.bool_or("accepted").alias("stored"), last
+    )
+    span = F.sequence(F.to_date(F.min("run_date")), F.to_date(days.agg(F.max("run_date")).scalar()))
+    calendar = days.groupBy("feed").agg(span.alias("span")).select("feed", F.explode("span").alias("day"))
+    expected = calendar.select("feed", F.date_format("day", "yyyy-MM-dd").alias("run_date"))
+    return (
+        expected.join(days, ["feed", "run_date"], "left")
+        .where(~F.coalesce("stored", F.lit(False)))
+        .select(
+            "feed",
+            "run_date",
+            F.coalesce("n_attempts", F.lit(0)).cast("long").alias("n_attempts"),
+            F.col("last.http_status").alias("last_http_status"),
+            F.col("last.reject_reason").alias("last_reject_reason"),
+            F.coalesce(~F.col("last.http_status").isin(200, *PASSING_FAILURES), F.lit(False)).alias("needs_fix"),
+        )
+    )
+
+
 # ---------------------------------------------------------------------------
 # Landing from stored payloads
 # ---------------------------------------------------------------------------
@@ -344,7 +375,7 @@ def land_incrementally(
     if n_days == 0:
         return 0
     # Only the day partitions to land are read, and their ids are broadcast.
-    stored = restrict_to_values(read_stored(spark, store_path), "run_date", todo).join(
+    stored = snapshot_table(store_path).read(spark, _days_of(todo)).join(
         broadcast_if_small(todo), ["feed", "run_date", "payload_id"], "left_semi"
     )
     overwrite_partitions(_landing_partitions(stored), landing_path, ["_day", "_feed"])

@@ -9,6 +9,7 @@ day uses Spark's dynamic partition overwrite.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 import uuid
@@ -31,6 +32,11 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def lasting_dir(spark: SparkSession, label: str, source: str) -> str:
+    """The folder, under the shared root, of a table that later runs over the same source go on with."""
+    return f"{shared_root(spark)}/pawprint/lasting/{label}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of a job, under the shared root."""
     return f"{shared_root(spark)}/pawprint/{label}/{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:12]}"
@@ -130,6 +136,37 @@ def current_layer_version(spark: SparkSession, root: str, target: str, layer: st
     return None if row is None else row.v
 
 
+def new_layer_version(root: str, target: str, layer: str) -> tuple[str, str]:
+    """A new version of a layer and the folder for its tables, unseen until committed."""
+    version = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    return version, f"{layer_dir(root, target, layer)}/version={version}"
+
+
+def commit_layer(
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    root: str,
+    target: str,
+    layer: str,
+    version: str,
+    partition_by: dict[str, list[str]] | None = None,
+) -> None:
+    """Make ``version`` the current one; its folder already holds every table under its name."""
+    schemas = {n: df.schema.json() for n, df in tables.items()}
+    partitions = {n: list((partition_by or {}).get(n, [])) for n in tables}
+    _append_commit(spark, f"{layer_dir(root, target, layer)}/_commits", version, sorted(tables), schemas, partitions)
+
+
+def _append_commit(spark: SparkSession, log: str, *record) -> None:
+    row = (int(time.time() * 1000), *record)
+    spark.createDataFrame([row], _COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(log)
+
+
+def republish_layer(spark: SparkSession, root: str, target: str, layer: str) -> None:
+    """Commit the current version of a layer again, for a run that came to the same tables."""
+    _append_commit(spark, f"{layer_dir(root, target, layer)}/_commits", *current_layer_version(spark, root, target, layer))
+
+
 def publish_layer(
     spark: SparkSession,
     tables: dict[str, DataFrame],
@@ -143,26 +180,10 @@ def publish_layer(
     ``partition_by`` names partition columns per table (for example a landing
     table by ``run_date``, so readers of the newest day prune to it).
     """
-    partition_by = partition_by or {}
-    version = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+    version, folder = new_layer_version(root, target, layer)
     for name, df in tables.items():
-        writer = df.write.mode("overwrite")
-        if partition_by.get(name):
-            writer = writer.partitionBy(*partition_by[name])
-        writer.parquet(layer_table_path(root, target, layer, version, name))
-    commit = spark.createDataFrame(
-        [
-            (
-                int(time.time() * 1000),
-                version,
-                sorted(tables),
-                {n: df.schema.json() for n, df in tables.items()},
-                {n: list(partition_by.get(n, [])) for n in tables},
-            )
-        ],
-        _COMMIT_SCHEMA,
-    ).coalesce(1)
-    commit.write.mode("append").parquet(f"{layer_dir(root, target, layer)}/_commits")
+        df.write.partitionBy(*(partition_by or {}).get(name, [])).parquet(f"{folder}/{name}")
+    commit_layer(spark, tables, root, target, layer, version, partition_by)
     return version
 
 

@@ -47,8 +47,8 @@ def test_marts_publish_all_or_none(spark, scratch):
 def test_rebuild_targets_are_independent_and_repeatable(spark, scratch):
     root = f"{scratch}/warehouse"
     records = records_frame(spark, {"2026-01-02": EDGE_LATEST})
-    first = spark_rows(publish.rebuild_target_layers(spark, records, root, "dev", f"{scratch}/w1"))
-    again = spark_rows(publish.rebuild_target_layers(spark, records, root, "dev", f"{scratch}/w2"))
+    first = spark_rows(publish.rebuild_target_layers(spark, records, root, "dev"))
+    again = spark_rows(publish.rebuild_target_layers(spark, records, root, "dev"))
     assert first == again
     with pytest.raises(FileNotFoundError):
         layer_scan(spark, root, "prod", "marts", "weight_distribution")
