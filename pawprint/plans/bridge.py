@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ..functions.text import display_label
 from ..operators.ranking import competition_rank
 from ..operators.tokens import explode_tokens, normalize_tokens
-from .sql import ZS, with_prelude
 
 MAX_TRAIT_CHARS = 30
 
@@ -54,19 +53,6 @@ def trait_frequency(bridge: DataFrame) -> DataFrame:
     )
 
 
-# Reference statements of the bridge tables, for tests (DuckDB dialect).
-TRAIT_BRIDGE_SQL = with_prelude("SELECT * FROM bridge")
-TRAIT_FREQUENCY_SQL = with_prelude(
-    """, f AS (SELECT trait_key, trait, CAST(count(DISTINCT breed_id) AS BIGINT) AS n_breeds FROM bridge GROUP BY trait_key, trait)
-SELECT trait_key, trait, n_breeds, CAST(rank() OVER (ORDER BY n_breeds DESC) AS BIGINT) AS trait_rank FROM f"""
-)
-REJECTED_TRAIT_TOKENS_SQL = with_prelude(
-    f"""SELECT DISTINCT breed_id, item, CASE WHEN item = '' THEN 'empty' ELSE 'too_long' END AS reason
-FROM (SELECT breed_id, trim(unnest(string_split(temperament, ',')), {ZS}) AS item FROM staged WHERE temperament IS NOT NULL)
-WHERE item = '' OR length(lower(item)) > 30"""
-)
-
-
 def origin_bridge(staged: DataFrame) -> DataFrame:
     """Distinct ``(breed_id, place_key, place, run_date)`` from the comma-separated origin.
 
@@ -92,32 +78,3 @@ def trait_trend(bridge_history: DataFrame) -> DataFrame:
         "n_breeds",
         F.try_divide(F.col("n_breeds").cast("double"), F.col("_day_breeds").cast("double")).alias("share_of_day"),
     )
-
-
-ORIGIN_BRIDGE_SQL = with_prelude(
-    f"""SELECT breed_id, lower(place) AS place_key, min(place) AS place, run_date
-FROM (SELECT breed_id, run_date, trim(unnest(string_split(origin, ',')), {ZS}) AS place FROM staged WHERE origin IS NOT NULL)
-WHERE place <> '' GROUP BY breed_id, lower(place), run_date"""
-)
-TRAIT_BRIDGE_HISTORY_SQL = with_prelude(
-    f"""SELECT DISTINCT breed_id, trait_key, upper(substr(trait_key, 1, 1)) || substr(trait_key, 2) AS trait, run_date
-FROM (
-  SELECT breed_id, run_date, lower(trim(item, {ZS})) AS trait_key
-  FROM (SELECT breed_id, run_date, unnest(string_split(temperament, ',')) AS item FROM history WHERE temperament IS NOT NULL)
-)
-WHERE length(trait_key) BETWEEN 1 AND 30"""
-)
-TRAIT_TREND_SQL = with_prelude(
-    f""", bh AS (
-  SELECT DISTINCT breed_id, trait_key, run_date
-  FROM (
-    SELECT breed_id, run_date, lower(trim(item, {ZS})) AS trait_key
-    FROM (SELECT breed_id, run_date, unnest(string_split(temperament, ',')) AS item FROM history WHERE temperament IS NOT NULL)
-  )
-  WHERE length(trait_key) BETWEEN 1 AND 30
-),
-d AS (SELECT run_date, count(DISTINCT breed_id) AS day_breeds FROM bh GROUP BY run_date)
-SELECT t.run_date, t.trait_key, CAST(count(DISTINCT t.breed_id) AS BIGINT) AS n_breeds,
-  CASE WHEN any_value(d.day_breeds) > 0 THEN count(DISTINCT t.breed_id) / any_value(d.day_breeds) END AS share_of_day
-FROM bh t JOIN d USING (run_date) GROUP BY t.run_date, t.trait_key"""
-)

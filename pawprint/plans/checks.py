@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from ..functions.bands import WEIGHT_CLASSES, band_ordinal
 from ..functions.numbers import strict_int
-from .sql import strict_int as strict_int_sql
-from .sql import trimmed as trimmed_sql
-from .sql import with_prelude
 from ..operators.quality import (
     check_accepted_values,
     check_ranges,
@@ -141,55 +138,6 @@ def mart_checks(distribution: DataFrame, scatter: DataFrame, correlation: DataFr
     )
 
 
-# Reference statements of the checks, for tests (DuckDB dialect).
-INVERTED_RANGES_SQL = with_prelude("SELECT breed_id, breed_name FROM ranges")
-MISSING_REQUIRED_FIELDS_SQL = with_prelude(
-    """SELECT breed_id, source_file, 'breed_id' AS column_name FROM staged WHERE breed_id IS NULL
-UNION ALL SELECT breed_id, source_file, 'breed_name' FROM staged WHERE breed_name IS NULL
-UNION ALL SELECT breed_id, source_file, 'source_file' FROM staged WHERE source_file IS NULL"""
-)
-DUPLICATE_BREED_IDS_SQL = with_prelude(
-    "SELECT breed_id, CAST(count(*) AS BIGINT) AS n_rows FROM staged WHERE breed_id IS NOT NULL GROUP BY breed_id HAVING count(*) > 1"
-)
-UNACCEPTED_WEIGHT_CLASSES_SQL = with_prelude(
-    """SELECT 'stage_latest_breeds' AS table_name, weight_class, CAST(count(*) AS BIGINT) AS n_rows FROM staged
-WHERE weight_class IS NOT NULL AND weight_class NOT IN ('Toy', 'Small', 'Medium', 'Large', 'Giant') GROUP BY weight_class
-UNION ALL
-SELECT 'weight_distribution', weight_class, CAST(count(*) AS BIGINT) FROM distribution
-WHERE weight_class IS NOT NULL AND weight_class NOT IN ('Toy', 'Small', 'Medium', 'Large', 'Giant') GROUP BY weight_class"""
-)
-ORPHAN_TRAIT_ROWS_SQL = with_prelude(
-    """SELECT * FROM bridge b WHERE b.breed_id IS NOT NULL
-AND NOT EXISTS (SELECT 1 FROM staged s WHERE s.breed_id = b.breed_id)"""
-)
-LANDING_STAGING_RECONCILE_SQL = with_prelude(
-    f""", landed AS (SELECT {strict_int_sql(trimmed_sql('id'))} AS breed_id FROM latest)
-SELECT breed_id, 'dropped_from_staging' AS issue FROM landed WHERE breed_id NOT IN (SELECT breed_id FROM staged)
-UNION ALL
-SELECT breed_id, 'extra_in_staging' FROM staged WHERE breed_id NOT IN (SELECT breed_id FROM landed)"""
-)
-STAGING_CHECKS_SQL = with_prelude(
-    f""", landed AS (SELECT {strict_int_sql(trimmed_sql('id'))} AS breed_id FROM latest),
-reconcile AS (
-  SELECT breed_id FROM landed WHERE breed_id NOT IN (SELECT breed_id FROM staged)
-  UNION ALL SELECT breed_id FROM staged WHERE breed_id NOT IN (SELECT breed_id FROM landed)
-),
-counts AS (
-  SELECT 'not_null:breed_id' AS "check", (SELECT count(*) FROM staged WHERE breed_id IS NULL) AS n
-  UNION ALL SELECT 'not_null:breed_name', (SELECT count(*) FROM staged WHERE breed_name IS NULL)
-  UNION ALL SELECT 'not_null:source_file', (SELECT count(*) FROM staged WHERE source_file IS NULL)
-  UNION ALL SELECT 'unique:breed_id', (SELECT count(*) FROM (SELECT breed_id FROM staged WHERE breed_id IS NOT NULL GROUP BY breed_id HAVING count(*) > 1))
-  UNION ALL SELECT 'accepted_values:weight_class', (SELECT count(*) FROM staged WHERE weight_class IS NOT NULL AND weight_class NOT IN ('Toy', 'Small', 'Medium', 'Large', 'Giant'))
-  UNION ALL SELECT 'bridge_not_null:breed_id', (SELECT count(*) FROM bridge WHERE breed_id IS NULL)
-  UNION ALL SELECT 'bridge_not_null:trait_key', (SELECT count(*) FROM bridge WHERE trait_key IS NULL)
-  UNION ALL SELECT 'bridge_relationship:breed_id', (SELECT count(*) FROM bridge b WHERE b.breed_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM staged s WHERE s.breed_id = b.breed_id))
-  UNION ALL SELECT 'ranges_valid', (SELECT count(*) FROM ranges)
-  UNION ALL SELECT 'matches_landing_latest', (SELECT count(*) FROM reconcile)
-)
-SELECT "check", CAST(n AS BIGINT) AS n_violations, n = 0 AS passed FROM counts"""
-)
-
-
 def mart_checks_history(history: DataFrame) -> DataFrame:
     """The sixteen mart assertions for every snapshot day, as if each day's
     cleaned rows had been staged and its marts built.

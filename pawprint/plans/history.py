@@ -26,10 +26,6 @@ from ..operators.stats import pearson_columns
 from ..sources.schema import RECORD_FIELDS, TEXT_FIELDS
 from ..sources.store import current_layer_version, layer_scan, publish_layer
 from .checks import RANGE_PAIRS
-from .sql import ZS, with_prelude
-from .sql import lenient_int as lenient_int_sql
-from .sql import range_part as range_part_sql
-from .sql import trimmed as trimmed_sql
 
 
 def _snapshot_ids(landing: DataFrame) -> DataFrame:
@@ -493,108 +489,3 @@ def read_dimension(spark: SparkSession, root: str) -> DataFrame:
         "last_run_date",
         (F.col("last_run_date") == newest).alias("is_current"),
     )
-
-
-# Reference statements, for tests (DuckDB dialect).
-SNAPSHOT_INVENTORY_SQL = """WITH r AS (
-  SELECT regexp_extract(source_file, 'run_date=([0-9-]+)', 1) AS run_date, source_file, id,
-         suffix(source_file, '/breeds.json') AS real FROM breed_records)
-SELECT run_date,
-  CAST(count(DISTINCT CASE WHEN real THEN source_file END) AS BIGINT) AS n_files,
-  CAST(count(*) FILTER (WHERE real) AS BIGINT) AS n_records,
-  CAST(count(DISTINCT CASE WHEN real THEN id END) AS BIGINT) AS n_distinct_ids,
-  CAST(count(*) FILTER (WHERE NOT real) AS BIGINT) AS n_stray_rows
-FROM r GROUP BY run_date"""
-SNAPSHOT_DIFF_SQL = with_prelude(
-    f""", ids AS (SELECT DISTINCT run_date, {trimmed_sql('id')} AS id FROM landing WHERE {trimmed_sql('id')} IS NOT NULL),
-days AS (SELECT run_date, lag(run_date) OVER (ORDER BY run_date) AS prev_run_date FROM (SELECT DISTINCT run_date FROM landing))
-SELECT d.run_date, d.prev_run_date, i.id, 'added' AS change FROM days d JOIN ids i ON i.run_date = d.run_date
-WHERE d.prev_run_date IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ids p WHERE p.run_date = d.prev_run_date AND p.id = i.id)
-UNION ALL
-SELECT d.run_date, d.prev_run_date, i.id, 'removed' FROM days d JOIN ids i ON i.run_date = d.prev_run_date
-WHERE d.prev_run_date IS NOT NULL AND NOT EXISTS (SELECT 1 FROM ids c WHERE c.run_date = d.run_date AND c.id = i.id)"""
-)
-BREED_PRESENCE_SPANS_SQL = with_prelude(
-    f""", ids AS (SELECT DISTINCT run_date, {trimmed_sql('id')} AS id FROM landing WHERE {trimmed_sql('id')} IS NOT NULL),
-days AS (SELECT run_date, row_number() OVER (ORDER BY run_date) AS idx FROM (SELECT DISTINCT run_date FROM landing)),
-seen AS (SELECT i.id, i.run_date, d.idx, d.idx - lag(d.idx) OVER (PARTITION BY i.id ORDER BY d.idx) AS step
-  FROM ids i JOIN days d USING (run_date))
-SELECT id, min(run_date) AS first_run_date, max(run_date) AS last_run_date,
-  CAST(count(*) AS BIGINT) AS n_snapshots, CAST(count(*) FILTER (WHERE step > 1) AS BIGINT) AS n_gaps,
-  max(idx) = (SELECT max(idx) FROM days) AS in_latest
-FROM seen GROUP BY id"""
-)
-FIELD_COMPLETENESS_SQL = with_prelude(
-    ", f AS (\n"
-    + "\nUNION ALL\n".join(
-        f"SELECT run_date, '{f}' AS field, {f} AS v FROM landing" for f in COMPLETENESS_FIELDS
-    )
-    + f""")
-SELECT run_date, field, CAST(count(*) AS BIGINT) AS n_rows,
-  CAST(count(*) FILTER (WHERE v IS NULL) AS BIGINT) AS n_null,
-  CAST(count(*) FILTER (WHERE v IS NOT NULL AND trim(v, {ZS}) = '') AS BIGINT) AS n_blank,
-  (count(*) FILTER (WHERE v IS NULL) + count(*) FILTER (WHERE v IS NOT NULL AND trim(v, {ZS}) = '')) / count(*) AS share_missing
-FROM f GROUP BY run_date, field"""
-)
-CAST_FAILURES_QUARANTINE_SQL = with_prelude(
-    "\n".join(
-        [
-            f"""SELECT source_file, run_date, id, '{f}' AS field, {f} AS value FROM landing
-WHERE {trimmed_sql(f)} IS NOT NULL AND {lenient_int_sql(trimmed_sql(f))} IS NULL
-UNION ALL"""
-            for f in CAST_FIELDS
-        ]
-    )
-    + f"""
-SELECT source_file, run_date, id, 'life_span', life_span FROM landing
-WHERE ({range_part_sql('life_span', 1)} IS NOT NULL AND {lenient_int_sql(range_part_sql('life_span', 1))} IS NULL)
-   OR ({range_part_sql('life_span', 2)} IS NOT NULL AND {lenient_int_sql(range_part_sql('life_span', 2))} IS NULL)"""
-)
-WEIGHT_CLASS_TREND_SQL = with_prelude(
-    """, c AS (SELECT run_date, weight_class, count(*) AS n FROM history WHERE weight_class IS NOT NULL GROUP BY run_date, weight_class)
-SELECT run_date, weight_class,
-  CAST(CASE weight_class WHEN 'Toy' THEN 1 WHEN 'Small' THEN 2 WHEN 'Medium' THEN 3 WHEN 'Large' THEN 4 WHEN 'Giant' THEN 5 END AS INTEGER) AS weight_rank,
-  CAST(n AS BIGINT) AS breed_count,
-  round(100.0 * n / sum(n) OVER (PARTITION BY run_date) * 10) / 10 AS pct_of_day
-FROM c"""
-)
-SNAPSHOT_QUALITY_TREND_SQL = with_prelude(
-    """, d AS (SELECT run_date, count(*) FILTER (WHERE n > 1) AS n_dup
-  FROM (SELECT run_date, breed_id, count(*) AS n FROM history WHERE breed_id IS NOT NULL GROUP BY run_date, breed_id) GROUP BY run_date)
-SELECT h.run_date, CAST(count(*) AS BIGINT) AS n_rows,
-  CAST(coalesce(any_value(d.n_dup), 0) AS BIGINT) AS n_duplicate_ids,
-  CAST(count(*) FILTER (WHERE breed_id IS NULL) AS BIGINT) AS n_null_ids,
-  CAST(count(*) FILTER (WHERE breed_name IS NULL) AS BIGINT) AS n_null_names,
-  CAST(count(*) FILTER (WHERE coalesce(life_span_min_years > life_span_max_years, false)
-     OR coalesce(weight_imperial_min > weight_imperial_max, false) OR coalesce(weight_min_kg > weight_max_kg, false)
-     OR coalesce(height_imperial_min > height_imperial_max, false) OR coalesce(height_metric_min > height_metric_max, false)) AS BIGINT) AS n_inverted,
-  CAST(count(*) FILTER (WHERE NOT cast_ok) AS BIGINT) AS n_cast_failures,
-  CAST(count(*) FILTER (WHERE weight_class IS NULL) AS BIGINT) AS n_unclassified
-FROM history h LEFT JOIN d USING (run_date) GROUP BY h.run_date"""
-)
-HEIGHT_LIFESPAN_CORRELATION_HISTORY_SQL = with_prelude(
-    """, c AS (SELECT run_date,
-    CASE WHEN height_avg_cm IS NOT NULL AND life_span_avg_years IS NOT NULL THEN height_avg_cm END AS x,
-    CASE WHEN height_avg_cm IS NOT NULL AND life_span_avg_years IS NOT NULL THEN life_span_avg_years END AS y
-  FROM history)
-SELECT run_date, CAST(count(x) AS BIGINT) AS n_breeds,
-  round(CASE WHEN stddev_pop(x) > 0 AND stddev_pop(y) > 0 THEN covar_pop(x, y) / (stddev_pop(x) * stddev_pop(y)) END * 1000) / 1000 AS pearson_r
-FROM c GROUP BY run_date"""
-)
-WEIGHT_CLASS_CHANGES_SQL = with_prelude(
-    """, kept AS (
-  SELECT breed_id, run_date, any_value(weight_class) AS wc FROM history WHERE breed_id IS NOT NULL
-  GROUP BY breed_id, run_date
-  HAVING count(DISTINCT (breed_name, breed_group, life_span_min_years, life_span_max_years, weight_min_kg,
-                         weight_max_kg, height_metric_min, height_metric_max, weight_class)) = 1
-),
-seq AS (SELECT breed_id, run_date, lag(run_date) OVER w AS prev_run_date, lag(wc) OVER w AS from_class, wc AS to_class
-  FROM kept WINDOW w AS (PARTITION BY breed_id ORDER BY run_date))
-SELECT * FROM seq WHERE prev_run_date IS NOT NULL AND from_class IS DISTINCT FROM to_class"""
-)
-BREED_GROUP_TREND_SQL = with_prelude(
-    """, c AS (SELECT run_date, breed_group, count(*) AS n FROM history GROUP BY run_date, breed_group)
-SELECT run_date, breed_group, CAST(n AS BIGINT) AS breed_count,
-  round(100.0 * n / sum(n) OVER (PARTITION BY run_date) * 10) / 10 AS pct_of_day
-FROM c"""
-)

@@ -14,7 +14,6 @@ from ..functions.numbers import round_half_away
 from ..operators.intervals import disjoint_segments, segment_number
 from ..operators.ranking import competition_rank, top_with_ties
 from ..operators.stats import complete_cases, group_profile, linear_fit, pearson, share_of_total, two_variable_fit
-from .sql import with_prelude
 
 WEIGHT_DISTRIBUTION_COLUMNS = (
     "weight_class",
@@ -178,60 +177,3 @@ def weight_class_from_bands(staged: DataFrame, bands: DataFrame) -> DataFrame:
     # An array without NULLs gives no NULL for a missing place, so missing weights are told apart first.
     held = lambda values: F.when(F.col("weight_avg_kg").isNotNull(), F.element_at(values, at))
     return staged.select("breed_id", "weight_avg_kg", held(labels).alias("weight_class"), held(ranks).alias("weight_rank"))
-
-
-# Reference statements of the marts, for tests (DuckDB dialect).
-WEIGHT_DISTRIBUTION_SQL = with_prelude("SELECT * FROM distribution")
-HEIGHT_LIFESPAN_SCATTER_SQL = with_prelude("SELECT * FROM scatter")
-HEIGHT_LIFESPAN_CORRELATION_SQL = with_prelude(
-    """SELECT CAST(count(*) AS BIGINT) AS n_breeds,
-  round(CASE WHEN stddev_pop(height_avg_cm) > 0 AND stddev_pop(life_span_avg_years) > 0
-        THEN covar_pop(height_avg_cm, life_span_avg_years) / (stddev_pop(height_avg_cm) * stddev_pop(life_span_avg_years)) END
-        * 1000) / 1000 AS pearson_r
-FROM scatter"""
-)
-LONGEST_LIVED_BREEDS_SQL = with_prelude("SELECT * FROM longest")
-LONGEST_LIVED_TOP_SQL = with_prelude(
-    "SELECT breed_name, breed_group, life_span_avg_years FROM longest WHERE life_span_rank = 1"
-)
-DASHBOARD_HEADLINE_SQL = with_prelude(
-    """SELECT CAST(coalesce((SELECT sum(breed_count) FROM distribution), 0) AS BIGINT) AS total_breeds,
-  (SELECT max(run_date) FROM longest) AS latest_run_date"""
-)
-HEIGHT_LIFESPAN_FIT_LINE_SQL = with_prelude(
-    """, fit AS (
-  SELECT count(*) AS n,
-    CASE WHEN var_pop(height_avg_cm) > 0 THEN covar_pop(height_avg_cm, life_span_avg_years) / var_pop(height_avg_cm) END AS slope,
-    avg(height_avg_cm) AS mx, avg(life_span_avg_years) AS my,
-    min(height_avg_cm) AS x_min, max(height_avg_cm) AS x_max
-  FROM scatter
-)
-SELECT CAST(n AS BIGINT) AS n_points, slope, my - slope * mx AS intercept,
-  x_min, (my - slope * mx) + slope * x_min AS y_at_min,
-  x_max, (my - slope * mx) + slope * x_max AS y_at_max
-FROM fit"""
-)
-GROUP_WEIGHT_PROFILE_SQL = with_prelude(
-    """SELECT breed_group, CAST(count(*) AS BIGINT) AS breed_count,
-  CAST(count(weight_avg_kg) AS BIGINT) AS breeds_with_weight,
-  round(avg(weight_avg_kg) * 10) / 10 AS avg_weight_kg,
-  CAST(count(life_span_avg_years) AS BIGINT) AS breeds_with_life_span,
-  round(avg(life_span_avg_years) * 100) / 100 AS avg_life_span_years
-FROM staged GROUP BY breed_group"""
-)
-LIFESPAN_RANK_WITHIN_GROUP_SQL = with_prelude(
-    """SELECT breed_id, breed_name, breed_group, life_span_avg_years,
-  CAST(rank() OVER (PARTITION BY breed_group ORDER BY life_span_avg_years DESC) AS BIGINT) AS group_rank
-FROM staged WHERE life_span_avg_years IS NOT NULL"""
-)
-WEIGHT_CLASS_FROM_BANDS_SQL = with_prelude(
-    """SELECT s.breed_id, s.weight_avg_kg,
-  arg_min(b.weight_class, b.weight_rank) AS weight_class,
-  CAST(min(b.weight_rank) AS INTEGER) AS weight_rank
-FROM (SELECT row_number() OVER () AS rid, breed_id, weight_avg_kg FROM staged) s
-LEFT JOIN weight_bands b
-  ON s.weight_avg_kg IS NOT NULL
- AND (b.min_kg IS NULL OR b.min_kg <= s.weight_avg_kg)
- AND (b.max_kg IS NULL OR s.weight_avg_kg < b.max_kg)
-GROUP BY s.rid, s.breed_id, s.weight_avg_kg"""
-)

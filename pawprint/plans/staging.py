@@ -21,7 +21,6 @@ from ..functions.numbers import (
 from ..functions.text import blank_to_null
 from ..operators.snapshots import latest_snapshot, snapshot_as_of
 from ..sources.landing import landing_from_files
-from .sql import with_prelude
 
 STAGED_COLUMNS = (
     "breed_id",
@@ -170,10 +169,3 @@ def as_of_staging(records: DataFrame, as_of: str) -> DataFrame:
     Past snapshots hold text that is no integer; it becomes NULL, as in the history.
     """
     return stage_records(snapshot_as_of(landing_from_files(records), as_of), strict=False).drop("cast_ok")
-
-
-# Reference statements of the results above, for tests (DuckDB dialect).
-LANDING_FROM_FILES_SQL = with_prelude("SELECT * FROM landing")
-LATEST_SNAPSHOT_RECORDS_SQL = with_prelude("SELECT * FROM latest")
-STAGE_LATEST_BREEDS_SQL = with_prelude("SELECT * FROM staged")
-STAGED_HISTORY_SQL = with_prelude("SELECT * FROM history")

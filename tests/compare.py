@@ -12,7 +12,7 @@ import duckdb
 SOURCE_TABLES = ("breed_records", "breed_payloads", "weight_bands", "part", "orders", "lineitem", "events")
 
 
-def _norm(v):
+def normal(v):
     if v is None:
         return None
     if isinstance(v, bool):
@@ -29,16 +29,16 @@ def _norm(v):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, dict):
-        return tuple(_norm(x) for x in v.values())
+        return tuple(normal(x) for x in v.values())
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
+        return tuple(normal(x) for x in v)
     if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
+        return tuple(normal(x) for x in v)
     return v
 
 
 def spark_rows(df) -> Counter:
-    return Counter(tuple(_norm(x) for x in r) for r in df.collect())
+    return Counter(tuple(normal(x) for x in r) for r in df.collect())
 
 
 def duckdb_rows(sql: str, source_dir: str) -> tuple[list[str], Counter]:
@@ -47,7 +47,7 @@ def duckdb_rows(sql: str, source_dir: str) -> tuple[list[str], Counter]:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{source_dir}/{name}.parquet')")
     rel = con.sql(sql)
     cols = rel.columns
-    rows = Counter(tuple(_norm(x) for x in r) for r in rel.fetchall())
+    rows = Counter(tuple(normal(x) for x in r) for r in rel.fetchall())
     con.close()
     return cols, rows
 

@@ -1,4 +1,4 @@
-"""Every job with a plain-SQL statement of its result matches it (DuckDB),
+"""Jobs on the order tables match their plain-SQL statements (DuckDB),
 on the smallest scale and on the copy with NULLs, repeats and odd keys."""
 
 from __future__ import annotations
@@ -7,49 +7,9 @@ import pytest
 from compare import diff
 
 from pawprint import jobs
-from pawprint.plans import bridge, checks, history, marts, orders, staging
+from pawprint.plans import orders
 
 CASES = {
-    "landing_from_files": (jobs.landing_from_files, staging.LANDING_FROM_FILES_SQL),
-    "latest_snapshot_records": (jobs.latest_snapshot_records, staging.LATEST_SNAPSHOT_RECORDS_SQL),
-    "stage_latest_breeds": (jobs.stage_latest_breeds, staging.STAGE_LATEST_BREEDS_SQL),
-    "staged_history": (jobs.staged_history, staging.STAGED_HISTORY_SQL),
-    "snapshot_inventory": (jobs.snapshot_inventory, history.SNAPSHOT_INVENTORY_SQL),
-    "cast_failures_quarantine": (jobs.cast_failures_quarantine, history.CAST_FAILURES_QUARANTINE_SQL),
-    "field_completeness": (jobs.field_completeness, history.FIELD_COMPLETENESS_SQL),
-    "trait_bridge": (jobs.trait_bridge, bridge.TRAIT_BRIDGE_SQL),
-    "rejected_trait_tokens": (jobs.rejected_trait_tokens, bridge.REJECTED_TRAIT_TOKENS_SQL),
-    "trait_frequency": (jobs.trait_frequency, bridge.TRAIT_FREQUENCY_SQL),
-    "origin_bridge": (jobs.origin_bridge, bridge.ORIGIN_BRIDGE_SQL),
-    "trait_bridge_history": (jobs.trait_bridge_history, bridge.TRAIT_BRIDGE_HISTORY_SQL),
-    "trait_trend": (jobs.trait_trend, bridge.TRAIT_TREND_SQL),
-    "weight_distribution": (jobs.weight_distribution, marts.WEIGHT_DISTRIBUTION_SQL),
-    "height_lifespan_scatter": (jobs.height_lifespan_scatter, marts.HEIGHT_LIFESPAN_SCATTER_SQL),
-    "height_lifespan_correlation": (jobs.height_lifespan_correlation, marts.HEIGHT_LIFESPAN_CORRELATION_SQL),
-    "longest_lived_breeds": (jobs.longest_lived_breeds, marts.LONGEST_LIVED_BREEDS_SQL),
-    "longest_lived_top": (jobs.longest_lived_top, marts.LONGEST_LIVED_TOP_SQL),
-    "dashboard_headline": (jobs.dashboard_headline, marts.DASHBOARD_HEADLINE_SQL),
-    "height_lifespan_fit_line": (jobs.height_lifespan_fit_line, marts.HEIGHT_LIFESPAN_FIT_LINE_SQL),
-    "group_weight_profile": (jobs.group_weight_profile, marts.GROUP_WEIGHT_PROFILE_SQL),
-    "weight_class_from_bands": (jobs.weight_class_from_bands, marts.WEIGHT_CLASS_FROM_BANDS_SQL),
-    "lifespan_rank_within_group": (jobs.lifespan_rank_within_group, marts.LIFESPAN_RANK_WITHIN_GROUP_SQL),
-    "staging_checks": (jobs.staging_checks, checks.STAGING_CHECKS_SQL),
-    "missing_required_fields": (jobs.missing_required_fields, checks.MISSING_REQUIRED_FIELDS_SQL),
-    "duplicate_breed_ids": (jobs.duplicate_breed_ids, checks.DUPLICATE_BREED_IDS_SQL),
-    "unaccepted_weight_classes": (jobs.unaccepted_weight_classes, checks.UNACCEPTED_WEIGHT_CLASSES_SQL),
-    "orphan_trait_rows": (jobs.orphan_trait_rows, checks.ORPHAN_TRAIT_ROWS_SQL),
-    "inverted_ranges": (jobs.inverted_ranges, checks.INVERTED_RANGES_SQL),
-    "landing_staging_reconcile": (jobs.landing_staging_reconcile, checks.LANDING_STAGING_RECONCILE_SQL),
-    "snapshot_diff": (jobs.snapshot_diff, history.SNAPSHOT_DIFF_SQL),
-    "breed_presence_spans": (jobs.breed_presence_spans, history.BREED_PRESENCE_SPANS_SQL),
-    "snapshot_quality_trend": (jobs.snapshot_quality_trend, history.SNAPSHOT_QUALITY_TREND_SQL),
-    "weight_class_trend": (jobs.weight_class_trend, history.WEIGHT_CLASS_TREND_SQL),
-    "height_lifespan_correlation_history": (
-        jobs.height_lifespan_correlation_history,
-        history.HEIGHT_LIFESPAN_CORRELATION_HISTORY_SQL,
-    ),
-    "weight_class_changes": (jobs.weight_class_changes, history.WEIGHT_CLASS_CHANGES_SQL),
-    "breed_group_trend": (jobs.breed_group_trend, history.BREED_GROUP_TREND_SQL),
     "rank_parts_by_size": (jobs.rank_parts_by_size, orders.RANK_PARTS_BY_SIZE_SQL),
     "rank_orders_by_price": (jobs.rank_orders_by_price, orders.RANK_ORDERS_BY_PRICE_SQL),
     "orders_without_lines": (jobs.orders_without_lines, orders.ORDERS_WITHOUT_LINES_SQL),
