@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 import struct
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import groupby
 
@@ -31,62 +31,55 @@ from pawprint.sources.store import materialize
 KEYS_MAGIC, TABLE_MAGIC, END_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 NULL_KEY = -(2**63)
-CACHED_PIECES = 600_000
+KEPT_PIECES, KEPT_PARTS = 400_000, 200_000
 BATCH_BYTES = 1 << 22
-WHITE_RUN = re.compile(r"\s\s")
-# A Latin word with the space before it, and ASCII signs after it.
-PLAIN_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ſ]+)([!-/:-@\[-`{-~]*)")
+# White space and what follows it up to the next white space.
+PIECE = re.compile(r"\s*+\S++|\s++")
+# White space, a Latin word with the space before it, and ASCII signs after it.
+PLAIN_WORD = re.compile(r"(\s*?)( ?[A-Za-zÀ-ÖØ-öø-ſ]+)([!-/:-@\[-`{-~]*)")
 
 
 class Encoder:
-    """Encodes texts piece by piece, remembering the ids of pieces seen before.
+    """Encodes texts piece by piece, remembering the ids of pieces seen lately.
 
-    Byte-level tokenizers never join a token across a single space or line
-    break, so the ids of a text are those of its pieces: words with the space
-    before them, and line breaks. Texts with runs of white space are encoded
-    whole.
+    Byte-level tokenizers never join a token across the place where white
+    space follows a visible character, so the ids of a text are those of its
+    pieces between such places. Texts with added tokens are encoded whole.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.seen: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {"": b""}
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.spelling = {c: split(chr(c))[0][0] for c in range(0x20, 0x180) if PLAIN_WORD.fullmatch(chr(c) + "a")}
+        self.word, self.signs, self.gap = (lru_cache(KEPT_PARTS)(f) for f in (self._word, self.ids, self._gap))
 
     def ids(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
-        cut = [self._pieces(text) for text in texts]
-        new = set().union(*(pieces for pieces in cut if len(pieces) > 1))
-        if len(self.seen) + len(new) > CACHED_PIECES:
-            self.seen.clear()
-            self.parts = {"": b""}
-        self._learn([piece for piece in new if piece not in self.seen])
-        return [b"".join(map(self.seen.__getitem__, p)) if len(p) > 1 else self.ids(p[0]) for p in cut]
-
-    def _pieces(self, text: str) -> list[str]:
-        """The pieces of a text, or the whole text where it can't be cut safely."""
-        if "\0" in text or WHITE_RUN.search(text) or any(token in text for token in self.added):
-            return [text]
-        return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-
-    def _learn(self, pieces: list[str]) -> None:
-        """Encode new pieces: words and the signs after them apart, anything else as it is."""
-        for piece in pieces:
-            match = PLAIN_WORD.fullmatch(piece)
-            if match:
-                self.seen[piece] = self._part(match[1], self._word) + self._part(match[2], self.ids)
-            else:
-                self.seen[piece] = self.ids(piece)
-
-    def _part(self, part: str, encode: Callable[[str], bytes]) -> bytes:
-        found = self.parts.get(part)
-        if found is None:
-            found = self.parts[part] = encode(part)
-        return found
+        cut = [[text] if any(token in text for token in self.added) else PIECE.findall(text) for text in texts]
+        if len(self.recent) > KEPT_PIECES:
+            # Pieces still in use come back from the older half; only the others are forgotten.
+            self.older, self.recent = self.recent, {}
+        for piece in set().union(*(pieces for pieces in cut if len(pieces) > 1)) - self.recent.keys():
+            self.recent[piece] = self.older.get(piece) or self._learn(piece)
+        known = self.recent.__getitem__
+        return [b"".join(map(known, p)) if len(p) > 1 else self.ids(p[0]) if p else b"" for p in cut]
+
+    def _learn(self, piece: str) -> bytes:
+        """Ids of a new piece: white space, a word and the signs after it apart, anything else as it is."""
+        match = PLAIN_WORD.fullmatch(piece)
+        if not match:
+            return self.ids(piece)
+        gap, word, signs = match.groups()
+        return (self.gap(gap, word[0] == " ") if gap else b"") + self.word(word) + (self.signs(signs) if signs else b"")
+
+    def _gap(self, gap: str, spaced: bool) -> bytes:
+        """Ids of white space before a word; its last character may belong to another token there than alone."""
+        return self.ids(gap + (" a" if spaced else "a"))[:-4]
 
     def _word(self, word: str) -> bytes:
         """Ids of one word; the vocabulary spells its bytes as printable characters."""

@@ -221,12 +221,17 @@ def test_repeated_rows_take_no_places_of_other_neighbours(spark):
     assert found.sort_values("rank")["id"].tolist() == [1, 2, 3, 4, 5]
 
 
-def test_pieces_give_the_ids_of_whole_texts():
+def test_pieces_give_the_ids_of_whole_texts(monkeypatch):
     from tokenizers import Tokenizer
 
+    monkeypatch.setattr(token_files, "KEPT_PIECES", 50)
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as source:
         definition = source.read()
-    texts = ["one\n  two", "one  two", "one\t\ttwo three", "one <|endoftext|> two", "one two\nthree, four"]
-    expected = [Tokenizer.from_str(definition).encode(text, add_special_tokens=False).ids for text in texts]
-    found = token_files.Encoder(definition).encode(texts)
-    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == expected
+    random, parts = np.random.default_rng(5), [" ", "  ", "\n", "\n\n", "\t", "\r\n", "\u00a0", "\u3000", "\0", "<|endoftext|>"]
+    parts += [*"a,.'", "it's", "Über", "naïve!", "12", "語", "😀", "e\u0301", "(see)", "don't..."] * 2
+    texts = ["", " ", "a ", "\na"] + ["".join(random.choice(parts, 12)) for _ in range(3000)]
+    whole = Tokenizer.from_str(definition)
+    encoder = token_files.Encoder(definition)
+    found = [ids for at in range(0, len(texts), 100) for ids in encoder.encode(texts[at : at + 100])]
+    for text, ids in zip(texts, found, strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
