@@ -29,7 +29,7 @@ from sentencepiece import SentencePieceProcessor
 
 from pawprint.sources.store import materialize, new_run_dir
 
-BLOCK_CHARS = 1 << 22
+BLOCK_CHARS = 1 << 20
 # A pair is frequent above one part in so many of all (document, pair) rows; there can't be more such pairs.
 FREQUENT_PAIRS = 1 << 18
 # From a space to the next space that follows a visible character.
