@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 import sys
+from collections import Counter
 from collections.abc import Callable
 
 import pandas as pd
@@ -29,6 +30,18 @@ JSON_SHAPE = T.StructType(
 )
 
 
+FIELD_TYPES = T.ArrayType(
+    T.StructType(
+        [
+            T.StructField("parent", T.StringType()),
+            T.StructField("field", T.StringType()),
+            T.StructField("json_type", T.StringType()),
+            T.StructField("n_elements", T.LongType()),
+            T.StructField("n_objects", T.LongType()),
+        ]
+    )
+)
+
 SURROGATE = re.compile("[\ud800-\udfff]")
 
 
@@ -145,6 +158,38 @@ def json_array_elements(content: Column | str, schema: T.StructType) -> Column:
     return elements(F.col(content) if isinstance(content, str) else content)
 
 
+def _json_type(value: object) -> str:
+    if value is None:
+        return "null"
+    names = {bool: "boolean", _Number: "number", str: "string", dict: "object", list: "array"}
+    return names[type(value)]
+
+
+def json_field_types(text: str) -> list[dict[str, object]]:
+    """How often each key of the objects in a JSON array holds each type of value.
+
+    Keys of objects inside those objects count too, with the outer key as
+    ``parent``; nothing deeper does. A key repeated in an object counts once,
+    with its last value.
+    """
+    plain = lambda found: {SURROGATE.sub("\ufffd", key): value for key, value in found.items()}
+    objects = [plain(e) for e in _parsed(text, parse_int=_Number, parse_float=_Number) if isinstance(e, dict)]
+    seen: Counter = Counter()
+    for element in objects:
+        for key, value in element.items():
+            seen[None, key, _json_type(value)] += 1
+            if isinstance(value, dict):
+                seen.update((key, inner, _json_type(v)) for inner, v in plain(value).items())
+    names = FIELD_TYPES.elementType.names
+    return [dict(zip(names, (*found, n, len(objects)))) for found, n in seen.items()]
+
+
+@F.pandas_udf(FIELD_TYPES)
+def json_array_field_types(content: pd.Series) -> pd.Series:
+    """``json_field_types`` of a column of JSON arrays."""
+    return pd.Series([json_field_types(t) for t in content], dtype=object)
+
+
 @F.pandas_udf(JSON_SHAPE)
 def _json_shape_udf(content: pd.Series) -> pd.DataFrame:
     shapes = [json_shape(None if pd.isna(t) else t) for t in content]

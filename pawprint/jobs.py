@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 
 from .plans import bridge as bridge_plans
 from .plans import checks as check_plans
+from .plans import feeds as feed_plans
+from .plans import findings as finding_plans
 from .plans import history as history_plans
 from .plans import incremental as incremental_plans
 from .plans import marts as mart_plans
 from .plans import orders as order_plans
 from .plans import publish as publish_plans
+from .plans import quarantine as quarantine_plans
 from .plans import release as release_plans
 from .plans import replay as replay_plans
 from .plans import sketches as sketch_plans
@@ -28,6 +31,7 @@ from .operators.partitioning import spread_if_underpartitioned
 from .sources import payloads as payload_plans
 from .sources.bodies import compact_snapshots
 from .sources.landing import landing_from_files as _landing_from_files
+from .sources.readmission import readmit_short_snapshots as _readmit_short_snapshots
 from .sources.store import lasting_dir, materialize, new_run_dir
 
 
@@ -518,3 +522,63 @@ def replay_daily_refreshes(spark: SparkSession, source_dir: str, target: str = "
     """What the dashboard showed after the refresh of every day on which responses arrived."""
     run = new_run_dir(spark, "replay_daily_refreshes")
     return replay_plans.replay_daily_refreshes(spark, _payloads(spark, source_dir), run, target)
+
+
+def traits_by_weight_class(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which temperaments go with which size."""
+    build = _Build(spark, source_dir, "traits_by_weight_class")
+    return bridge_plans.traits_by_weight_class(build.staged, build.bridge)
+
+
+def dropped_field_losses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What staging loses by dropping five source fields, per snapshot day."""
+    return finding_plans.dropped_field_losses(_landing(spark, source_dir))
+
+
+def weight_unit_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Breeds whose pounds and kilograms disagree on the weight class."""
+    return finding_plans.weight_unit_conflicts(_Build(spark, source_dir, "weight_unit_conflicts").staged)
+
+
+def same_breed_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Breeds listed under several ids."""
+    return finding_plans.same_breed_groups(_Build(spark, source_dir, "same_breed_groups").staged)
+
+
+def publish_with_quarantine(
+    spark: SparkSession, source_dir: str, as_of: str = "2026-01-20", target: str = "dev"
+) -> DataFrame:
+    """The records set aside when the day of ``as_of`` is published without its bad ones."""
+    run = new_run_dir(spark, "publish_with_quarantine")
+    aside = quarantine_plans.publish_with_quarantine(
+        spark, _landing(spark, source_dir), as_of, f"{run}/warehouse", target, f"{run}/work"
+    )
+    return aside.select("id", "name", "source_file", "run_date", "reason")
+
+
+def catalogue_across_feeds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The catalogue from each feed's newest snapshot; its bridge and marts are built beside it."""
+    store = ingest_all(spark, source_dir, "catalogue_across_feeds")
+    folder = f"{store['run']}/catalogue"
+    of_feeds = materialize(
+        feed_plans.stage_newest_of_feeds(payload_plans.read_stored(spark, store["store"])), f"{store['run']}/staged_feeds"
+    )
+    staged = materialize(feed_plans.one_feed_per_breed(of_feeds), f"{folder}/staged")
+    materialize(bridge_plans.trait_bridge(staged), f"{folder}/trait_bridge")
+    publish_plans.build_marts(staged, folder)
+    return staged
+
+
+def payload_field_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys and value types of every stored snapshot."""
+    store = ingest_all(spark, source_dir, "payload_field_drift")
+    return payload_plans.payload_field_drift(payload_plans.read_stored(spark, store["store"]))
+
+
+def readmit_short_snapshots(spark: SparkSession, source_dir: str, min_percent: float = 95) -> DataFrame:
+    """Snapshots below the floor that are as complete as the feed's stored ones, now stored too."""
+    store = ingest_all(spark, source_dir, "readmit_short_snapshots")
+    verdict_rows = spark.read.parquet(f"{store['run']}/verdicts")
+    return _readmit_short_snapshots(
+        spark, _payloads(spark, source_dir), verdict_rows, store["store"], f"{store['run']}/readmission", min_percent
+    )

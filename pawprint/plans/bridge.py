@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.bands import band_ordinal
 from ..functions.text import display_label
 from ..operators.ranking import competition_rank
 from ..operators.tokens import explode_tokens, normalize_tokens
@@ -78,3 +79,42 @@ def trait_trend(bridge_history: DataFrame) -> DataFrame:
         "n_breeds",
         F.try_divide(F.col("n_breeds").cast("double"), F.col("_day_breeds").cast("double")).alias("share_of_day"),
     )
+
+
+def traits_by_weight_class(staged: DataFrame, bridge: DataFrame) -> DataFrame:
+    """How common each trait is in each weight class, against its share among all breeds.
+
+    Breeds without traits or without a class don't count; a breed with
+    several classes counts in each. ``lift`` is above 1 where the trait is
+    more common than overall. Every trait has a row for every class, also
+    where no breed of the class carries it.
+    """
+    with_traits = bridge.select("breed_id").distinct()
+    members = staged.where("breed_id IS NOT NULL AND weight_class IS NOT NULL").select("breed_id", "weight_class").distinct()
+    members = members.join(with_traits, "breed_id", "left_semi")
+    # At most one entry per weight class.
+    classes = members.groupBy("weight_class").agg(F.count(F.lit(1)).alias("n_class"))
+    classes = classes.agg(F.collect_list(F.struct("weight_class", "n_class")).alias("classes"), F.sum("n_class").alias("n_all"))
+    traits = bridge.select("breed_id", "trait_key", "trait").distinct()
+    carried = traits.join(members, "breed_id").groupBy("trait_key", "trait", "weight_class").agg(F.count(F.lit(1)).alias("n"))
+    per_trait = carried.groupBy("trait_key", "trait").agg(
+        F.map_from_entries(F.collect_list(F.struct("weight_class", "n"))).alias("carriers"), F.sum("n").alias("n_carriers")
+    )
+    grid = per_trait.select("*", classes.select("classes").scalar().alias("classes"), classes.select("n_all").scalar().alias("n_all"))
+    rows = grid.select("*", F.inline("classes")).withColumn(
+        "n_with_trait", F.coalesce(F.try_element_at("carriers", "weight_class"), F.lit(0)).cast("long")
+    )
+    shares = rows.withColumn("share", F.col("n_with_trait") / F.col("n_class")).withColumn(
+        "overall_share", F.col("n_carriers") / F.col("n_all")
+    )
+    return shares.select(
+        "trait_key",
+        "trait",
+        "weight_class",
+        band_ordinal("weight_class").alias("weight_rank"),
+        "n_class",
+        "n_with_trait",
+        "share",
+        "overall_share",
+        (F.col("share") / F.col("overall_share")).alias("lift"),
+    )

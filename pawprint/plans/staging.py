@@ -86,12 +86,13 @@ _TEXTS = {
 _INTS = {"breed_id": "id", "image_width": "image.width", "image_height": "image.height"}
 
 
-def stage_records(landed: DataFrame, strict: bool = True) -> DataFrame:
+def stage_records(landed: DataFrame, strict: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Turn landed text records (with ``run_date``) into typed staged rows.
 
     One output row per input row; nothing is dropped or merged. With
     ``strict`` a non-integer id, image size or life-span part raises and
     fails the job; otherwise it becomes NULL and ``cast_ok`` is false.
+    ``keep`` columns are carried along in front.
 
     The work is split into successive projections (trim, then split and
     extract, then cast and compare) so each trimmed value and each regex
@@ -99,6 +100,7 @@ def stage_records(landed: DataFrame, strict: bool = True) -> DataFrame:
     duplicating their expressions.
     """
     trimmed = landed.select(
+        *keep,
         *[blank_to_null(src).alias("_t_" + n) for n, src in _INTS.items()],
         blank_to_null("life_span").alias("_t_life_span"),
         *[blank_to_null(src).alias(n) for n, src in _TEXTS.items()],
@@ -132,7 +134,7 @@ def stage_records(landed: DataFrame, strict: bool = True) -> DataFrame:
     envelopes = []
     for key, (_, lo, hi) in _MEASURES.items():
         envelopes += [F.array_min("_n_" + key).alias(lo), F.array_max("_n_" + key).alias(hi)]
-    typed = ints.select(*typed_ints, *list(_TEXTS), *envelopes, "run_date", "source_file", *extra)
+    typed = ints.select(*keep, *typed_ints, *list(_TEXTS), *envelopes, "run_date", "source_file", *extra)
     derived = typed.select(
         "*",
         range_midpoint("life_span_min_years", "life_span_max_years").alias("life_span_avg_years"),
@@ -140,7 +142,7 @@ def stage_records(landed: DataFrame, strict: bool = True) -> DataFrame:
         range_midpoint("height_metric_min", "height_metric_max").alias("height_avg_cm"),
     )
     classified = derived.withColumn("weight_class", band_classify("weight_avg_kg", guard="weight_min_kg"))
-    return classified.select(*STAGED_COLUMNS, *([] if strict else ["cast_ok"]))
+    return classified.select(*keep, *STAGED_COLUMNS, *([] if strict else ["cast_ok"]))
 
 
 def latest_snapshot_records(records: DataFrame) -> DataFrame:

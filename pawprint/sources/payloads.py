@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.json_gate import json_array_shape
+from ..functions.json_gate import json_array_field_types, json_array_shape
 from ..operators.joins import broadcast_if_small
 from .day_table import DayTable
 from .landing import explode_payloads
-from .schema import LANDING_COLUMNS, LANDING_SCHEMA
+from .schema import LANDING_COLUMNS, LANDING_SCHEMA, RECORD_SCHEMA
 from .store import materialize, overwrite_partitions, read_or_empty
 
 MIN_RECORDS = 500
@@ -230,6 +230,19 @@ def completeness_vs_previous(stored: DataFrame) -> DataFrame:
     )
 
 
+def payload_field_drift(stored: DataFrame) -> DataFrame:
+    """The keys and types of value that each stored snapshot carries, and which of them landing reads.
+
+    Bodies are reduced to one row per key and type where they lie.
+    """
+    declared = F.col("parent").isNull() & F.col("field").isin(RECORD_SCHEMA.names)
+    for outer in RECORD_SCHEMA:
+        if isinstance(outer.dataType, T.StructType):
+            declared |= F.col("parent").eqNullSafe(F.lit(outer.name)) & F.col("field").isin(outer.dataType.names)
+    found = stored.select("feed", "run_date", F.inline(json_array_field_types("content")))
+    return found.withColumn("declared", declared)
+
+
 def utc_date_text(ts: str) -> F.Column:
     """``YYYY-MM-DD`` of a timestamp read in UTC, whatever the session time zone."""
     days = F.floor(F.unix_seconds(F.col(ts)) / F.lit(86400)).cast("int")

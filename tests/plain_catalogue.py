@@ -384,3 +384,76 @@ class PlainCatalogue:
             pairs = zip(days, days[1:])
             out += [{"breed_id": i, "run_date": d, "prev_run_date": p, "from_class": a, "to_class": b} for (p, a), (d, b) in pairs if a != b]
         return out
+
+    # --- findings about the source
+
+    @property
+    def dropped_field_losses(self) -> list[dict]:
+        known = {"country_codes": "country_code", "image.id": "reference_image_id", "species_id": None, "bred_for": None, "perfect_for": None}
+        out = []
+        for (day,), rows in grouped(self.landing_from_files, "run_date").items():
+            for field, other in known.items():
+                expected = [clean(at(r, other)) if other else "2" if field == "species_id" else None for r in rows]
+                lost = sum(clean(at(r, field)) not in (None, e) for r, e in zip(rows, expected))
+                out.append({"run_date": day, "field": field, "n_rows": len(rows), "n_lost": lost, "passed": not lost})
+        return out
+
+    @property
+    def weight_unit_conflicts(self) -> list[dict]:
+        out = []
+        for r in self.stage_latest_breeds:
+            pounds = middle(r["weight_imperial_min"], r["weight_imperial_max"])
+            if pounds is None:
+                continue
+            kilos = pounds * 0.45359237
+            label = next(c for c, end in CLASSES.items() if kilos < end)
+            if r["weight_class"] is None or label != r["weight_class"] and abs(r["weight_avg_kg"] - kilos) > 0.726796185:
+                row = {c: r[c] for c in ("breed_id", "breed_name", "weight_avg_kg", "weight_class")}
+                out.append(row | {"weight_avg_lb": pounds, "weight_avg_kg_from_lb": kilos, "class_from_lb": label})
+        return out
+
+    @property
+    def same_breed_groups(self) -> list[dict]:
+        names = defaultdict(set)
+        for r in self.stage_latest_breeds:
+            if r["breed_id"] is not None:
+                names[r["breed_id"]] |= {n.lower() for n in (r["breed_name"], r["alt_breed_name"]) if n}
+        group = {i: i for i in names}
+        for _ in names:
+            group = {i: min(group[j] for j in names if j == i or names[i] & names[j]) for i in names}
+        sizes = Counter(group.values())
+        shown = lambda i: min((r["breed_name"] for r in self.stage_latest_breeds if r["breed_id"] == i and r["breed_name"]), default=None)
+        return [{"breed_id": i, "breed_name": shown(i), "group_id": g, "group_size": sizes[g]} for i, g in group.items() if sizes[g] > 1]
+
+    @property
+    def traits_by_weight_class(self) -> list[dict]:
+        traits = {(t["breed_id"], t["trait_key"], t["trait"]) for t in self.trait_bridge}
+        carriers = {i for i, _, _ in traits}
+        members = {(r["breed_id"], r["weight_class"]) for r in self.stage_latest_breeds if r["weight_class"] and r["breed_id"] in carriers}
+        members = {m for m in members if m[0] is not None}
+        sizes, out = Counter(c for _, c in members), []
+        for key, trait in {t[1:] for t in traits}:
+            carried = Counter(c for i, c in members if (i, key, trait) in traits)
+            overall = sum(carried.values()) / len(members) if members else 0
+            for name, n in sizes.items() if carried else ():
+                row = {"trait_key": key, "trait": trait, "weight_class": name, "weight_rank": 1 + list(CLASSES).index(name)}
+                share = carried[name] / n
+                out.append(row | {"n_class": n, "n_with_trait": carried[name], "share": share, "overall_share": overall, "lift": share / overall})
+        return out
+
+    @property
+    def publish_with_quarantine(self) -> list[dict]:
+        day = max((r["run_date"] for r in self.landing_from_files if r["run_date"] <= "2026-01-20"), default=None)
+        rows = [(r, self.stage(r)) for r in self.landing_from_files if r["run_date"] == day]
+        faults = {"no_cast": lambda s: not s["cast_ok"], "no_id": lambda s: s["breed_id"] is None, "no_name": lambda s: s["breed_name"] is None}
+        faults["inverted"] = inverted
+        reasons = [next((name for name, applies in faults.items() if applies(s)), None) for _, s in rows]
+        seen = set()
+        for n in sorted(range(len(rows)), key=lambda n: rows[n][0]["source_file"]):
+            content = tuple(sorted((k, repr(v)) for k, v in rows[n][1].items() if k != "source_file"))
+            if reasons[n] is None and content in seen:
+                reasons[n] = "repeated"
+            seen.add(content)
+        holders = Counter(s["breed_id"] for (_, s), reason in zip(rows, reasons) if reason is None)
+        reasons = [r or ("conflicting_id" if holders[s["breed_id"]] > 1 else None) for (_, s), r in zip(rows, reasons)]
+        return [{c: r[c] for c in ("id", "name", "source_file", "run_date")} | {"reason": why} for (r, _), why in zip(rows, reasons) if why]
