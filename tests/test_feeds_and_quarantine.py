@@ -105,7 +105,7 @@ def test_bad_records_are_set_aside_and_the_rest_published(spark, scratch):
         record("s1", id=None, name="Nameless id"),
         record("s1", id="3", name=" "),
         record("s1", id="4", name="Upside down", life_span="12 - 10"),
-        record("s1", id="4", name="Right way up"),
+        record("s1", id="4", name="Right way up", life_span="12 - 14", height={"metric": "30"}),
         record("s1", id="5", name="Late") | {"run_date": "2026-02-01"},
     ]
     schema = LANDING_SCHEMA.simpleString()[7:-1] + ",run_date:string"
