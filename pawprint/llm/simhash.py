@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pawprint.llm.components import connected_components
+from pawprint.operators.components import connected_components
 from pawprint.llm.context_tree import symbols
 from pawprint.llm.text_arrays import text_blocks
 from pawprint.sources.store import materialize, new_run_dir

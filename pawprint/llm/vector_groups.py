@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pawprint.llm.components import connected_components
+from pawprint.operators.components import connected_components
 from pawprint.llm.nearest_neighbours import usable
 from pawprint.sources.store import materialize, new_run_dir
 
