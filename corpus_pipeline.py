@@ -8,6 +8,8 @@ shared folder before the next stage reads it.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +17,22 @@ from pawprint.llm import decontamination, language_id, mixing, queries, simhash
 from pawprint.sources.store import materialize, new_run_dir
 
 
-def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told: null texts and texts without a letter."""
+def keep_identified_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Collection[str] | None = None
+) -> DataFrame:
+    """Drop documents whose language can't be told, or isn't one of ``languages`` if those are given.
+
+    Null texts and texts without a letter go. If no document is labelled, no
+    language can be learned, and all texts with a letter stay.
+    """
     columns = docs.select([F.col(c).alias(f"doc_{c}") for c in docs.columns])
     found = language_id.identify_languages(columns, "doc_text", "doc_lang", F.lit(True))
-    kept = found.where(F.col("lang_pred") != language_id.UNDETERMINED)
+    told = F.col("lang_pred") != language_id.UNDETERMINED
+    if languages is not None:
+        told = F.col("lang_pred").isin(*languages)
+    elif docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).isEmpty():
+        told = F.col("doc_text").rlike(r"\p{L}")
+    kept = found.where(told)
     return kept.select([F.col(f"doc_{c}").alias(c) for c in docs.columns])
 
 
