@@ -119,8 +119,8 @@ def test_as_of_staging_uses_the_newest_day_not_after(spark):
     assert [(r.breed_name, r.run_date) for r in staging.as_of_staging(records, "2026-01-04").collect()] == [("Mid", "2026-01-03")]
     assert [r.breed_name for r in staging.as_of_staging(records, "2026-01-03").collect()] == ["Mid"]
     assert staging.as_of_staging(records, "2025-12-31").count() == 0
-    with pytest.raises(PySparkException):
-        staging.as_of_staging(records, "2026-01-05").collect()
+    bad = staging.as_of_staging(records, "2026-01-05").collect()
+    assert [(r.breed_id, r.breed_name, r.life_span_min_years) for r in bad] == [(None, "Bad", None)]
 
 
 def test_not_in_with_a_hot_left_key(spark):
