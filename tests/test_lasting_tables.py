@@ -128,7 +128,7 @@ def test_worklist_names_missing_days_and_hopeless_ones(spark):
     }
 
 
-def test_replayed_refreshes_keep_the_last_clean_marts(spark, scratch):
+def test_replayed_refreshes_keep_the_last_clean_marts(spark, scratch, monkeypatch):
     def body(n: int, **first) -> str:
         breed = lambda i: {"id": str(i), "name": f"Breed {i}", "life_span": f"{10 + i % 3}-{12 + i % 5}", "weight": {"metric": f"{i % 60}-{i % 60 + 2}"}, "height": {"metric": f"{20 + i % 9}"}}
         return json.dumps([breed(0) | first, *map(breed, range(1, n))])
@@ -141,7 +141,10 @@ def test_replayed_refreshes_keep_the_last_clean_marts(spark, scratch):
         (5, "f", "2026-01-03", at("2026-01-05T23:59"), 200, body(503)),
         (6, "f", "2026-01-04", at("2026-01-06T00:00"), 200, body(500, name=" ")),
     ]
+    stored, store = [], P.store_snapshots
+    monkeypatch.setattr(P, "store_snapshots", lambda *a: stored.append(a) or store(*a))
     found = replay.replay_daily_refreshes(spark, spark.createDataFrame(rows, PAYLOADS), scratch, "dev")
+    assert len(stored) == 1, "payloads must be stored once, not once per run"
     assert [tuple(r) for r in found.orderBy("arrival_date").collect()] == [
         ("2026-01-01", None, False, None, None),
         ("2026-01-02", "2026-01-01", True, 500, "2026-01-01"),
@@ -153,6 +156,20 @@ def test_replayed_refreshes_keep_the_last_clean_marts(spark, scratch):
     assert layer_scan(spark, f"{scratch}/warehouse", "dev", "marts", "longest_lived_breeds").count() == 503
 
 
+def test_a_run_sees_only_what_had_arrived(spark, scratch):
+    """A feed that arrives late and a body replaced later, both for the newest day."""
+    breed = lambda i: {"id": str(i), "name": f"Breed {i}", "life_span": f"{10 + i % 3}-{12 + i % 5}", "weight": {"metric": f"{i % 60}-{i % 60 + 2}"}, "height": {"metric": f"{20 + i % 9}"}}
+    body = lambda n, start: json.dumps([breed(start + i) for i in range(n)])
+    rows = [
+        (1, "f", "2026-01-01", at("2026-01-01T05:00"), 200, body(500, 0)),
+        (2, "g", "2026-01-01", at("2026-01-02T05:00"), 200, body(510, 1000)),
+        (3, "f", "2026-01-01", at("2026-01-03T05:00"), 200, body(600, 0)),
+        (4, "f", "2025-12-31", at("2026-01-04T05:00"), 200, body(700, 0)),
+    ]
+    found = replay.replay_daily_refreshes(spark, spark.createDataFrame(rows, PAYLOADS), scratch, "dev")
+    assert [(r.published, r.total_breeds) for r in found.orderBy("arrival_date").collect()] == [(True, 500), (True, 1010), (True, 1110), (True, 1110)]
+
+
 def test_targets_are_built_from_files_and_keep_clean_tables(spark, scratch):
     def write(day: str, records: list[dict], name: str = "breeds.json") -> None:
         path = f"{scratch}/raw files/a+b/run_date={day}/{name}"
