@@ -6,11 +6,13 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+import pyarrow as pa
 import pytest
 from compare import spark_rows
 
-from pawprint.functions.json_gate import json_shape
+from pawprint.functions.json_gate import _body_by_body, json_shape
 from pawprint.sources import payloads as P
+from pyspark.sql import types as T
 
 SCHEMA = "payload_id bigint, feed string, run_date string, fetched_at timestamp, http_status int, content string"
 
@@ -38,6 +40,13 @@ def test_json_shape(text, expected):
     assert json_shape(text) == expected
 
 
+def test_each_body_is_answered_before_the_next_is_read():
+    read = []
+    answers = _body_by_body(iter([pa.array(["[1]", None, "["])]), lambda text: read.append(text) or len(read), T.IntegerType())
+    assert next(answers).to_pylist() == [1] and read == ["[1]"]
+    assert [a.to_pylist() for a in answers] == [[2], [3]] and read == ["[1]", None, "["]
+
+
 def ts(day, hour=3):
     return dt.datetime.fromisoformat(f"{day}T{hour:02d}:00:00")
 
