@@ -68,6 +68,13 @@ def test_only_changed_days_are_staged_again(spark, scratch):
     check(third)
 
 
+def test_staged_days_are_written_without_a_shuffle(spark, scratch, monkeypatch):
+    written = []
+    monkeypatch.setattr(DayTable, "replace", lambda table, spark, rows, *_: written.append(rows))
+    incremental.refresh_staged_history(landing_from_files(records_frame(spark, {"2026-01-02": EDGE_LATEST})), f"{scratch}/history")
+    assert "Exchange" not in written[0]._jdf.queryExecution().executedPlan().toString()
+
+
 def test_rows_are_paired_off_with_their_repeats(spark):
     frame = lambda *rows: spark.createDataFrame(rows, "a string, b double")
     old, new = frame(*[("x", None)] * 5, ("y", 1.0)), frame(*[("x", None)] * 3, ("y", 2.0), ("y", 1.0))
