@@ -10,14 +10,16 @@ checksum. Token ids are little-endian unsigned 32-bit integers.
 from __future__ import annotations
 
 import re
+import string
 import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyarrow import fs
@@ -31,63 +33,105 @@ from pawprint.sources.store import materialize
 KEYS_MAGIC, TABLE_MAGIC, END_MAGIC = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 HAS_CHECKSUMS = 0x80
 NULL_KEY = -(2**63)
-KEPT_PIECES, KEPT_PARTS = 400_000, 200_000
-BATCH_BYTES = 1 << 22
-# White space and what follows it up to the next white space.
-PIECE = re.compile(r"\s*+\S++|\s++")
-# White space, a Latin word with the space before it, and ASCII signs after it.
-PLAIN_WORD = re.compile(r"(\s*?)( ?[A-Za-zÀ-ÖØ-öø-ſ]+)([!-/:-@\[-`{-~]*)")
+# Pieces remembered between calls, and bytes of text encoded at once: more of them share more pieces.
+KEPT_PIECES, TEXT_BYTES = 100_000, 1 << 25
+BATCH_BYTES, BLOCK_BYTES = 1 << 22, 1 << 18
+# A Latin word with the space before it.
+PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ſ]+")
+# Kinds of ASCII bytes.
+SPACE, GAP, LETTER, SIGN, DIGIT = 1, 2, 4, 8, 16
+KINDS = np.zeros(256, np.uint8)
+for kind, members in ((SPACE, " "), (GAP, "\t\n\v\f\r"), (LETTER, string.ascii_letters), (SIGN, string.punctuation), (DIGIT, string.digits)):
+    KINDS[list(members.encode())] = kind
+# Other white space, as its last two or three bytes.
+WIDE_SPACES = [int.from_bytes(chr(c).encode()) for c in range(0x80, 0x3001) if chr(c).isspace()]
 
 
 class Encoder:
-    """Encodes texts piece by piece, remembering the ids of pieces seen lately.
+    """Encodes many texts at once, each distinct piece of them only once.
 
-    Byte-level tokenizers never join a token across the place where white
-    space follows a visible character, so the ids of a text are those of its
-    pieces between such places. Texts with added tokens are encoded whole.
+    Byte-level tokenizers never join a token across certain places, such as
+    before white space that follows a visible character, so the ids of a text
+    are those of its pieces between such places. Texts with added tokens are
+    encoded whole.
     """
 
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str
         self.spelling = {c: split(chr(c))[0][0] for c in range(0x20, 0x180) if PLAIN_WORD.fullmatch(chr(c) + "a")}
-        self.word, self.signs, self.gap = (lru_cache(KEPT_PARTS)(f) for f in (self._word, self.ids, self._gap))
 
     def ids(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def encode(self, texts: Iterable[str]) -> list[bytes]:
-        cut = [[text] if any(token in text for token in self.added) else PIECE.findall(text) for text in texts]
-        if len(self.recent) > KEPT_PIECES:
-            # Pieces still in use come back from the older half; only the others are forgotten.
-            self.older, self.recent = self.recent, {}
-        for piece in set().union(*(pieces for pieces in cut if len(pieces) > 1)) - self.recent.keys():
-            self.recent[piece] = self.older.get(piece) or self._learn(piece)
-        known = self.recent.__getitem__
-        return [b"".join(map(known, p)) if len(p) > 1 else self.ids(p[0]) if p else b"" for p in cut]
+    def encode(self, texts: pa.Array | list[str]) -> list[bytes]:
+        texts = (texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())).cast(pa.large_string()).fill_null("")
+        ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset :][: len(texts) + 1]
+        data = texts.buffers()[2]
+        if not len(texts) or ends[0] == ends[-1]:
+            return [b""] * len(texts)
+        cut = _cuts(np.frombuffer(data, np.uint8)[ends[0] : ends[-1]])
+        for token in self.added:
+            for i in np.flatnonzero(pc.match_substring(texts, token)):
+                cut[slice(*ends[i : i + 2] - ends[0])] = False
+        cut[ends[:-1][ends[:-1] < ends[-1]] - ends[0]] = True
+        cuts = np.append(np.flatnonzero(cut) + ends[0], ends[-1])
+        firsts = np.searchsorted(cuts, ends)
+        pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), data]).dictionary_encode()
+        del cut, cuts
+        if len(self.known) >= KEPT_PIECES:
+            self.known = {}
+        ids = pa.array([self.known.get(p) or self._learn(p) for p in pieces.dictionary.to_pylist()], pa.large_binary())
+        joined = ids.take(pieces.indices)
+        places = np.frombuffer(joined.buffers()[1], np.int64)[firsts].tolist()
+        raw = memoryview(joined.buffers()[2])
+        return [bytes(raw[start:end]) for start, end in pairwise(places)]
 
     def _learn(self, piece: str) -> bytes:
-        """Ids of a new piece: white space, a word and the signs after it apart, anything else as it is."""
-        match = PLAIN_WORD.fullmatch(piece)
-        if not match:
-            return self.ids(piece)
-        gap, word, signs = match.groups()
-        return (self.gap(gap, word[0] == " ") if gap else b"") + self.word(word) + (self.signs(signs) if signs else b"")
+        """Ids of a new piece; the vocabulary spells the bytes of a word as printable characters."""
+        if PLAIN_WORD.fullmatch(piece) and not any(token in piece for token in self.added):
+            ids = _packed([token.id for token in self.tokenizer.model.tokenize(piece.translate(self.spelling))])
+        else:
+            ids = self.ids(piece)
+        # Frequent pieces come first, and a worker that waits for its next task holds little.
+        if len(self.known) < KEPT_PIECES:
+            self.known[piece] = ids
+        return ids
+
+
+def _cuts(text: np.ndarray) -> np.ndarray:
+    """Before which bytes of some UTF-8 text no token goes on, as far as that is plain to see."""
+    cut = np.empty(len(text), bool)
+    for at in range(0, len(text), BLOCK_BYTES):
+        # No cut depends on more than the four bytes before it.
+        lead = min(at, 4)
+        cut[at : at + BLOCK_BYTES] = _block_cuts(text[at - lead : at + BLOCK_BYTES])[lead:]
+    return cut
+
+
+def _block_cuts(text: np.ndarray) -> np.ndarray:
+    kinds, cut = KINDS[text], np.zeros(len(text), bool)
+    before, after = kinds[:-1], kinds[1:]
+    # White space after anything visible, and signs after letters.
+    cut[1:] = (after & (SPACE | GAP) != 0) & ((before & (LETTER | SIGN | DIGIT) != 0) | (text[:-1] >= 0x80))
+    cut[1:] |= (after == SIGN) & (before == LETTER)
+    wide = np.flatnonzero(cut[1:] & (text[:-1] >= 0x80)) + 1
+    last = [text[np.maximum(wide - back, 0)].astype(np.int64) << 8 * (back - 1) for back in (1, 2, 3)]
+    cut[wide[np.isin(last[0] | last[1], WIDE_SPACES) | np.isin(sum(last), WIDE_SPACES)]] = False
+    # Anything visible after a single line break or tab.
+    cut[1:] |= cut[:-1] & (before == GAP) & (after & (LETTER | SIGN | DIGIT) != 0)
+    return cut
 
-    def _gap(self, gap: str, spaced: bool) -> bytes:
-        """Ids of white space before a word; its last character may belong to another token there than alone."""
-        return self.ids(gap + (" a" if spaced else "a"))[:-4]
 
-    def _word(self, word: str) -> bytes:
-        """Ids of one word; the vocabulary spells its bytes as printable characters."""
-        return _packed([token.id for token in self.tokenizer.model.tokenize(word.translate(self.spelling))])
+def _packed(ids: list[int]) -> bytes:
+    return _layout(len(ids)).pack(*ids)
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+@lru_cache(maxsize=64)
+def _layout(count: int) -> struct.Struct:
+    return struct.Struct(f"<{count}I")
 
 
 @lru_cache(maxsize=1)
@@ -164,11 +208,11 @@ def write_token_files(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, pack = encoder(definition.value), zstandard.ZstdCompressor(level=1, write_checksum=True)
         for batch in batches:
-            keys = batch.column(0).fill_null(NULL_KEY).to_numpy()
-            place = np.searchsorted(bounds, keys, side="left").astype(np.int32)
-            for at in range(0, len(keys), 512):
-                rows = [ids + end for ids in words.encode(t or "" for t in batch.column(1)[at : at + 512].to_pylist())]
-                columns = [pa.array(place[at : at + 512]), batch.column(0)[at : at + 512]]
+            place = np.searchsorted(bounds, batch.column(0).fill_null(NULL_KEY).to_numpy(), side="left").astype(np.int32)
+            part = np.cumsum(pc.binary_length(batch.column(1)).fill_null(0).to_numpy(), dtype=np.int64) // TEXT_BYTES
+            for start, stop in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(part)]):
+                rows = [ids + end for ids in words.encode(batch.column(1)[start:stop])]
+                columns = [pa.array(place[start:stop]), batch.column(0)[start:stop]]
                 columns += [pa.array([pack.compress(r) for r in rows], pa.binary()), pa.array([len(r) for r in rows], pa.int64())]
                 columns += [pa.array([checksum(r) for r in rows], pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, names=["file", "key", "frame", "size", "checksum"])

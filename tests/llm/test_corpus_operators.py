@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -235,3 +236,25 @@ def test_pieces_give_the_ids_of_whole_texts(monkeypatch):
     found = [ids for at in range(0, len(texts), 100) for ids in encoder.encode(texts[at : at + 100])]
     for text, ids in zip(texts, found, strict=True):
         assert np.frombuffer(ids, "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids, text
+
+
+def test_long_texts_are_cut_alike_in_every_block(monkeypatch):
+    text = np.frombuffer("It's a\u3000 b\u00a0 naïve,\n\tword.\nNext\r\n (x) “so” 12 é ".encode() * 9, np.uint8)
+    whole = token_files._cuts(text)
+    for size in (1, 2, 3, 7, 64):
+        monkeypatch.setattr(token_files, "BLOCK_BYTES", size)
+        assert (token_files._cuts(text) == whole).all()
+
+
+def test_encoder_forgets_rare_pieces(monkeypatch):
+    monkeypatch.setattr(token_files, "KEPT_PIECES", 1000)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as source:
+        encoder = token_files.Encoder(source.read())
+    letters = np.random.default_rng(3).choice(list("abcdefgh"), (50_000, 9))
+    text = " ".join("".join(word) for word in letters)
+    tracemalloc.start()
+    try:
+        assert encoder.encode([text, text]) == [encoder.ids(text)] * 2
+        assert tracemalloc.get_traced_memory()[0] < 2_000_000
+    finally:
+        tracemalloc.stop()
