@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from compare import spark_rows
 
+from pawprint import jobs
 from pawprint.functions.json_gate import JSON_SHAPE, _body_by_body, json_shape
 from pawprint.sources import landing
 from pawprint.sources import payloads as P
@@ -189,3 +190,7 @@ def test_a_stream_hands_python_a_few_long_bodies_at_a_time(spark, long_bodies):
     assert ingest.stored_snapshots(spark, paths).count() == 96
     assert {r.id for r in ingest.landed_records(spark, paths).collect()} == {"few"}
     assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == limit
+
+
+def test_incremental_landing_hands_python_a_few_long_bodies_at_a_time(spark, long_bodies):
+    assert [r.id for r in jobs.incremental_landing(spark, long_bodies).collect()] == ["few"] * 96
