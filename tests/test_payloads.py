@@ -194,3 +194,7 @@ def test_a_stream_hands_python_a_few_long_bodies_at_a_time(spark, long_bodies):
 
 def test_incremental_landing_hands_python_a_few_long_bodies_at_a_time(spark, long_bodies):
     assert [r.id for r in jobs.incremental_landing(spark, long_bodies).collect()] == ["few"] * 96
+
+
+def test_the_gate_hands_python_a_few_long_bodies_at_a_time(spark, long_bodies):
+    assert jobs.payload_gate(spark, long_bodies).where("accepted").count() == 96
