@@ -198,3 +198,7 @@ def test_incremental_landing_hands_python_a_few_long_bodies_at_a_time(spark, lon
 
 def test_the_gate_hands_python_a_few_long_bodies_at_a_time(spark, long_bodies):
     assert jobs.payload_gate(spark, long_bodies).where("accepted").count() == 96
+
+
+def test_the_daily_report_hands_python_a_few_long_bodies_at_a_time(spark, long_bodies):
+    assert jobs.ingest_daily_report(spark, long_bodies).first().n_accepted == 96
