@@ -202,3 +202,7 @@ def test_the_gate_hands_python_a_few_long_bodies_at_a_time(spark, long_bodies):
 
 def test_the_daily_report_hands_python_a_few_long_bodies_at_a_time(spark, long_bodies):
     assert jobs.ingest_daily_report(spark, long_bodies).first().n_accepted == 96
+
+
+def test_full_landing_hands_python_a_few_long_bodies_at_a_time(spark, long_bodies):
+    assert [r.id for r in jobs.land_payload_snapshots(spark, long_bodies).collect()] == ["few"] * 96
