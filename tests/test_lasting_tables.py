@@ -7,7 +7,9 @@ import datetime as dt
 import json
 import random
 from collections import Counter
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from compare import spark_rows
 from fixtures import EDGE_LATEST, EDGE_OLDER, record, records_frame
@@ -75,6 +77,13 @@ def test_staged_days_are_written_without_a_shuffle(spark, scratch, monkeypatch):
     assert "Exchange" not in written[0]._jdf.queryExecution().executedPlan().toString()
 
 
+def test_days_are_stored_with_zstd(spark, scratch):
+    rows = spark.createDataFrame([(1, "a")], "n int, run_date string")
+    DayTable(f"{scratch}/table", rows.schema).replace(spark, rows, {"a": "x"})
+    (file,) = Path(scratch).glob("table/data/*/run_date=a/*.parquet")
+    assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
 def test_rows_are_paired_off_with_their_repeats(spark):
     frame = lambda *rows: spark.createDataFrame(rows, "a string, b double")
     old, new = frame(*[("x", None)] * 5, ("y", 1.0)), frame(*[("x", None)] * 3, ("y", 2.0), ("y", 1.0))
