@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -16,7 +17,7 @@ from fixtures import EDGE_LATEST, EDGE_OLDER, record, records_frame
 
 from pawprint.operators.intervals import disjoint_segments, segment_number
 from pawprint.operators.multisets import group_marks, multiset_difference
-from pawprint.plans import incremental, marts, publish, release, replay, staging
+from pawprint.plans import bridge, incremental, marts, publish, release, replay, staging
 from pawprint.sources import payloads as P
 from pawprint.sources.bodies import compact_snapshots, restored_snapshots, verify
 from pawprint.sources.day_table import DayTable
@@ -84,6 +85,14 @@ def test_days_are_stored_with_zstd(spark, scratch):
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
 
 
+def test_traits_are_counted_before_the_shuffle(spark):
+    rows = [("a", 1, "calm"), ("a", 2, "calm"), ("a", None, "calm"), ("a", 2, "shy"), ("b", 1, "shy")]
+    trend = bridge.trait_trend(spark.createDataFrame(rows, "run_date string, breed_id int, trait_key string"))
+    assert spark_rows(trend) == Counter({("a", "calm", 2, 1.0): 1, ("a", "shy", 1, 0.5): 1, ("b", "shy", 1, 1.0): 1})
+    plan = trend._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\([^)]*trait_key[^)]*breed_id", plan)
+
+
 def test_rows_are_paired_off_with_their_repeats(spark):
     frame = lambda *rows: spark.createDataFrame(rows, "a string, b double")
     old, new = frame(*[("x", None)] * 5, ("y", 1.0)), frame(*[("x", None)] * 3, ("y", 2.0), ("y", 1.0))
